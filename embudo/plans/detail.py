@@ -84,7 +84,8 @@ def flag_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ) -> DataFrame:
+def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ,
+           kinds: tuple[str, ...] | None = None) -> DataFrame:
     """(kind, id, first_seq, folio): ids of each kind numbered 1, 2, 3 ... by
     first appearance; a null id is one id of its own.
 
@@ -96,6 +97,7 @@ def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SE
         F.inline(F.array(*[
             F.struct(F.lit(kind).alias("kind"), F.col(id_col).alias("id"))
             for kind, id_col, _ in settings.folio_kinds
+            if kinds is None or kind in kinds
         ])),
     )
     firsts = stacked.groupBy("kind", "id").agg(F.min("_embudo_seq").alias("first_seq"))
@@ -106,11 +108,16 @@ def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SE
     )
 
 
-def attach_folios(df: DataFrame, folio_table: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def attach_folios(df: DataFrame, folio_table: DataFrame, settings: Settings = DEFAULT,
+                  kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Joins each id column to its folio (null-safe: the null id has one too).
-    Adaptive execution broadcasts the small company and owner maps."""
+    Adaptive execution broadcasts the small company and owner maps by their
+    measured size; the opportunity map is as large as the table and is joined
+    by shuffle."""
     out = df
     for kind, id_col, folio_col in settings.folio_kinds:
+        if kinds is not None and kind not in kinds:
+            continue
         m = folio_table.where(F.col("kind") == kind).select(
             F.col("id").alias("_embudo_id"), F.col("folio").alias(folio_col)
         )
@@ -118,21 +125,40 @@ def attach_folios(df: DataFrame, folio_table: DataFrame, settings: Settings = DE
     return out
 
 
-def converted_rows(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Cleaned rows with currencies, bands and calendar parts (no folios)."""
-    raw = read_opportunities(spark, root)
-    return convert(clean(raw, settings), read_rates(spark, root), settings)
+def enrich(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
+           folio_kinds: tuple[str, ...] | None = None, zone_flag: bool = True) -> DataFrame:
+    """Cleaned rows -> `_seq` plus the detail columns in published order.
+
+    `folio_kinds` limits which folio columns are added (None: all three) and
+    `zone_flag` whether ClasificacionZona is; a query that needs neither skips
+    their joins. Missing columns are simply left out of the result.
+    """
+    out = convert(cleaned, rates, settings)
+    if zone_flag:
+        out = flag_zones(out, settings)
+    if folio_kinds is None or folio_kinds:
+        wanted = None if folio_kinds is None else tuple(folio_kinds)
+        table = folios(cleaned, settings, kinds=wanted)
+        out = attach_folios(out, table, settings, wanted)
+    return out.select(SEQ, *[c for c in DETAIL_COLUMNS if c in out.columns])
 
 
 def build_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
                  validate: bool = True) -> DataFrame:
-    """`_seq` plus the 19 detail columns in their published order."""
+    """`_seq` plus the 19 detail columns in their published order. With
+    `validate`, unknown currency codes fail here, before anything is written."""
     cleaned = clean(raw, settings)
     if validate:
         check_currencies(cleaned, rates)
-    labelled = flag_zones(convert(cleaned, rates, settings), settings)
-    with_folios = attach_folios(labelled, folios(cleaned, settings), settings)
-    return with_folios.select(SEQ, *DETAIL_COLUMNS)
+    return enrich(cleaned, rates, settings)
+
+
+def detail_frame(spark: SparkSession, root: str, settings: Settings = DEFAULT,
+                 folio_kinds: tuple[str, ...] | None = (), zone_flag: bool = False) -> DataFrame:
+    """Detail rows of the export in `root` with only the optional parts a
+    query needs (see `enrich`)."""
+    cleaned = clean(read_opportunities(spark, root), settings)
+    return enrich(cleaned, read_rates(spark, root), settings, folio_kinds, zone_flag)
 
 
 # Queries over a folder of tables -------------------------------------------
@@ -140,7 +166,7 @@ def build_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
 
 def detail_rows(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The detail table (`_seq` plus 19 columns) of the export in `root`."""
-    return build_detail(read_opportunities(spark, root), read_rates(spark, root), settings)
+    return detail_frame(spark, root, settings, folio_kinds=None, zone_flag=True)
 
 
 def entity_folios(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +176,7 @@ def entity_folios(spark: SparkSession, root: str) -> DataFrame:
 
 def top_zones(spark: SparkSession, root: str) -> DataFrame:
     """The zones with the most MXN revenue, which the detail labels 'Importante'."""
-    return leading_zones(converted_rows(spark, root))
+    return leading_zones(detail_frame(spark, root))
 
 
 def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
