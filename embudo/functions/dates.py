@@ -14,20 +14,21 @@ CLOSE_DATE_PATTERN = (
 )
 
 
+# The same shape with exactly one ASCII space before the time.
+ONE_SPACE_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
+
+
 def parse_close_date(col: Column | str) -> Column:
     """The calendar date of 'd/m/yyyy H:M' text naming a real date and time;
-    null for anything else (missing time, seconds, ISO order, 31/02 ...)."""
-    c = F.col(col) if isinstance(col, str) else col
+    null for anything else (missing time, seconds, ISO order, 31/02 ...).
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, CLOSE_DATE_PATTERN, i).try_cast("int")
-
-    day, month, year, hour, minute = (part(i) for i in range(1, 6))
-    shaped = (
-        c.rlike(CLOSE_DATE_PATTERN)
-        & month.between(1, 12) & (year >= 1) & (day >= 1)
-        & (hour <= 23) & (minute <= 59)
+    A regex checks the exact shape; Spark's strict date-time parser then
+    rejects impossible dates and times. Runs of white space before the time,
+    rare in exports, are first collapsed to one space."""
+    c = F.col(col) if isinstance(col, str) else col
+    spaced = (
+        F.when(c.rlike(ONE_SPACE_PATTERN), c)
+        .when(c.rlike(CLOSE_DATE_PATTERN), F.regexp_replace(c, UNICODE_SPACE_CLASS + "+", " "))
     )
-    # CASE evaluates lazily, so make_date only sees a valid year and month.
-    month_end = F.when(shaped, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(shaped & (day <= month_end), F.make_date(year, month, day))
+    parsed = F.try_to_date(spaced, "d/M/yyyy H:m")
+    return F.when(F.year(parsed) >= 1, parsed)

@@ -67,50 +67,56 @@ def words_to_number(col: Column | str) -> Column:
     'thousand', 'million', 'billion' multiply the group (1 if empty) and add it
     to the total. Digit words after 'point' are the decimals. Null when the
     phrase has no number word, repeats a scale word or 'point', or overflows.
+
+    One fold over the phrase's number words carries the total, the running
+    group, the decimal digits and which once-only words were seen.
     """
     units, scales = _map_literal(UNIT_WORDS), _map_literal(SCALE_WORDS)
-    known = number_words(col)
-    repeated = F.exists(
-        F.array(*[F.lit(w) for w in ONCE_WORDS]),
-        lambda s: F.size(F.filter(known, lambda w: w == s)) > 1,
-    )
-    point_at = F.array_position(known, F.lit(POINT))
-    whole_words = F.when(point_at > 0, F.slice(known, 1, (point_at - 1).cast("int"))).otherwise(known)
-    decimal_words = F.when(
-        point_at > 0, F.slice(known, (point_at + 1).cast("int"), (F.size(known) - point_at).cast("int"))
-    ).otherwise(F.array().cast("array<string>"))
-    digits = F.array_join(
-        F.transform(
-            F.filter(decimal_words, lambda w: F.map_contains_key(units, w) & (F.try_element_at(units, w) < 10)),
-            lambda w: F.try_element_at(units, w).cast("string"),
-        ),
-        "",
-    )
+    bits = F.create_map(*[x for i, w in enumerate(ONCE_WORDS) for x in (F.lit(w), F.lit(1 << i))])
+    zero = F.lit(0).cast("bigint")
 
     def group(cur: Column) -> Column:
         return F.when(cur == 0, F.lit(1).cast("bigint")).otherwise(cur)
 
     def step(acc: Column, w: Column) -> Column:
-        total, cur = acc["total"], acc["cur"]
-        return (
-            F.when(F.map_contains_key(units, w),
-                   F.struct(total.alias("total"), F.try_add(cur, F.try_element_at(units, w)).alias("cur")))
-            .when(w == F.lit(HUNDRED),
-                  F.struct(total.alias("total"), F.try_multiply(group(cur), F.lit(100).cast("bigint")).alias("cur")))
-            .otherwise(
-                F.struct(
-                    F.try_add(total, F.try_multiply(group(cur), F.try_element_at(scales, w))).alias("total"),
-                    F.lit(0).cast("bigint").alias("cur"),
-                )
-            )
+        total, cur, after_point = acc["total"], acc["cur"], acc["after_point"]
+        digits, seen, bad = acc["digits"], acc["seen"], acc["bad"]
+        bit = F.coalesce(F.try_element_at(bits, w), F.lit(0))
+        unit = F.try_element_at(units, w)
+        new_total = F.when(
+            ~after_point & F.map_contains_key(scales, w),
+            F.try_add(total, F.try_multiply(group(cur), F.try_element_at(scales, w))),
+        ).otherwise(total)
+        new_cur = (
+            F.when(after_point, cur)
+            .when(unit.isNotNull(), F.try_add(cur, unit))
+            .when(w == F.lit(HUNDRED), F.try_multiply(group(cur), F.lit(100).cast("bigint")))
+            .when(F.map_contains_key(scales, w), zero)
+            .otherwise(cur)
+        )
+        new_digits = F.when(after_point & (unit < 10), F.concat(digits, unit.cast("string"))).otherwise(digits)
+        return F.struct(
+            new_total.alias("total"),
+            new_cur.alias("cur"),
+            (after_point | (w == F.lit(POINT))).alias("after_point"),
+            new_digits.alias("digits"),
+            seen.bitwiseOR(bit).alias("seen"),
+            (bad | ((seen.bitwiseAND(bit)) != 0)).alias("bad"),
+            F.lit(True).alias("any"),
+        )
+
+    def finish(acc: Column) -> Column:
+        whole = F.try_add(acc["total"], acc["cur"])
+        value = F.when(acc["digits"] == F.lit(""), whole.cast("double")).otherwise(
+            F.concat(whole.cast("string"), F.lit("."), acc["digits"]).cast("double")
         )
+        return F.when(acc["any"] & ~acc["bad"], value)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("cur"))
-    whole = F.aggregate(whole_words, start, step, lambda acc: F.try_add(acc["total"], acc["cur"]))
-    value = F.when(digits == F.lit(""), whole.cast("double")).otherwise(
-        F.concat(whole.cast("string"), F.lit("."), digits).cast("double")
+    start = F.struct(
+        zero.alias("total"), zero.alias("cur"), F.lit(False).alias("after_point"),
+        F.lit("").alias("digits"), F.lit(0).alias("seen"), F.lit(False).alias("bad"), F.lit(False).alias("any"),
     )
-    return F.when((F.size(known) > 0) & ~repeated, value)
+    return F.aggregate(number_words(col), start, step, finish)
 
 
 def amount_value(col: Column | str) -> Column:
