@@ -63,7 +63,7 @@ def test_amounts_and_counts(spark):
 
 
 def test_close_dates(spark):
-    texts = ["31/02/2024 10:00", "5/3/2024 9:05", "05/03/2024  09:05", "05/03/2024\t09:05", "05/03/2024 09:05",
+    texts = ["31/02/2024 10:00", "5/3/2024 9:05", "05/03/2024  09:05", "05/03/2024\t09:05", "05/03/2024\u00a009:05",
              "29/02/2024 23:59", "13/13/2024 10:00", "1/1/0000 1:1", "05/03/2024", "05/03/2024 09:05:01",
              "05/03/24 09:05", "2024-03-05 09:05", "05/03/2024 24:00", "05/03/2024 23:60", "005/03/2024 1:1",
              " 5/3/2024 9:05", "5/3/2024 9:05 ", "29/02/2023 10:00", "0/3/2024 9:05", None]
@@ -76,7 +76,7 @@ def test_null_tokens_and_zone_trim(spark):
     values = ["NA", " NA", "N/A", "null", "Null", "", "nan", "-nan", "#N/A N/A", "x"]
     rows = one_column(spark, values).select("v", null_if_token("v").alias("t")).collect()
     assert {r.v: r.t for r in rows} == {v: brute.token(v) for v in values}
-    zones = ["  Zona 2\t", " zona 3　", "   ", "Zona  1", " "]
+    zones = ["  Zona 2\t", "\u00a0zona 3\u3000", "   ", "Zona  1", "\u2003"]
     rows = one_column(spark, zones).select("v", strip_unicode_space("v").alias("z")).collect()
     assert {r.v: r.z for r in rows} == {z: brute.zone(z) for z in zones}
 
