@@ -17,7 +17,7 @@ from embudo.operators.numbering import running_totals
 from embudo.operators.periods import period_columns
 from embudo.operators.ranking import top_n_per_group
 from embudo.operators.tiers import tercile_classes
-from embudo.plans.detail import detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
 from embudo.plans.summaries import density
 
 
@@ -310,3 +310,118 @@ def participants_band_matrix(spark: SparkSession, root: str) -> DataFrame:
 def conflicting_versions(spark: SparkSession, root: str) -> DataFrame:
     """Opportunity ids that survive cleaning more than once."""
     return conflicting_versions_of(detail_frame(spark, root))
+
+
+# DuckDB SQL stating these breakdowns over the detail CTEs, used as checks.
+_DENSITY = """CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
+  WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
+_GROWTH = """CASE WHEN Importe_2023 <> 0 THEN (Importe_2024 - Importe_2023) / Importe_2023 * 100
+  WHEN Importe_2024 > 0 THEN 'inf'::DOUBLE WHEN Importe_2024 < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
+
+AMOUNT_OUTLIERS_SQL = DETAIL_CTES_SQL + """
+SELECT _seq, IdOportunidad, Zona, TipoDivisaAjuste, Importe, Importe_MXN,
+       CASE WHEN Importe_MXN < 0 THEN 'negativo' WHEN Importe_MXN > 34000000 THEN 'sobre_tope' END AS motivo
+FROM detail WHERE RangoImporte IS NULL"""
+
+COMPANY_CLOSE_SPAN_SQL = DETAIL_CTES_SQL + """
+SELECT IdEmpresa, count(*) AS filas, count(FechaCierre) AS fechadas, min(FechaCierre) AS primera,
+       max(FechaCierre) AS ultima, count(DISTINCT AnoCierre) AS anos, sum(Importe_MXN) AS IngresoTotal
+FROM detail WHERE IdEmpresa IS NOT NULL GROUP BY IdEmpresa"""
+
+COMPANY_REVENUE_CONCENTRATION_SQL = DETAIL_CTES_SQL + """, t AS (
+  SELECT IdEmpresa, sum(Importe_MXN) AS IngresoTotal FROM detail WHERE IdEmpresa IS NOT NULL GROUP BY IdEmpresa
+)
+SELECT IdEmpresa, row_number() OVER w AS posicion, IngresoTotal,
+       CASE WHEN sum(IngresoTotal) OVER () <> 0 THEN IngresoTotal / sum(IngresoTotal) OVER () END AS participacion,
+       CASE WHEN sum(IngresoTotal) OVER () <> 0
+            THEN sum(IngresoTotal) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 / sum(IngresoTotal) OVER () END AS acumulada
+FROM t WINDOW w AS (ORDER BY IngresoTotal DESC, IdEmpresa)"""
+
+ZONE_YEAR_ROLLUP_SQL = DETAIL_CTES_SQL + """
+SELECT CASE grouping(Zona, AnoCierre) WHEN 0 THEN 'zona_ano' WHEN 1 THEN 'zona' ELSE 'total' END AS nivel,
+       Zona, AnoCierre, count(*) AS filas, sum(Importe_MXN) AS IngresoTotal
+FROM detail GROUP BY ROLLUP (Zona, AnoCierre)"""
+
+QUARTER_GROWTH_BY_ZONE_SQL = DETAIL_CTES_SQL + f""", q AS (
+  SELECT z.Zona, q.TrimestreCierre,
+    coalesce(sum(CASE WHEN d.AnoCierre = 2023 THEN d.Importe_MXN END), 0.0) AS Importe_2023,
+    coalesce(sum(CASE WHEN d.AnoCierre = 2024 THEN d.Importe_MXN END), 0.0) AS Importe_2024
+  FROM (SELECT DISTINCT Zona FROM detail) z
+  JOIN (SELECT CAST(unnest([1, 2, 3, 4]) AS INTEGER) AS TrimestreCierre) q ON true
+  LEFT JOIN detail d ON d.Zona = z.Zona AND d.TrimestreCierre = q.TrimestreCierre
+  GROUP BY z.Zona, q.TrimestreCierre
+)
+SELECT *, {_GROWTH} AS Crecimiento_pct FROM q"""
+
+ZONE_RANK_BY_YEAR_SQL = DETAIL_CTES_SQL + """
+SELECT AnoCierre, Zona, IngresoTotal,
+       CAST(row_number() OVER (PARTITION BY AnoCierre ORDER BY IngresoTotal DESC, Zona) AS INTEGER) AS posicion,
+       row_number() OVER (PARTITION BY AnoCierre ORDER BY IngresoTotal DESC, Zona) <= 3 AS importante
+FROM (SELECT AnoCierre, Zona, sum(Importe_MXN) AS IngresoTotal FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL)"""
+
+ZONE_QUARTER_REVENUE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, AnoCierre, TrimestreCierre, count(*) AS filas, sum(Importe_MXN) AS IngresoTotal,
+       sum(Importe_MXN) / count(*) AS IngresoPromedio
+FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL"""
+
+ZONE_MONTH_RUNNING_TOTAL_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, AnoCierre, MesCierre, IngresoMes,
+       sum(IngresoMes) OVER (PARTITION BY Zona, AnoCierre ORDER BY MesCierre
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS IngresoAcumulado
+FROM (SELECT Zona, AnoCierre, MesCierre, sum(Importe_MXN) AS IngresoMes FROM detail
+      WHERE AnoCierre IS NOT NULL GROUP BY ALL)"""
+
+BAND_MIX_BY_ZONE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, RangoImporte, filas, IngresoTotal, filas / sum(filas) OVER (PARTITION BY Zona) AS participacion
+FROM (SELECT Zona, RangoImporte, count(*) AS filas, sum(Importe_MXN) AS IngresoTotal FROM detail GROUP BY ALL)"""
+
+CURRENCY_MIX_BY_YEAR_SQL = DETAIL_CTES_SQL + """
+SELECT AnoCierre, TipoDivisaAjuste, count(*) AS filas, sum(Importe) AS Importe, sum(Importe_MXN) AS Importe_MXN
+FROM detail GROUP BY ALL"""
+
+OWNER_TIERS_BY_YEAR_SQL = DETAIL_CTES_SQL + """, o AS (
+  SELECT AnoCierre, FolioPropietario, IdPropietario, sum(Importe_MXN) AS IngresoTotal
+  FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, rank() OVER (PARTITION BY AnoCierre ORDER BY IngresoTotal) - 1 AS r,
+         count(*) OVER (PARTITION BY AnoCierre) - 1 AS m FROM o
+)
+SELECT AnoCierre, FolioPropietario, IdPropietario, IngresoTotal,
+       CASE WHEN 3 * r <= m THEN 'Bajo' WHEN 3 * r <= 2 * m THEN 'Medio' ELSE 'Top' END AS Clasificacion
+FROM r"""
+
+ZONE_DENSITY_BY_YEAR_SQL = DETAIL_CTES_SQL + f"""
+SELECT Zona, AnoCierre, sum(Importe_MXN) AS IngresoTotal, count(IdOportunidad) AS Oportunidades,
+       {_DENSITY} AS DensidadIngreso
+FROM detail GROUP BY Zona, AnoCierre"""
+
+COMPANY_GROWTH_BY_ZONE_SQL = DETAIL_CTES_SQL + f"""
+SELECT *, {_GROWTH} AS Crecimiento_pct FROM (
+  SELECT Zona, IdEmpresa,
+         coalesce(sum(CASE WHEN AnoCierre = 2023 THEN Importe_MXN END), 0.0) AS Importe_2023,
+         coalesce(sum(CASE WHEN AnoCierre = 2024 THEN Importe_MXN END), 0.0) AS Importe_2024
+  FROM detail WHERE IdEmpresa IS NOT NULL AND AnoCierre IS NOT NULL GROUP BY Zona, IdEmpresa)"""
+
+TOP_COMPANIES_PER_ZONE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, posicion, IdEmpresa, IngresoTotal FROM (
+  SELECT Zona, IdEmpresa, IngresoTotal,
+         CAST(row_number() OVER (PARTITION BY Zona ORDER BY IngresoTotal DESC, IdEmpresa) AS INTEGER) AS posicion
+  FROM (SELECT Zona, IdEmpresa, sum(Importe_MXN) AS IngresoTotal FROM detail
+        WHERE IdEmpresa IS NOT NULL GROUP BY ALL))
+WHERE posicion <= 5"""
+
+OWNER_ZONE_REVENUE_SQL = DETAIL_CTES_SQL + """
+SELECT IdPropietario, Zona, filas, IngresoTotal,
+       CASE WHEN sum(IngresoTotal) OVER (PARTITION BY IdPropietario) <> 0
+            THEN IngresoTotal / sum(IngresoTotal) OVER (PARTITION BY IdPropietario) END AS participacion
+FROM (SELECT IdPropietario, Zona, count(*) AS filas, sum(Importe_MXN) AS IngresoTotal FROM detail GROUP BY ALL)"""
+
+PARTICIPANTS_BAND_MATRIX_SQL = DETAIL_CTES_SQL + """
+SELECT Participantes, RangoImporte, count(*) AS filas, avg(Importe_MXN) AS IngresoPromedio
+FROM detail GROUP BY ALL"""
+
+CONFLICTING_VERSIONS_SQL = DETAIL_CTES_SQL + """
+SELECT IdOportunidad, count(*) AS versiones, count(DISTINCT Importe_MXN) AS importes, min(Importe_MXN) AS min_mxn,
+       max(Importe_MXN) AS max_mxn, min(_seq) AS first_seq, max(_seq) AS last_seq
+FROM detail WHERE IdOportunidad IS NOT NULL GROUP BY IdOportunidad HAVING count(*) >= 2"""

@@ -173,3 +173,137 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def null_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each null marker per raw column."""
     return token_counts(read_opportunities(spark, root))
+
+
+# DuckDB SQL stating the cleaning rules, used to check the Spark job. It reads
+# the view opportunity_export and defines the CTEs tok (null markers applied),
+# repaired (row repairs) and cleaned (deduplicated).
+_WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_DATA = ("IdOportunidad", "IdEmpresa", "IdPropietario", "Zona", "TipoDivisaAjuste", "Importe", "FechaCierre",
+         "Participantes", "Descripcion")
+_UNIT_CASE = " ".join(f"WHEN '{w}' THEN {v}" for w, v in {
+    "zero": 0, "one": 1, "two": 2, "three": 3, "four": 4, "five": 5, "six": 6, "seven": 7, "eight": 8, "nine": 9,
+    "ten": 10, "eleven": 11, "twelve": 12, "thirteen": 13, "fourteen": 14, "fifteen": 15, "sixteen": 16,
+    "seventeen": 17, "eighteen": 18, "nineteen": 19, "twenty": 20, "thirty": 30, "forty": 40, "fifty": 50,
+    "sixty": 60, "seventy": 70, "eighty": 80, "ninety": 90}.items())
+_NUMBER_RE = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+CLEANED_CTES_SQL = f"""
+WITH tok AS (
+  SELECT _seq, {", ".join(f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in _DATA)}
+  FROM opportunity_export
+), words AS (
+  SELECT _seq, list_filter(regexp_split_to_array(lower(replace(Importe, '-', ' ')), '{_WS}+'),
+           lambda w: (CASE w {_UNIT_CASE} END) IS NOT NULL
+                     OR w IN ('hundred', 'thousand', 'million', 'billion', 'point')) AS ws
+  FROM tok
+), folded AS (
+  SELECT _seq, CASE
+    WHEN ws IS NULL OR len(ws) = 0 THEN NULL
+    WHEN len(list_filter(ws, lambda w: w = 'thousand')) > 1 OR len(list_filter(ws, lambda w: w = 'million')) > 1
+      OR len(list_filter(ws, lambda w: w = 'billion')) > 1 OR len(list_filter(ws, lambda w: w = 'point')) > 1 THEN NULL
+    ELSE list_reduce(ws, lambda a, w: CASE
+      WHEN a.p THEN {{'t': a.t, 'c': a.c, 'p': true,
+                      'd': a.d || coalesce(CASE WHEN (CASE w {_UNIT_CASE} END) < 10
+                                                THEN (CASE w {_UNIT_CASE} END)::VARCHAR END, '')}}
+      WHEN w = 'point' THEN {{'t': a.t, 'c': a.c, 'p': true, 'd': a.d}}
+      WHEN w = 'hundred' THEN {{'t': a.t, 'c': (CASE WHEN a.c = 0 THEN 1 ELSE a.c END) * 100, 'p': false, 'd': a.d}}
+      WHEN w IN ('thousand', 'million', 'billion') THEN {{
+        't': a.t + (CASE WHEN a.c = 0 THEN 1 ELSE a.c END)
+                   * (CASE w WHEN 'thousand' THEN 1000 WHEN 'million' THEN 1000000 ELSE 1000000000 END),
+        'c': 0::HUGEINT, 'p': false, 'd': a.d}}
+      ELSE {{'t': a.t, 'c': a.c + (CASE w {_UNIT_CASE} END), 'p': false, 'd': a.d}}
+    END, {{'t': 0::HUGEINT, 'c': 0::HUGEINT, 'p': false, 'd': ''}}) END AS st
+  FROM words
+), repaired AS (
+  SELECT tok._seq, IdOportunidad, IdEmpresa, IdPropietario,
+    regexp_replace(coalesce(Zona, 'Zona 6'), '^{_WS}+|{_WS}+$', '', 'g') AS Zona,
+    TipoDivisaAjuste,
+    coalesce(CASE WHEN st IS NULL THEN NULL WHEN st.d = '' THEN (st.t + st.c)::DOUBLE
+                  ELSE ((st.t + st.c)::VARCHAR || '.' || st.d)::DOUBLE END,
+             CASE WHEN regexp_full_match(Importe, '{_NUMBER_RE}') THEN TRY_CAST(Importe AS DOUBLE) END,
+             0.0) AS Importe,
+    CASE WHEN regexp_full_match(FechaCierre, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{_WS}+[0-9]{{1,2}}:[0-9]{{1,2}}$')
+         THEN CAST(try_strptime(regexp_replace(FechaCierre, '{_WS}+', ' ', 'g'), '%d/%m/%Y %H:%M') AS DATE) END
+      AS FechaCierre,
+    coalesce(CASE WHEN regexp_full_match(Participantes, '{_NUMBER_RE}') THEN TRY_CAST(Participantes AS DOUBLE) END,
+             0.0) AS Participantes,
+    Descripcion
+  FROM tok JOIN folded ON tok._seq = folded._seq
+), cleaned AS (
+  SELECT min(_seq) AS _seq, IdOportunidad, IdEmpresa, IdPropietario, Zona, TipoDivisaAjuste,
+         Importe, CASE WHEN FechaCierre >= DATE '0001-01-01' THEN FechaCierre END AS FechaCierre,
+         Participantes, Descripcion
+  FROM repaired
+  GROUP BY ALL
+)"""
+
+CLEAN_OPPORTUNITIES_SQL = CLEANED_CTES_SQL + """
+SELECT _seq, IdOportunidad, IdEmpresa, IdPropietario, Zona, TipoDivisaAjuste, Importe, FechaCierre,
+       Participantes, Descripcion
+FROM cleaned"""
+
+DUPLICATE_ROWS_SQL = CLEANED_CTES_SQL + """
+SELECT r._seq, c._seq AS kept_seq
+FROM repaired r JOIN cleaned c
+  ON r.IdOportunidad IS NOT DISTINCT FROM c.IdOportunidad AND r.IdEmpresa IS NOT DISTINCT FROM c.IdEmpresa
+ AND r.IdPropietario IS NOT DISTINCT FROM c.IdPropietario AND r.Zona IS NOT DISTINCT FROM c.Zona
+ AND r.TipoDivisaAjuste IS NOT DISTINCT FROM c.TipoDivisaAjuste AND r.Importe IS NOT DISTINCT FROM c.Importe
+ AND (CASE WHEN r.FechaCierre >= DATE '0001-01-01' THEN r.FechaCierre END) IS NOT DISTINCT FROM c.FechaCierre
+ AND r.Participantes IS NOT DISTINCT FROM c.Participantes AND r.Descripcion IS NOT DISTINCT FROM c.Descripcion
+WHERE r._seq > c._seq"""
+
+REPAIR_WORDED_AMOUNTS_SQL = CLEANED_CTES_SQL + """
+SELECT o._seq, o.Importe,
+       CASE WHEN st IS NULL THEN NULL WHEN st.d = '' THEN (st.t + st.c)::DOUBLE
+            ELSE ((st.t + st.c)::VARCHAR || '.' || st.d)::DOUBLE END AS Importe_num
+FROM opportunity_export o JOIN words w ON o._seq = w._seq JOIN folded f ON o._seq = f._seq
+WHERE len(w.ws) > 0"""
+
+COLUMN_PROFILE_SQL = CLEANED_CTES_SQL + """
+SELECT columna, CAST(posicion AS INTEGER) AS posicion, tipo, filas, no_nulos, filas - no_nulos AS nulos FROM (
+  SELECT unnest(['_seq', 'IdOportunidad', 'IdEmpresa', 'IdPropietario', 'Zona', 'TipoDivisaAjuste', 'Importe',
+                 'FechaCierre', 'Participantes', 'Descripcion']) AS columna,
+         unnest(range(1, 11)) AS posicion,
+         unnest(['bigint', 'string', 'string', 'string', 'string', 'string', 'double', 'date', 'double', 'string'])
+           AS tipo,
+         count(*) AS filas,
+         unnest([count(_seq), count(IdOportunidad), count(IdEmpresa), count(IdPropietario), count(Zona),
+                 count(TipoDivisaAjuste), count(Importe), count(FechaCierre), count(Participantes),
+                 count(Descripcion)]) AS no_nulos
+  FROM cleaned)"""
+
+DATA_QUALITY_REPORT_SQL = CLEANED_CTES_SQL + f""", flags AS (
+  SELECT t.*, f.st,
+         regexp_full_match(t.Importe, '{_NUMBER_RE}') AS importe_numero,
+         regexp_full_match(t.Participantes, '{_NUMBER_RE}') AS participantes_numero,
+         r.FechaCierre AS fecha
+  FROM tok t JOIN folded f ON t._seq = f._seq JOIN repaired r ON t._seq = r._seq
+), counts AS (
+  SELECT count(*) FILTER (WHERE Importe IS NULL) AS importe_nulo,
+         count(*) FILTER (WHERE st IS NOT NULL) AS importe_palabras,
+         count(*) FILTER (WHERE Importe IS NOT NULL AND st IS NULL AND NOT importe_numero) AS importe_invalido,
+         count(*) FILTER (WHERE FechaCierre IS NULL) AS fecha_nula,
+         count(*) FILTER (WHERE FechaCierre IS NOT NULL AND (fecha IS NULL OR fecha < DATE '0001-01-01'))
+           AS fecha_invalida,
+         count(*) FILTER (WHERE Zona IS NULL) AS zona_nula,
+         count(*) FILTER (WHERE Zona IS NOT NULL AND regexp_replace(Zona, '^{_WS}+|{_WS}+$', '', 'g') <> Zona)
+           AS zona_recortada,
+         count(*) FILTER (WHERE Participantes IS NULL OR NOT participantes_numero) AS participantes_cero,
+         count(*) FILTER (WHERE TipoDivisaAjuste IS NOT NULL AND upper(TipoDivisaAjuste) <> TipoDivisaAjuste)
+           AS divisa_minusculas,
+         count(*) - (SELECT count(*) FROM cleaned) AS fila_duplicada
+  FROM flags
+)
+SELECT regla, filas FROM counts UNPIVOT (filas FOR regla IN (importe_nulo, importe_palabras, importe_invalido,
+  fecha_nula, fecha_invalida, zona_nula, zona_recortada, participantes_cero, divisa_minusculas, fila_duplicada))"""
+
+NULL_TOKEN_COUNTS_SQL = f"""
+WITH cells AS (
+  SELECT columna, valor FROM (SELECT {", ".join(_DATA)} FROM opportunity_export)
+  UNPIVOT INCLUDE NULLS (valor FOR columna IN ({", ".join(_DATA)}))
+)
+SELECT columna, valor AS token, count(*) AS filas FROM cells
+WHERE valor IS NULL OR valor IN ({_TOKENS_SQL})
+GROUP BY columna, valor"""

@@ -15,7 +15,7 @@ from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import band
 from embudo.operators.numbering import number_rows
 from embudo.operators.ranking import top_n
-from embudo.plans.cleaning import clean
+from embudo.plans.cleaning import CLEANED_CTES_SQL, clean
 from embudo.sources.rates import rate_lookup
 from embudo.sources.tables import read_opportunities, read_rates
 
@@ -191,3 +191,55 @@ def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.map_contains_key(lookup, upper), F.lit(False)).alias("conocido"),
         "filas",
     )
+
+
+# DuckDB SQL stating the detail rules, used to check the Spark job. It adds to
+# the cleaning CTEs: conv (currencies), zone_totals, top_zones, firsts, folios
+# and detail; it reads the views opportunity_export and fx_rates.
+DETAIL_CTES_SQL = CLEANED_CTES_SQL + """, conv AS (
+  SELECT c._seq, c.IdOportunidad, c.IdEmpresa, c.IdPropietario, c.Zona, upper(c.TipoDivisaAjuste) AS TipoDivisaAjuste,
+         c.Importe, c.Importe * CAST(r.rate AS DOUBLE) AS Importe_MXN, c.FechaCierre, c.Participantes
+  FROM cleaned c LEFT JOIN fx_rates r ON upper(c.TipoDivisaAjuste) = r.currency
+), zone_totals AS (
+  SELECT Zona, sum(Importe_MXN) AS IngresoTotal FROM conv GROUP BY Zona
+), top_zones AS (
+  SELECT CAST(row_number() OVER (ORDER BY IngresoTotal DESC, Zona) AS INTEGER) AS posicion, Zona, IngresoTotal
+  FROM zone_totals ORDER BY IngresoTotal DESC, Zona LIMIT 3
+), firsts AS (
+  SELECT 'Oportunidad' AS kind, IdOportunidad AS id, min(_seq) AS first_seq FROM cleaned GROUP BY IdOportunidad
+  UNION ALL SELECT 'Empresa', IdEmpresa, min(_seq) FROM cleaned GROUP BY IdEmpresa
+  UNION ALL SELECT 'Propietario', IdPropietario, min(_seq) FROM cleaned GROUP BY IdPropietario
+), folios AS (
+  SELECT kind, id, first_seq,
+         kind || ' ' || CAST(row_number() OVER (PARTITION BY kind ORDER BY first_seq) AS VARCHAR) AS folio
+  FROM firsts
+), detail AS (
+  SELECT v._seq, v.IdOportunidad, fo.folio AS FolioOportunidad, v.IdEmpresa, fe.folio AS FolioEmpresa,
+         v.IdPropietario, fp.folio AS FolioPropietario, v.Zona,
+         CASE WHEN t.Zona IS NOT NULL THEN 'Importante' ELSE 'Otras' END AS ClasificacionZona,
+         v.TipoDivisaAjuste, v.Importe, v.Importe_MXN, v.Importe_MXN / 20 AS Importe_USD,
+         v.Importe_MXN / 22 AS Importe_EUR,
+         CASE WHEN v.Importe_MXN >= 0 AND v.Importe_MXN <= 217000 THEN 'Bajo'
+              WHEN v.Importe_MXN > 217000 AND v.Importe_MXN <= 537000 THEN 'Medio'
+              WHEN v.Importe_MXN > 537000 AND v.Importe_MXN <= 34000000 THEN 'Alto' END AS RangoImporte,
+         v.FechaCierre, CAST(year(v.FechaCierre) AS INTEGER) AS AnoCierre,
+         CAST(month(v.FechaCierre) AS INTEGER) AS MesCierre,
+         CAST(quarter(v.FechaCierre) AS INTEGER) AS TrimestreCierre, v.Participantes
+  FROM conv v
+  LEFT JOIN top_zones t ON v.Zona = t.Zona
+  LEFT JOIN folios fo ON fo.kind = 'Oportunidad' AND v.IdOportunidad IS NOT DISTINCT FROM fo.id
+  LEFT JOIN folios fe ON fe.kind = 'Empresa' AND v.IdEmpresa IS NOT DISTINCT FROM fe.id
+  LEFT JOIN folios fp ON fp.kind = 'Propietario' AND v.IdPropietario IS NOT DISTINCT FROM fp.id
+)"""
+
+DETAIL_ROWS_SQL = DETAIL_CTES_SQL + "\nSELECT * FROM detail"
+
+ENTITY_FOLIOS_SQL = DETAIL_CTES_SQL + "\nSELECT kind, id, first_seq, folio FROM folios"
+
+TOP_ZONES_SQL = DETAIL_CTES_SQL + "\nSELECT posicion, Zona, IngresoTotal FROM top_zones"
+
+CURRENCY_CODE_AUDIT_SQL = CLEANED_CTES_SQL + """
+SELECT c.TipoDivisaAjuste, upper(c.TipoDivisaAjuste) AS codigo,
+       coalesce(bool_or(r.currency IS NOT NULL), false) AS conocido, count(*) AS filas
+FROM cleaned c LEFT JOIN fx_rates r ON upper(c.TipoDivisaAjuste) = r.currency
+GROUP BY c.TipoDivisaAjuste"""

@@ -79,3 +79,22 @@ def run_files_etl(spark: SparkSession, folder: str, rates: DataFrame, out_root:
 def export_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Validation summary per export file, from its raw lines."""
     return file_summary(read_export_lines(spark, root))
+
+
+# DuckDB SQL stating the file summary over the view export_lines, as a check.
+EXPORT_FILE_SUMMARY_SQL = """
+WITH f AS (
+  SELECT file_name, count(*) AS lineas,
+         count(*) FILTER (WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> '') AS filas_datos,
+         max(CASE WHEN line_no = 1 THEN line END) AS header
+  FROM export_lines GROUP BY file_name
+), n AS (
+  SELECT *, string_split(regexp_replace(regexp_replace(header, '\\r$', ''), '^\\x{FEFF}', ''), ',') AS columnas FROM f
+)
+SELECT file_name, lineas, filas_datos, starts_with(header, chr(65279)) AS bom, ends_with(header, chr(13)) AS crlf,
+       columnas,
+       list_filter(['IdOportunidad', 'IdEmpresa', 'IdPropietario', 'Zona', 'TipoDivisaAjuste', 'Importe',
+                    'FechaCierre', 'Participantes'], lambda r: NOT list_contains(columnas, r)) AS faltantes,
+       list_filter(columnas, lambda c: c NOT IN ('IdOportunidad', 'IdEmpresa', 'IdPropietario', 'Zona',
+                    'TipoDivisaAjuste', 'Importe', 'FechaCierre', 'Participantes')) AS extras
+FROM n"""

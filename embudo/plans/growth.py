@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embudo.config import DEFAULT, Settings
 from embudo.functions import growth_status
 from embudo.operators.periods import occurring_values, period_columns, with_growth
-from embudo.plans.detail import detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
 
 GROWTH = "Crecimiento_pct"
 
@@ -94,3 +94,34 @@ def growth_status_summary(spark: SparkSession, root: str) -> DataFrame:
         "propietarios": growth_table(detail, ["IdPropietario"]),
         "zonas": zone_growth_of(detail),
     })
+
+
+def _growth_sql(keys: str, where: str, years: tuple[int, ...] = (2022, 2023, 2024, 2025)) -> str:
+    cols = ", ".join(f"coalesce(sum(CASE WHEN AnoCierre = {y} THEN Importe_MXN END), 0.0) AS Importe_{y}"
+                     for y in years)
+    return DETAIL_CTES_SQL + f"""
+SELECT *, CASE WHEN Importe_2023 <> 0 THEN (Importe_2024 - Importe_2023) / Importe_2023 * 100
+               WHEN Importe_2024 > 0 THEN 'inf'::DOUBLE WHEN Importe_2024 < 0 THEN '-inf'::DOUBLE
+               ELSE 'nan'::DOUBLE END AS Crecimiento_pct
+FROM (SELECT {keys}, {cols} FROM detail WHERE {where} GROUP BY {keys})"""
+
+
+# DuckDB SQL stating the growth tables over the detail CTEs (the years these
+# tables hold), used as checks.
+COMPANY_GROWTH_SQL = _growth_sql("IdEmpresa, FolioEmpresa", "IdEmpresa IS NOT NULL AND AnoCierre IS NOT NULL")
+OWNER_GROWTH_SQL = _growth_sql("IdPropietario, FolioPropietario",
+                               "IdPropietario IS NOT NULL AND AnoCierre IS NOT NULL")
+ZONE_GROWTH_SQL = _growth_sql("Zona", "true")
+
+GROWTH_STATUS_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT 'empresas' AS tabla, Crecimiento_pct AS v FROM ({COMPANY_GROWTH_SQL})
+  UNION ALL SELECT 'propietarios', Crecimiento_pct FROM ({OWNER_GROWTH_SQL})
+  UNION ALL SELECT 'zonas', Crecimiento_pct FROM ({ZONE_GROWTH_SQL})
+), states AS (SELECT unnest(['finito', 'mas_infinito', 'menos_infinito', 'indefinido']) AS estado),
+tables AS (SELECT unnest(['empresas', 'propietarios', 'zonas']) AS tabla)
+SELECT t.tabla, s.estado, count(g.v) AS filas
+FROM tables t JOIN states s ON true
+LEFT JOIN g ON g.tabla = t.tabla AND s.estado = CASE WHEN isnan(g.v) THEN 'indefinido'
+  WHEN g.v = 'inf'::DOUBLE THEN 'mas_infinito' WHEN g.v = '-inf'::DOUBLE THEN 'menos_infinito' ELSE 'finito' END
+GROUP BY t.tabla, s.estado"""

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import money_text
 from embudo.plans.cleaning import clean
-from embudo.plans.detail import check_currencies, detail_rows, enrich
+from embudo.plans.detail import DETAIL_CTES_SQL, check_currencies, detail_rows, enrich
 from embudo.plans.growth import company_growth_of, owner_growth_of, zone_growth_of
 from embudo.plans.summaries import company_density_of, owner_tiers_of, zone_density_of
 from embudo.session import scratch_dir
@@ -208,3 +208,17 @@ def opportunity_etl(spark: SparkSession, root: str, out: str | None = None) -> D
     target = out or scratch_dir(spark, "etl")
     result = run_etl(read_opportunities(spark, root), read_rates(spark, root), target)
     return result.detail
+
+
+# DuckDB SQL stating what the publishing queries return, as checks.
+OPPORTUNITY_ETL_SQL = DETAIL_CTES_SQL + "\nSELECT * FROM detail"
+
+DETAIL_CSV_EXPORT_SQL = DETAIL_CTES_SQL + "\nSELECT * EXCLUDE (_seq) FROM detail"
+
+REPORT_BUNDLE_SQL = DETAIL_CTES_SQL + """
+SELECT 'Datos' AS tabla, count(*) AS filas, 19 AS columnas FROM detail
+UNION ALL SELECT 'Crecimiento_Empresas', count(DISTINCT IdEmpresa), 7 FROM detail
+  WHERE IdEmpresa IS NOT NULL AND AnoCierre IS NOT NULL
+UNION ALL SELECT 'Crecimiento_Propietarios', count(DISTINCT IdPropietario), 7 FROM detail
+  WHERE IdPropietario IS NOT NULL AND AnoCierre IS NOT NULL
+UNION ALL SELECT 'Crecimiento_Zonas', count(DISTINCT Zona), 6 FROM detail"""

@@ -13,8 +13,16 @@ from embudo.config import DEFAULT, Settings
 from embudo.functions import growth_pct
 from embudo.operators.periods import period_columns
 from embudo.operators.ranking import top_n
-from embudo.plans.detail import detail_frame, zone_totals
-from embudo.plans.growth import GROWTH, company_growth_of, owner_growth_of, zone_growth_of
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, zone_totals
+from embudo.plans.growth import (
+    COMPANY_GROWTH_SQL,
+    GROWTH,
+    OWNER_GROWTH_SQL,
+    ZONE_GROWTH_SQL,
+    company_growth_of,
+    owner_growth_of,
+    zone_growth_of,
+)
 
 
 def best_zone_of(detail: DataFrame, year: int) -> DataFrame:
@@ -113,3 +121,45 @@ def top_revenue_gains_companies(spark: SparkSession, root: str) -> DataFrame:
     """The ten companies whose MXN revenue rose the most from 2023 to 2024."""
     growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
     return top_gains(growth, 10)
+
+
+# DuckDB SQL stating the answers over the detail and growth SQL, used as checks.
+BEST_ZONE_IN_YEAR_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, sum(Importe_MXN) AS Importe_2024 FROM detail WHERE AnoCierre = 2024
+GROUP BY Zona ORDER BY Importe_2024 DESC, Zona LIMIT 1"""
+
+FASTEST_GROWING_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Crecimiento_pct DESC, IdEmpresa) AS INTEGER) AS posicion,
+       IdEmpresa, FolioEmpresa, Importe_2023, Importe_2024, Crecimiento_pct
+FROM ({COMPANY_GROWTH_SQL}) WHERE Importe_2023 > 0 ORDER BY Crecimiento_pct DESC, IdEmpresa LIMIT 10"""
+
+FASTEST_GROWING_OWNERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Crecimiento_pct DESC, IdPropietario) AS INTEGER) AS posicion,
+       IdPropietario, FolioPropietario, Importe_2023, Importe_2024, Crecimiento_pct
+FROM ({OWNER_GROWTH_SQL}) WHERE Importe_2023 > 0 ORDER BY Crecimiento_pct DESC, IdPropietario LIMIT 10"""
+
+MOST_DECLINING_ZONE_SQL = f"""
+SELECT Zona, Importe_2023, Importe_2024, Crecimiento_pct FROM ({ZONE_GROWTH_SQL})
+WHERE Importe_2023 > 0 AND Crecimiento_pct < 0 ORDER BY Crecimiento_pct, Zona LIMIT 1"""
+
+TOP_CLIENT_IN_WEAKEST_ZONE_SQL = DETAIL_CTES_SQL + """, weakest AS (
+  SELECT Zona FROM zone_totals ORDER BY IngresoTotal, Zona LIMIT 1
+), per AS (
+  SELECT d.Zona, IdEmpresa, FolioEmpresa,
+         coalesce(sum(CASE WHEN AnoCierre = 2023 THEN Importe_MXN END), 0.0) AS Importe_2023,
+         coalesce(sum(CASE WHEN AnoCierre = 2024 THEN Importe_MXN END), 0.0) AS Importe_2024
+  FROM detail d JOIN weakest w ON d.Zona = w.Zona
+  WHERE IdEmpresa IS NOT NULL AND AnoCierre IS NOT NULL GROUP BY ALL
+)
+SELECT *, (Importe_2024 - Importe_2023) / Importe_2023 * 100 AS Crecimiento_pct FROM per
+WHERE Importe_2023 > 0 ORDER BY Crecimiento_pct DESC, IdEmpresa LIMIT 1"""
+
+PARTICIPANTS_BY_ZONE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, Participantes, count(*) AS Filas, sum(Importe_MXN) AS IngresoTotal,
+       sum(Importe_MXN) / count(*) AS IngresoPromedio
+FROM detail GROUP BY Zona, Participantes"""
+
+TOP_REVENUE_GAINS_COMPANIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Importe_2024 - Importe_2023 DESC, IdEmpresa) AS INTEGER) AS posicion,
+       IdEmpresa, FolioEmpresa, Importe_2023, Importe_2024, Importe_2024 - Importe_2023 AS cambio
+FROM ({COMPANY_GROWTH_SQL}) ORDER BY cambio DESC, IdEmpresa LIMIT 10"""

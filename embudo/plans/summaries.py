@@ -15,7 +15,7 @@ from embudo.config import DEFAULT, Settings
 from embudo.functions import ratio
 from embudo.operators.numbering import number_rows
 from embudo.operators.tiers import tercile_classes
-from embudo.plans.detail import detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
 
 
 def folio_number(col: str) -> F.Column:
@@ -77,3 +77,32 @@ def company_density(spark: SparkSession, root: str) -> DataFrame:
 def owner_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Total MXN per owner folio and its tercile class Bajo, Medio or Top."""
     return owner_tiers_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+
+
+# DuckDB SQL stating these summaries over the detail CTEs, used as checks.
+ZONE_DENSITY_SQL = DETAIL_CTES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY IngresoTotal DESC, Zona) AS INTEGER) AS posicion, Zona, IngresoTotal,
+       Oportunidades,
+       CASE WHEN Oportunidades <> 0 THEN IngresoTotal / Oportunidades
+            WHEN IngresoTotal > 0 THEN 'inf'::DOUBLE WHEN IngresoTotal < 0 THEN '-inf'::DOUBLE
+            ELSE 'nan'::DOUBLE END AS DensidadIngreso
+FROM (SELECT Zona, sum(Importe_MXN) AS IngresoTotal, count(IdOportunidad) AS Oportunidades FROM detail GROUP BY Zona)"""
+
+COMPANY_DENSITY_SQL = DETAIL_CTES_SQL + """
+SELECT row_number() OVER (ORDER BY IngresoTotal DESC, CAST(split_part(FolioEmpresa, ' ', 2) AS BIGINT)) AS posicion,
+       FolioEmpresa, IdEmpresa, IngresoTotal, Oportunidades,
+       CASE WHEN Oportunidades <> 0 THEN IngresoTotal / Oportunidades
+            WHEN IngresoTotal > 0 THEN 'inf'::DOUBLE WHEN IngresoTotal < 0 THEN '-inf'::DOUBLE
+            ELSE 'nan'::DOUBLE END AS DensidadIngreso
+FROM (SELECT FolioEmpresa, IdEmpresa, sum(Importe_MXN) AS IngresoTotal, count(IdOportunidad) AS Oportunidades
+      FROM detail GROUP BY FolioEmpresa, IdEmpresa)"""
+
+OWNER_TIERS_SQL = DETAIL_CTES_SQL + """, owners AS (
+  SELECT FolioPropietario, IdPropietario, sum(Importe_MXN) AS IngresoTotal FROM detail GROUP BY ALL
+), ranked AS (
+  SELECT *, rank() OVER (ORDER BY IngresoTotal) - 1 AS r, count(*) OVER () - 1 AS m FROM owners
+)
+SELECT row_number() OVER (ORDER BY IngresoTotal DESC, CAST(split_part(FolioPropietario, ' ', 2) AS BIGINT)) AS posicion,
+       FolioPropietario, IdPropietario, IngresoTotal,
+       CASE WHEN 3 * r <= m THEN 'Bajo' WHEN 3 * r <= 2 * m THEN 'Medio' ELSE 'Top' END AS Clasificacion
+FROM ranked"""

@@ -31,8 +31,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from embudo.config import DEFAULT, SEQ, Settings
-from embudo.plans.cleaning import repair_rows
-from embudo.plans.detail import convert
+from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
+from embudo.plans.detail import DETAIL_CTES_SQL, convert
 from embudo.sources.export_files import number_lines, parse_lines, text_lines
 
 # Folder prefix of each batch's output in the streaming file ingest.
@@ -149,3 +149,19 @@ def file_ingest_stream(spark: SparkSession, landing: str, output_path: str, chec
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
     """The rows written so far by `file_ingest_stream`."""
     return spark.read.parquet(output_path).drop(_BATCH_DIR)
+
+
+# DuckDB SQL stating the final results of the streaming jobs once the whole
+# export has arrived (the batch answers), as checks.
+STREAMING_CLEAN_INGEST_SQL = CLEAN_OPPORTUNITIES_SQL
+
+STREAMING_ZONE_REVENUE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, sum(Importe_MXN) AS IngresoTotal, count(IdOportunidad) AS Oportunidades,
+       CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
+            WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE
+            ELSE 'nan'::DOUBLE END AS DensidadIngreso
+FROM detail GROUP BY Zona"""
+
+STREAMING_MONTHLY_ZONE_REVENUE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, AnoCierre, MesCierre, count(*) AS filas, sum(Importe_MXN) AS IngresoMes
+FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL"""
