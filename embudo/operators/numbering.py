@@ -1,5 +1,17 @@
 """Distributed sequential numbering (1, 2, 3 ... in a sort order).
 
+Two schemes, both avoiding a global window in one task:
+
+* `number_by_buckets` for a unique integer order key whose distribution can
+  be sampled up front (export positions): rows go to fixed buckets cut at
+  approximate quantiles of the key, are numbered inside their bucket, and
+  each bucket adds the counts of the buckets before it. Bucket membership is
+  a pure function of the key, so any recomputation gives the same numbers
+  and nothing needs to be materialised.
+* `number_rows` / `running_totals` for any sort order (including derived
+  values and ties broken by further keys), described below.
+
+
 A global `row_number()` window runs in one task. Here the rows are instead
 range-partitioned on the sort order, sorted inside each partition and numbered
 locally; each partition then adds the row count of the partitions before it.
@@ -26,6 +38,37 @@ _FIRST = "_embudo_first"
 _OFF = "_embudo_off"
 
 
+def quantile_cuts(keys: DataFrame, col: str, buckets: int) -> list[float]:
+    """Approximate quantile cut points of a numeric column (one scan-only
+    aggregate), as Bucketizer splits covering every value."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(keys.approxQuantile(col, probs, 1.0 / (10 * buckets)))) if buckets > 1 else []
+    return [float("-inf"), *cuts, float("inf")]
+
+
+def number_by_buckets(df: DataFrame, key: str, out: str, cuts: list[float], by: Sequence[str] = ()) -> DataFrame:
+    """Adds `out` = 1, 2, 3 ... in ascending `key` within each `by` group,
+    where `key` is unique within a group and `cuts` are Bucketizer splits
+    (see `quantile_cuts`). Each bucket is numbered by a window over its own
+    rows; bucket offsets come from one small aggregate."""
+    from pyspark.ml.feature import Bucketizer
+
+    bucket = "_embudo_bucket"
+    with_bucket = Bucketizer(splits=cuts, inputCol="_embudo_key", outputCol=bucket).transform(
+        df.withColumn("_embudo_key", F.col(key).cast("double"))
+    ).drop("_embudo_key")
+    counts = with_bucket.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias(_CNT))
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn(_OFF, F.coalesce(F.sum(_CNT).over(before), F.lit(0))).drop(_CNT)
+    local = Window.partitionBy(*by, bucket).orderBy(key)
+    return (
+        with_bucket.withColumn("_embudo_local", F.row_number().over(local))
+        .join(offsets, [*by, bucket], "inner")
+        .withColumn(out, F.col(_OFF) + F.col("_embudo_local"))
+        .drop(bucket, _OFF, "_embudo_local")
+    )
+
+
 def _sort_key(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

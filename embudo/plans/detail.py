@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import band
-from embudo.operators.numbering import number_rows
+from embudo.operators.numbering import number_by_buckets, quantile_cuts
 from embudo.operators.ranking import top_n
 from embudo.plans.cleaning import CLEANED_CTES_SQL, clean
 from embudo.sources.rates import rate_lookup
@@ -85,12 +85,15 @@ def flag_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ,
-           kinds: tuple[str, ...] | None = None) -> DataFrame:
+           kinds: tuple[str, ...] | None = None, positions: DataFrame | None = None) -> DataFrame:
     """(kind, id, first_seq, folio): ids of each kind numbered 1, 2, 3 ... by
     first appearance; a null id is one id of its own.
 
-    The three id columns are stacked and reduced to their first appearance in
-    one aggregate, then numbered by the distributed range-partition scheme.
+    The id columns are stacked and reduced to their first appearance in one
+    aggregate, then numbered in buckets cut at quantiles of the export
+    positions. `positions` (a frame with `order_col`, by default the cleaned
+    rows) is what is sampled for the cuts; the raw export is cheapest, as its
+    positions need no cleaning.
     """
     stacked = cleaned.select(
         F.col(order_col).alias("_embudo_seq"),
@@ -101,7 +104,10 @@ def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SE
         ])),
     )
     firsts = stacked.groupBy("kind", "id").agg(F.min("_embudo_seq").alias("first_seq"))
-    numbered = number_rows(firsts, ["first_seq"], "_embudo_n", by=["kind"])
+    sample = (positions if positions is not None else cleaned).select(F.col(order_col).alias("_embudo_pos"))
+    buckets = 4 * int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = quantile_cuts(sample, "_embudo_pos", buckets)
+    numbered = number_by_buckets(firsts, "first_seq", "_embudo_n", cuts, by=["kind"])
     return numbered.select(
         "kind", "id", "first_seq",
         F.concat(F.col("kind"), F.lit(" "), F.col("_embudo_n").cast("string")).alias("folio"),
@@ -126,7 +132,8 @@ def attach_folios(df: DataFrame, folio_table: DataFrame, settings: Settings = DE
 
 
 def enrich(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
-           folio_kinds: tuple[str, ...] | None = None, zone_flag: bool = True) -> DataFrame:
+           folio_kinds: tuple[str, ...] | None = None, zone_flag: bool = True,
+           positions: DataFrame | None = None) -> DataFrame:
     """Cleaned rows -> `_seq` plus the detail columns in published order.
 
     `folio_kinds` limits which folio columns are added (None: all three) and
@@ -138,7 +145,7 @@ def enrich(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
         out = flag_zones(out, settings)
     if folio_kinds is None or folio_kinds:
         wanted = None if folio_kinds is None else tuple(folio_kinds)
-        table = folios(cleaned, settings, kinds=wanted)
+        table = folios(cleaned, settings, kinds=wanted, positions=positions)
         out = attach_folios(out, table, settings, wanted)
     return out.select(SEQ, *[c for c in DETAIL_COLUMNS if c in out.columns])
 
@@ -150,15 +157,15 @@ def build_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
     cleaned = clean(raw, settings)
     if validate:
         check_currencies(cleaned, rates)
-    return enrich(cleaned, rates, settings)
+    return enrich(cleaned, rates, settings, positions=raw)
 
 
 def detail_frame(spark: SparkSession, root: str, settings: Settings = DEFAULT,
                  folio_kinds: tuple[str, ...] | None = (), zone_flag: bool = False) -> DataFrame:
     """Detail rows of the export in `root` with only the optional parts a
     query needs (see `enrich`)."""
-    cleaned = clean(read_opportunities(spark, root), settings)
-    return enrich(cleaned, read_rates(spark, root), settings, folio_kinds, zone_flag)
+    raw = read_opportunities(spark, root)
+    return enrich(clean(raw, settings), read_rates(spark, root), settings, folio_kinds, zone_flag, positions=raw)
 
 
 # Queries over a folder of tables -------------------------------------------
@@ -171,7 +178,8 @@ def detail_rows(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
 
 def entity_folios(spark: SparkSession, root: str) -> DataFrame:
     """Readable labels for opportunity, company and owner ids."""
-    return folios(clean(read_opportunities(spark, root)))
+    raw = read_opportunities(spark, root)
+    return folios(clean(raw), positions=raw)
 
 
 def top_zones(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ def files_detail(parsed: DataFrame, rates: DataFrame, settings: Settings = DEFAU
     cleaned = clean(data, settings)
     if validate:
         check_currencies(cleaned, rates)
-    detail = enrich(cleaned, rates, settings)
+    detail = enrich(cleaned, rates, settings, positions=data)
     back = F.broadcast(ranks)
     return (
         detail.join(back, F.shiftright(F.col(SEQ), _LINE_BITS) == back["_embudo_file_n"])

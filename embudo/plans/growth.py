@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, Settings
-from embudo.functions import growth_status
+from embudo.functions import growth_status, null_if_token, parse_close_date
 from embudo.operators.periods import occurring_values, period_columns, with_growth
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
+from embudo.sources.tables import read_opportunities
 
 GROWTH = "Crecimiento_pct"
 
@@ -23,30 +24,43 @@ def _years(df: DataFrame, settings: Settings) -> list[int]:
     return sorted(set(found) | {settings.base_year, settings.target_year})
 
 
+def export_years(raw: DataFrame, keys: list[str], settings: Settings = DEFAULT) -> list[int]:
+    """The close years of the raw export rows whose `keys` are not null after
+    null markers, plus the compared years. Deduplication only drops rows that
+    have an identical kept twin, so these are the years of the detail rows;
+    reading them needs two columns and no shuffle of whole rows."""
+    rows = raw.select(F.year(parse_close_date(null_if_token("FechaCierre"))).alias("AnoCierre"),
+                      *[null_if_token(k).alias(k) for k in keys])
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    return _years(rows, settings)
+
+
 def growth_table(detail: DataFrame, keys: list[str], settings: Settings = DEFAULT,
-                 keep_undated: bool = False) -> DataFrame:
-    """Importe_<year> per key for every close year present, and Crecimiento_pct
-    from the base to the target year. Rows with a null key are left out; so
-    are undated rows, unless `keep_undated`, which keeps keys that only have
-    undated rows (with zeros)."""
+                 keep_undated: bool = False, years: list[int] | None = None) -> DataFrame:
+    """Importe_<year> per key for every close year present (or `years`), and
+    Crecimiento_pct from the base to the target year. Rows with a null key are
+    left out; so are undated rows, unless `keep_undated`, which keeps keys that
+    only have undated rows (with zeros)."""
     rows = detail.where(F.col("AnoCierre").isNotNull()) if not keep_undated else detail
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    years = _years(detail.where(F.col("AnoCierre").isNotNull()) if keep_undated else rows, settings)
+    if years is None:
+        years = _years(detail.where(F.col("AnoCierre").isNotNull()) if keep_undated else rows, settings)
     table = period_columns(rows, keys, "AnoCierre", "Importe_MXN", years)
     return with_growth(table, settings.base_year, settings.target_year, out=GROWTH)
 
 
-def company_growth_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return growth_table(detail, ["IdEmpresa", "FolioEmpresa"], settings)
+def company_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
+    return growth_table(detail, ["IdEmpresa", "FolioEmpresa"], settings, years=years)
 
 
-def owner_growth_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return growth_table(detail, ["IdPropietario", "FolioPropietario"], settings)
+def owner_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
+    return growth_table(detail, ["IdPropietario", "FolioPropietario"], settings, years=years)
 
 
-def zone_growth_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    return growth_table(detail, ["Zona"], settings, keep_undated=True)
+def zone_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
+    return growth_table(detail, ["Zona"], settings, keep_undated=True, years=years)
 
 
 def status_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -72,27 +86,32 @@ def status_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def company_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per company and close year, and growth from 2023 to 2024."""
-    return company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    years = export_years(read_opportunities(spark, root), ["IdEmpresa"])
+    return company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=years)
 
 
 def owner_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per owner and close year, and growth from 2023 to 2024."""
-    return owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    years = export_years(read_opportunities(spark, root), ["IdPropietario"])
+    return owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)), years=years)
 
 
 def zone_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per zone and close year, and growth from 2023 to 2024."""
-    return zone_growth_of(detail_frame(spark, root))
+    years = export_years(read_opportunities(spark, root), [])
+    return zone_growth_of(detail_frame(spark, root), years=years)
 
 
 def growth_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """How many growth values are finite, infinite or undefined per table.
-    Folios are one-to-one with ids, so grouping by id alone gives the same rows."""
+    Folios are one-to-one with ids, so grouping by id alone gives the same rows.
+    Only the base and target years decide the growth, so only they are summed."""
     detail = detail_frame(spark, root)
+    years = [DEFAULT.base_year, DEFAULT.target_year]
     return status_counts({
-        "empresas": growth_table(detail, ["IdEmpresa"]),
-        "propietarios": growth_table(detail, ["IdPropietario"]),
-        "zonas": zone_growth_of(detail),
+        "empresas": growth_table(detail, ["IdEmpresa"], years=years),
+        "propietarios": growth_table(detail, ["IdPropietario"], years=years),
+        "zonas": zone_growth_of(detail, years=years),
     })
 
 

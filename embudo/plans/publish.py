@@ -27,7 +27,7 @@ from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import money_text
 from embudo.plans.cleaning import clean
 from embudo.plans.detail import DETAIL_CTES_SQL, check_currencies, detail_rows, enrich
-from embudo.plans.growth import company_growth_of, owner_growth_of, zone_growth_of
+from embudo.plans.growth import company_growth_of, export_years, owner_growth_of, zone_growth_of
 from embudo.plans.summaries import company_density_of, owner_tiers_of, zone_density_of
 from embudo.session import scratch_dir
 from embudo.sources.tables import read_opportunities, read_rates
@@ -131,11 +131,14 @@ def report_summary(spark: SparkSession, paths: dict[str, str], fmt: str = "parqu
     return out
 
 
-def growth_tables(detail: DataFrame, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+def growth_tables(detail: DataFrame, settings: Settings = DEFAULT, raw: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three growth tables; with `raw`, their years are read from it."""
+    def years(keys):
+        return export_years(raw, keys, settings) if raw is not None else None
     return {
-        "Crecimiento_Empresas": company_growth_of(detail, settings),
-        "Crecimiento_Propietarios": owner_growth_of(detail, settings),
-        "Crecimiento_Zonas": zone_growth_of(detail, settings),
+        "Crecimiento_Empresas": company_growth_of(detail, settings, years(["IdEmpresa"])),
+        "Crecimiento_Propietarios": owner_growth_of(detail, settings, years(["IdPropietario"])),
+        "Crecimiento_Zonas": zone_growth_of(detail, settings, years([])),
     }
 
 
@@ -163,13 +166,13 @@ def run_etl(raw: DataFrame, rates: DataFrame, out_root: str, settings: Settings
     """
     cleaned = clean(raw, settings)
     check_currencies(cleaned, rates)
-    detail = enrich(cleaned, rates, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    detail = enrich(cleaned, rates, settings, positions=raw).persist(StorageLevel.MEMORY_AND_DISK)
     zones = zone_density_of(detail)
     companies = company_density_of(detail)
     owners = owner_tiers_of(detail, settings)
     owners.collect()  # small (one row per owner); fails here on repeated tercile edges
     published = detail.drop(SEQ)
-    outputs = write_report({"Datos": published, **growth_tables(detail, settings)}, out_root)
+    outputs = write_report({"Datos": published, **growth_tables(detail, settings, raw)}, out_root)
     csv_path = f"{out_root.rstrip('/')}/Datos_csv"
     write_csv(published, csv_path)
     outputs["Datos_csv"] = csv_path
@@ -196,7 +199,8 @@ def report_bundle(spark: SparkSession, root: str, out: str | None = None) -> Dat
     returns what was written per dataset."""
     target = out or scratch_dir(spark, "report")
     detail = detail_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = write_report({"Datos": detail.drop(SEQ), **growth_tables(detail)}, target)
+    tables = growth_tables(detail, raw=read_opportunities(spark, root))
+    paths = write_report({"Datos": detail.drop(SEQ), **tables}, target)
     summary = report_summary(spark, paths)
     summary.collect()
     detail.unpersist()

@@ -85,6 +85,12 @@ def participants_by_zone_of(detail: DataFrame) -> DataFrame:
 # Queries over a folder of tables -------------------------------------------
 
 
+def _compared() -> list[int]:
+    """The answers only read the base and target years."""
+    return [DEFAULT.base_year, DEFAULT.target_year]
+
+
+
 def best_zone_in_year(spark: SparkSession, root: str) -> DataFrame:
     """The zone with the most MXN revenue closed in 2024."""
     return best_zone_of(detail_frame(spark, root), DEFAULT.target_year)
@@ -92,19 +98,19 @@ def best_zone_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 def fastest_growing_companies(spark: SparkSession, root: str) -> DataFrame:
     """The ten companies with the highest percent growth from 2023 to 2024."""
-    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=_compared())
     return top_growth(growth, "IdEmpresa", "FolioEmpresa", 10)
 
 
 def fastest_growing_owners(spark: SparkSession, root: str) -> DataFrame:
     """The ten owners with the highest percent growth from 2023 to 2024."""
-    growth = owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    growth = owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)), years=_compared())
     return top_growth(growth, "IdPropietario", "FolioPropietario", 10)
 
 
 def most_declining_zone(spark: SparkSession, root: str) -> DataFrame:
     """The zone whose revenue fell the most, in percent, from 2023 to 2024."""
-    return largest_decline(zone_growth_of(detail_frame(spark, root)))
+    return largest_decline(zone_growth_of(detail_frame(spark, root), years=_compared()))
 
 
 def top_client_in_weakest_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +125,7 @@ def participants_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def top_revenue_gains_companies(spark: SparkSession, root: str) -> DataFrame:
     """The ten companies whose MXN revenue rose the most from 2023 to 2024."""
-    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=_compared())
     return top_gains(growth, 10)
 
 
