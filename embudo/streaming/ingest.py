@@ -2,75 +2,99 @@
 
 The layout is a chain of restartable queries, each with its own checkpoint:
 
-  raw export files --clean_stream--> cleaned table --zone_revenue_stream-->
-                                                    --monthly_zone_revenue_stream-->
-
-* `clean_stream` repairs rows with the batch expressions and drops repeats
-  with keyed state (one entry per distinct cleaned row), so a repeat is
-  dropped even when its first copy arrived many batches earlier. Its file
-  sink commits each batch once, so a restart neither loses nor duplicates
-  rows.
+  raw export --clean_stream--> cleaned table --zone_revenue_stream-->
+                                             --monthly_zone_revenue_stream-->
+
+* `clean_stream` repairs rows with the batch expressions and keeps, per
+  distinct cleaned row, its first export position in a native streaming
+  aggregation (the state store holds one small entry per distinct row), so
+  a repeat is dropped even when its first copy arrived many batches earlier.
+  The state also records the timestamps of the first and the latest batch
+  that saw the row: a row is new exactly when both equal the current batch's
+  time, and only those rows are appended.
+* Each batch's rows are written to a temporary folder and renamed into
+  `batch=<id>` in one step; a replayed batch whose folder exists is not
+  written again. Readers therefore see each batch whole and exactly once.
 * The revenue queries aggregate the cleaned table in complete mode. Their
   groups (zones, zone-months) are few, so the state stays small, and no
   watermark is set: rows that arrive months late still count.
 * `file_ingest_stream` watches a landing folder for CSV export files; the
-  file source records which files each batch took, and each batch's parsed
-  rows are written to a folder named after the batch, replaced if the batch
-  is replayed.
+  file source records which files each batch took, so each file is parsed
+  once, and its rows are published like the cleaned batches.
+
+Rows are expected in export order across batches, as the export is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from embudo.config import DEFAULT, SEQ, Settings
 from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
 from embudo.plans.detail import DETAIL_CTES_SQL, convert
 from embudo.sources.export_files import number_lines, parse_lines, text_lines
 
-# Folder prefix of each batch's output in the streaming file ingest.
-_BATCH_DIR = "batch"
+_FIRST, _LAST = "_embudo_first_batch", "_embudo_last_batch"
+
 
+def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Writes one micro-batch's rows as the folder `<root>/batch=<id>`.
 
-def _keep_first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emits the earliest row of a content key the first time the key is seen."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            cand = pdf.loc[[pdf[SEQ].idxmin()]]
-            if best is None or cand[SEQ].iloc[0] < best[SEQ].iloc[0]:
-                best = cand
-    if state.exists or best is None:
+    The rows go to a new temporary folder first, which is then renamed into
+    place, so the batch appears whole. If the folder already exists, the
+    batch was published before a restart and is left as it is.
+    """
+    spark = batch.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch={batch_id}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
         return
-    state.update((True,))
-    yield best
+    attempt = f"{root.rstrip('/')}/_attempt-{batch_id}-{uuid.uuid4().hex}"
+    batch.write.parquet(attempt)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise RuntimeError(f"could not publish batch {batch_id} under {root}")
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """Every row published so far under `root` (batch read)."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(root)
+
+
+def stream_published(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows published under `root`, as a stream of new batches."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(root)
 
 
 def clean_stream(raw: DataFrame, output_path: str, checkpoint_path: str, settings: Settings = DEFAULT,
                  trigger: dict | None = None) -> StreamingQuery:
     """Starts the continuous cleaning job on a streaming DataFrame of raw
-    export rows (`_seq` and text columns): appends each cleaned row to
-    `output_path` (Parquet) unless an equal cleaned row was already kept."""
+    export rows (`_seq` and text columns): publishes under `output_path`
+    each cleaned row unless an equal cleaned row was already kept."""
     repaired = repair_rows(raw, settings)
     content = [c for c in repaired.columns if c != SEQ]
-    kept = repaired.groupBy(*content).applyInPandasWithState(
-        _keep_first_seen,
-        outputStructType=repaired.schema,
-        stateStructType=StructType.fromDDL("seen boolean"),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    firsts = (
+        repaired.withColumn("_embudo_batch_time", F.current_timestamp())
+        .groupBy(*content)
+        .agg(
+            F.min(SEQ).alias(SEQ),
+            F.min("_embudo_batch_time").alias(_FIRST),
+            F.max("_embudo_batch_time").alias(_LAST),
+        )
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col(_FIRST) == F.col(_LAST)).select(SEQ, *content)
+        publish_batch(new, output_path, batch_id)
+
     writer = (
-        kept.select(SEQ, *content).writeStream.format("parquet")
-        .option("path", output_path).option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        firsts.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
     )
     if trigger:
         writer = writer.trigger(**trigger)
@@ -137,8 +161,7 @@ def file_ingest_stream(spark: SparkSession, landing: str, output_path: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = parse_lines(number_lines(batch))
-        rows.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{_BATCH_DIR}={batch_id}")
+        publish_batch(parse_lines(number_lines(batch)), output_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     if trigger:
@@ -148,7 +171,7 @@ def file_ingest_stream(spark: SparkSession, landing: str, output_path: str, chec
 
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
     """The rows written so far by `file_ingest_stream`."""
-    return spark.read.parquet(output_path).drop(_BATCH_DIR)
+    return read_published(spark, output_path)
 
 
 # DuckDB SQL stating the final results of the streaming jobs once the whole
