@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
-from embudo.functions import band
+from embudo.functions import band, null_if_token
 from embudo.operators.numbering import number_by_buckets, quantile_cuts
 from embudo.operators.ranking import top_n
 from embudo.plans.cleaning import CLEANED_CTES_SQL, clean
@@ -84,47 +84,57 @@ def flag_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def folios(cleaned: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ,
-           kinds: tuple[str, ...] | None = None, positions: DataFrame | None = None) -> DataFrame:
-    """(kind, id, first_seq, folio): ids of each kind numbered 1, 2, 3 ... by
-    first appearance; a null id is one id of its own.
+def position_cuts(rows: DataFrame, order_col: str = SEQ) -> list[float]:
+    """Bucket cuts at approximate quantiles of the export positions."""
+    buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return quantile_cuts(rows.select(F.col(order_col).alias("_embudo_pos")), "_embudo_pos", buckets)
+
 
-    The id columns are stacked and reduced to their first appearance in one
-    aggregate, then numbered in buckets cut at quantiles of the export
-    positions. `positions` (a frame with `order_col`, by default the cleaned
-    rows) is what is sampled for the cuts; the raw export is cheapest, as its
-    positions need no cleaning.
+def folios(rows: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ,
+           kinds: tuple[str, ...] | None = None, cuts: list[float] | None = None) -> DataFrame:
+    """(kind, id, first_seq, folio): ids of each kind numbered 1, 2, 3 ... by
+    first appearance in export order; a null id is one id of its own.
+
+    `rows` may be the raw export: deduplication only drops rows that have an
+    identical kept twin earlier in the export, so an id's first position is
+    the same before and after it. Each kind therefore reads two columns, takes
+    the first position per id in one partial/final aggregate, and is numbered
+    in buckets cut at approximate quantiles of the export positions (one
+    scan-only sketch shared by the kinds); no step sees all ids in one task.
     """
-    stacked = cleaned.select(
-        F.col(order_col).alias("_embudo_seq"),
-        F.inline(F.array(*[
-            F.struct(F.lit(kind).alias("kind"), F.col(id_col).alias("id"))
-            for kind, id_col, _ in settings.folio_kinds
-            if kinds is None or kind in kinds
-        ])),
-    )
-    firsts = stacked.groupBy("kind", "id").agg(F.min("_embudo_seq").alias("first_seq"))
-    sample = (positions if positions is not None else cleaned).select(F.col(order_col).alias("_embudo_pos"))
-    buckets = 4 * int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = quantile_cuts(sample, "_embudo_pos", buckets)
-    numbered = number_by_buckets(firsts, "first_seq", "_embudo_n", cuts, by=["kind"])
-    return numbered.select(
-        "kind", "id", "first_seq",
-        F.concat(F.col("kind"), F.lit(" "), F.col("_embudo_n").cast("string")).alias("folio"),
-    )
+    cuts = cuts if cuts is not None else position_cuts(rows, order_col)
+    parts = []
+    for kind, id_col, _ in settings.folio_kinds:
+        if kinds is not None and kind not in kinds:
+            continue
+        firsts = (
+            rows.select(F.col(order_col).alias("_embudo_seq"), null_if_token(id_col).alias("id"))
+            .groupBy("id").agg(F.min("_embudo_seq").alias("first_seq"))
+        )
+        numbered = number_by_buckets(firsts, "first_seq", "_embudo_n", cuts)
+        parts.append(numbered.select(
+            F.lit(kind).alias("kind"), "id", "first_seq",
+            F.concat(F.lit(kind + " "), F.col("_embudo_n").cast("string")).alias("folio"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def attach_folios(df: DataFrame, folio_table: DataFrame, settings: Settings = DEFAULT,
+def attach_folios(df: DataFrame, rows: DataFrame, settings: Settings = DEFAULT,
                   kinds: tuple[str, ...] | None = None) -> DataFrame:
-    """Joins each id column to its folio (null-safe: the null id has one too).
+    """Joins each id column to its folio (null-safe: the null id has one too),
+    with folios numbered over `rows` (the raw export or the cleaned rows).
     Adaptive execution broadcasts the small company and owner maps by their
     measured size; the opportunity map is as large as the table and is joined
     by shuffle."""
     out = df
+    cuts = position_cuts(rows)
     for kind, id_col, folio_col in settings.folio_kinds:
         if kinds is not None and kind not in kinds:
             continue
-        m = folio_table.where(F.col("kind") == kind).select(
+        m = folios(rows, settings, kinds=(kind,), cuts=cuts).select(
             F.col("id").alias("_embudo_id"), F.col("folio").alias(folio_col)
         )
         out = out.join(m, out[id_col].eqNullSafe(m["_embudo_id"]), "left").drop("_embudo_id")
@@ -138,15 +148,16 @@ def enrich(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
 
     `folio_kinds` limits which folio columns are added (None: all three) and
     `zone_flag` whether ClasificacionZona is; a query that needs neither skips
-    their joins. Missing columns are simply left out of the result.
+    their joins. Missing columns are simply left out of the result. Folios are
+    numbered over `positions` (the raw export the rows were cleaned from) when
+    given, which spares them the deduplication.
     """
     out = convert(cleaned, rates, settings)
     if zone_flag:
         out = flag_zones(out, settings)
     if folio_kinds is None or folio_kinds:
         wanted = None if folio_kinds is None else tuple(folio_kinds)
-        table = folios(cleaned, settings, kinds=wanted, positions=positions)
-        out = attach_folios(out, table, settings, wanted)
+        out = attach_folios(out, positions if positions is not None else cleaned, settings, wanted)
     return out.select(SEQ, *[c for c in DETAIL_COLUMNS if c in out.columns])
 
 
@@ -178,8 +189,7 @@ def detail_rows(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
 
 def entity_folios(spark: SparkSession, root: str) -> DataFrame:
     """Readable labels for opportunity, company and owner ids."""
-    raw = read_opportunities(spark, root)
-    return folios(clean(raw), positions=raw)
+    return folios(read_opportunities(spark, root))
 
 
 def top_zones(spark: SparkSession, root: str) -> DataFrame:
