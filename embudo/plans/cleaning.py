@@ -172,7 +172,7 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def null_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each null marker per raw column."""
-    return token_counts(read_opportunities(spark, root))
+    return token_counts(read_opportunities(spark, root, spread=False))
 
 
 # DuckDB SQL stating the cleaning rules, used to check the Spark job. It reads

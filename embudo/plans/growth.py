@@ -86,19 +86,19 @@ def status_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def company_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per company and close year, and growth from 2023 to 2024."""
-    years = export_years(read_opportunities(spark, root), ["IdEmpresa"])
+    years = export_years(read_opportunities(spark, root, spread=False), ["IdEmpresa"])
     return company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=years)
 
 
 def owner_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per owner and close year, and growth from 2023 to 2024."""
-    years = export_years(read_opportunities(spark, root), ["IdPropietario"])
+    years = export_years(read_opportunities(spark, root, spread=False), ["IdPropietario"])
     return owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)), years=years)
 
 
 def zone_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per zone and close year, and growth from 2023 to 2024."""
-    years = export_years(read_opportunities(spark, root), [])
+    years = export_years(read_opportunities(spark, root, spread=False), [])
     return zone_growth_of(detail_frame(spark, root), years=years)
 
 

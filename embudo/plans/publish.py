@@ -199,7 +199,7 @@ def report_bundle(spark: SparkSession, root: str, out: str | None = None) -> Dat
     returns what was written per dataset."""
     target = out or scratch_dir(spark, "report")
     detail = detail_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = growth_tables(detail, raw=read_opportunities(spark, root))
+    tables = growth_tables(detail, raw=read_opportunities(spark, root, spread=False))
     paths = write_report({"Datos": detail.drop(SEQ), **tables}, target)
     summary = report_summary(spark, paths)
     summary.collect()
