@@ -22,7 +22,7 @@ from embudo.functions import (
     words_to_number,
 )
 from embudo.operators.dedup import dropped_rows, keep_first
-from embudo.sources.tables import read_opportunities
+from embudo.sources.tables import read_opportunities, spread_scan
 
 # Raw columns whose null markers are audited.
 AUDITED_COLUMNS: tuple[str, ...] = (
@@ -55,8 +55,11 @@ def repair_rows(raw: DataFrame, settings: Settings = DEFAULT, order_col: str = S
 
 def clean(raw: DataFrame, settings: Settings = DEFAULT, order_col: str = SEQ) -> DataFrame:
     """Repaired rows without whole-row repeats; of equal rows (every column
-    but `order_col`, nulls equal) the earliest in export order stays."""
-    return keep_first(repair_rows(raw, settings, order_col), order_col)
+    but `order_col`, nulls equal) the earliest in export order stays.
+
+    An export with fewer input splits than cores is first spread over them
+    (`spread_scan`), so the row rules never run in a handful of tasks."""
+    return keep_first(repair_rows(spread_scan(raw, order_col), settings, order_col), order_col)
 
 
 def worded_amounts(raw: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def worded_amounts(raw: DataFrame) -> DataFrame:
 
 def duplicates(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each export row dropped as a repeat, with `kept_seq` of the row kept."""
-    return dropped_rows(repair_rows(raw, settings), SEQ)
+    return dropped_rows(repair_rows(spread_scan(raw), settings), SEQ)
 
 
 def profile(df: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def quality_counts(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     rows = per_rule.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("regla"), F.col(name).alias("filas")) for name in rules
     ])))
-    repaired = repair_rows(raw, settings)
+    repaired = repair_rows(spread_scan(raw), settings)
     data_cols = [c for c in repaired.columns if c != SEQ]
     dropped = (
         repaired.groupBy(*data_cols).agg(F.count(F.lit(1)).alias("_embudo_n"))
@@ -172,7 +175,7 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def null_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each null marker per raw column."""
-    return token_counts(read_opportunities(spark, root, spread=False))
+    return token_counts(read_opportunities(spark, root))
 
 
 # DuckDB SQL stating the cleaning rules, used to check the Spark job. It reads

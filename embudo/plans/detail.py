@@ -45,17 +45,22 @@ def convert(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT)
     )
 
 
-def unknown_codes(cleaned: DataFrame, rates: DataFrame) -> list[str | None]:
-    """Upper-cased currency codes of the rows that have no rate (small list)."""
+def unknown_codes(rows: DataFrame, rates: DataFrame) -> list[str | None]:
+    """Upper-cased currency codes of the rows that have no rate (small list).
+
+    `rows` may be the raw export (null markers are read as null here):
+    deduplication only drops rows with an identical kept twin, so the raw
+    rows carry the same codes as the cleaned ones and the check needs no
+    shuffle of whole rows, only a partial distinct of one column."""
     known = rates.select(F.col("currency").alias("_embudo_code"))
-    codes = cleaned.select(F.upper(F.col("TipoDivisaAjuste")).alias("_embudo_code")).distinct()
+    codes = rows.select(F.upper(null_if_token("TipoDivisaAjuste")).alias("_embudo_code")).distinct()
     missing = codes.join(known, codes["_embudo_code"].eqNullSafe(known["_embudo_code"]), "left_anti")
     return [r[0] for r in missing.limit(20).collect()]
 
 
-def check_currencies(cleaned: DataFrame, rates: DataFrame) -> None:
+def check_currencies(rows: DataFrame, rates: DataFrame) -> None:
     """Fails when any row's upper-cased currency code is null or has no rate."""
-    missing = unknown_codes(cleaned, rates)
+    missing = unknown_codes(rows, rates)
     if missing:
         shown = ", ".join("null" if c is None else repr(c) for c in missing)
         raise ValueError(f"unknown currency codes: {shown}")
@@ -165,10 +170,9 @@ def build_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
                  validate: bool = True) -> DataFrame:
     """`_seq` plus the 19 detail columns in their published order. With
     `validate`, unknown currency codes fail here, before anything is written."""
-    cleaned = clean(raw, settings)
     if validate:
-        check_currencies(cleaned, rates)
-    return enrich(cleaned, rates, settings, positions=raw)
+        check_currencies(raw, rates)
+    return enrich(clean(raw, settings), rates, settings, positions=raw)
 
 
 def detail_frame(spark: SparkSession, root: str, settings: Settings = DEFAULT,

@@ -48,10 +48,9 @@ def files_detail(parsed: DataFrame, rates: DataFrame, settings: Settings = DEFAU
     converted and labelled over these rows only."""
     rows, ranks = export_order(parsed)
     data = rows.drop("file_name", "line_no")
-    cleaned = clean(data, settings)
     if validate:
-        check_currencies(cleaned, rates)
-    detail = enrich(cleaned, rates, settings, positions=data)
+        check_currencies(data, rates)
+    detail = enrich(clean(data, settings), rates, settings, positions=data)
     back = F.broadcast(ranks)
     return (
         detail.join(back, F.shiftright(F.col(SEQ), _LINE_BITS) == back["_embudo_file_n"])

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import money_text
 from embudo.plans.cleaning import clean
-from embudo.plans.detail import DETAIL_CTES_SQL, check_currencies, detail_rows, enrich
+from embudo.plans.detail import DETAIL_CTES_SQL, check_currencies, detail_rows, enrich, flag_zones
 from embudo.plans.growth import company_growth_of, export_years, owner_growth_of, zone_growth_of
 from embudo.plans.summaries import company_density_of, owner_tiers_of, zone_density_of
 from embudo.session import scratch_dir
@@ -142,6 +142,18 @@ def growth_tables(detail: DataFrame, settings: Settings = DEFAULT, raw: DataFram
     }
 
 
+def persisted_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """(detail, stored): the detail rows for fanning out to several outputs,
+    and the persisted frame under them (unpersist it when done).
+
+    The rows are persisted before the zone flag, and the leading zones are
+    summed from the persisted rows, so the export is deduplicated once for
+    every output rather than again for the zone totals."""
+    stored = enrich(clean(raw, settings), rates, settings, zone_flag=False, positions=raw)
+    stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+    return flag_zones(stored, settings).select(SEQ, *DETAIL_COLUMNS), stored
+
+
 @dataclass
 class EtlResult:
     """What the batch job produced: the detail rows (with `_seq`), the three
@@ -160,17 +172,20 @@ def run_etl(raw: DataFrame, rates: DataFrame, out_root: str, settings: Settings
 
     Before the first write it checks the required columns, the currency codes
     and the owner tercile edges, so a failing run writes nothing. The detail
-    is persisted once and fanned out to every output; if an executor is lost,
-    its blocks are recomputed from the checkpointed folio numbering, so the
-    outputs stay consistent. A rerun replaces all outputs.
+    is persisted once and fanned out to every output; the leading zones are
+    summed from the persisted rows, so the export is deduplicated only once.
+    Every step is deterministic (folio buckets are fixed before the job
+    runs), so blocks recomputed after a lost executor equal the lost ones and
+    the outputs stay consistent. A rerun replaces all outputs.
     """
-    cleaned = clean(raw, settings)
-    check_currencies(cleaned, rates)
-    detail = enrich(cleaned, rates, settings, positions=raw).persist(StorageLevel.MEMORY_AND_DISK)
+    check_currencies(raw, rates)
+    detail, _ = persisted_detail(raw, rates, settings)
     zones = zone_density_of(detail)
     companies = company_density_of(detail)
     owners = owner_tiers_of(detail, settings)
-    owners.collect()  # small (one row per owner); fails here on repeated tercile edges
+    # Runs the tier plan to the no-op sink (nothing reaches the driver); it
+    # fails here, before any write, when the tercile edges repeat.
+    owners.write.format("noop").mode("overwrite").save()
     published = detail.drop(SEQ)
     outputs = write_report({"Datos": published, **growth_tables(detail, settings, raw)}, out_root)
     csv_path = f"{out_root.rstrip('/')}/Datos_csv"
@@ -198,12 +213,13 @@ def report_bundle(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Writes the detail and the three growth tables under one folder and
     returns what was written per dataset."""
     target = out or scratch_dir(spark, "report")
-    detail = detail_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = growth_tables(detail, raw=read_opportunities(spark, root, spread=False))
+    raw = read_opportunities(spark, root)
+    detail, stored = persisted_detail(raw, read_rates(spark, root))
+    tables = growth_tables(detail, raw=raw)
     paths = write_report({"Datos": detail.drop(SEQ), **tables}, target)
     summary = report_summary(spark, paths)
     summary.collect()
-    detail.unpersist()
+    stored.unpersist()
     return summary
 
 

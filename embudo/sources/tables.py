@@ -38,20 +38,17 @@ def spread_scan(df: DataFrame, key: str = SEQ) -> DataFrame:
     row-level rule in a single task until the first shuffle. Spreading by a
     column value (not round-robin) keeps each row's partition the same when a
     lost task is recomputed."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, key)
     return df
 
 
-def read_opportunities(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
-    """The raw opportunity export: `_seq` (export order) plus text columns.
-
-    With `spread`, an export with fewer input splits than cores is spread
-    over them first (see `spread_scan`); queries that only fold raw columns
-    into a partial aggregate pass False and read it as stored."""
-    df = check_required(read_table(spark, root, OPPORTUNITIES), (SEQ,) + REQUIRED_COLUMNS)
-    return spread_scan(df) if spread else df
+def read_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    """The raw opportunity export: `_seq` (export order) plus text columns."""
+    return check_required(read_table(spark, root, OPPORTUNITIES), (SEQ,) + REQUIRED_COLUMNS)
 
 
 def read_rates(spark: SparkSession, root: str) -> DataFrame:
