@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from embudo.functions.text import split_words
+from embudo.functions.text import split_words, sql_text
 
 # A signed decimal number with an optional exponent, nothing else around it.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -31,7 +31,8 @@ ONCE_WORDS: tuple[str, ...] = ("thousand", "million", "billion", "point")
 
 
 def _map_literal(values: dict[str, int]) -> Column:
-    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
+    """A constant string -> bigint map, built as one SQL literal."""
+    return F.expr("map(" + ", ".join(f"{sql_text(k)}, {int(v)}L" for k, v in values.items()) + ")")
 
 
 def parse_number(col: Column | str) -> Column:
@@ -72,7 +73,7 @@ def words_to_number(col: Column | str) -> Column:
     group, the decimal digits and which once-only words were seen.
     """
     units, scales = _map_literal(UNIT_WORDS), _map_literal(SCALE_WORDS)
-    bits = F.create_map(*[x for i, w in enumerate(ONCE_WORDS) for x in (F.lit(w), F.lit(1 << i))])
+    bits = F.expr("map(" + ", ".join(f"{sql_text(w)}, {1 << i}" for i, w in enumerate(ONCE_WORDS)) + ")")
     zero = F.lit(0).cast("bigint")
 
     def group(cur: Column) -> Column:

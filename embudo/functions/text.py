@@ -15,10 +15,21 @@ UNICODE_SPACE_CLASS = (
 )
 
 
+def sql_text(value: str) -> str:
+    """`value` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(values: tuple[str, ...]) -> Column:
+    """A constant array of strings, built as one SQL literal (a single call
+    into the JVM rather than one per element)."""
+    return F.expr("array(" + ", ".join(sql_text(v) for v in values) + ")") if values else F.array()
+
+
 def null_if_token(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The value, or null when it equals one of the null markers exactly."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*tokens), c)
+    return F.when(~F.array_contains(text_array(tokens), c), c)
 
 
 def strip_unicode_space(col: Column | str) -> Column:

@@ -7,7 +7,7 @@ with one small distinct over the year column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, Settings
@@ -24,16 +24,34 @@ def _years(df: DataFrame, settings: Settings) -> list[int]:
     return sorted(set(found) | {settings.base_year, settings.target_year})
 
 
+def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settings = DEFAULT) -> list[list[int]]:
+    """For each list of key columns, the close years of the raw export rows
+    whose keys are all non-null after null markers, plus the compared years.
+
+    Deduplication only drops rows that have an identical kept twin, so these
+    are the years of the detail rows. One aggregate over the raw rows (the
+    date and the key columns only, grouped by year, so one small row per year
+    reaches the driver) answers every key set at once."""
+    def keyed(keys: list[str]) -> Column:
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & null_if_token(k).isNotNull()
+        return cond
+
+    year = F.year(parse_close_date(null_if_token("FechaCierre")))
+    counts = [F.count(F.when(keyed(keys), 1)).alias(f"_embudo_n{i}") for i, keys in enumerate(key_sets)]
+    per_year = raw.where(year.isNotNull()).groupBy(year.alias("AnoCierre")).agg(*counts).collect()
+    compared = {settings.base_year, settings.target_year}
+    return [
+        sorted({r["AnoCierre"] for r in per_year if r[f"_embudo_n{i}"] > 0} | compared)
+        for i in range(len(key_sets))
+    ]
+
+
 def export_years(raw: DataFrame, keys: list[str], settings: Settings = DEFAULT) -> list[int]:
-    """The close years of the raw export rows whose `keys` are not null after
-    null markers, plus the compared years. Deduplication only drops rows that
-    have an identical kept twin, so these are the years of the detail rows;
-    reading them needs two columns and no shuffle of whole rows."""
-    rows = raw.select(F.year(parse_close_date(null_if_token("FechaCierre"))).alias("AnoCierre"),
-                      *[null_if_token(k).alias(k) for k in keys])
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    return _years(rows, settings)
+    """The close years of the raw rows whose `keys` are not null (see
+    `export_year_sets`)."""
+    return export_year_sets(raw, [keys], settings)[0]
 
 
 def growth_table(detail: DataFrame, keys: list[str], settings: Settings = DEFAULT,

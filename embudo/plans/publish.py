@@ -27,7 +27,7 @@ from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import money_text
 from embudo.plans.cleaning import clean
 from embudo.plans.detail import DETAIL_CTES_SQL, check_currencies, detail_rows, enrich, flag_zones
-from embudo.plans.growth import company_growth_of, export_years, owner_growth_of, zone_growth_of
+from embudo.plans.growth import company_growth_of, export_year_sets, owner_growth_of, zone_growth_of
 from embudo.plans.summaries import company_density_of, owner_tiers_of, zone_density_of
 from embudo.session import scratch_dir
 from embudo.sources.tables import read_opportunities, read_rates
@@ -133,12 +133,14 @@ def report_summary(spark: SparkSession, paths: dict[str, str], fmt: str = "parqu
 
 def growth_tables(detail: DataFrame, settings: Settings = DEFAULT, raw: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three growth tables; with `raw`, their years are read from it."""
-    def years(keys):
-        return export_years(raw, keys, settings) if raw is not None else None
+    companies, owners, zones = (
+        export_year_sets(raw, [["IdEmpresa"], ["IdPropietario"], []], settings) if raw is not None
+        else (None, None, None)
+    )
     return {
-        "Crecimiento_Empresas": company_growth_of(detail, settings, years(["IdEmpresa"])),
-        "Crecimiento_Propietarios": owner_growth_of(detail, settings, years(["IdPropietario"])),
-        "Crecimiento_Zonas": zone_growth_of(detail, settings, years([])),
+        "Crecimiento_Empresas": company_growth_of(detail, settings, companies),
+        "Crecimiento_Propietarios": owner_growth_of(detail, settings, owners),
+        "Crecimiento_Zonas": zone_growth_of(detail, settings, zones),
     }
 
 
