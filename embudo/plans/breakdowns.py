@@ -224,6 +224,62 @@ def conflicting_versions_of(detail: DataFrame) -> DataFrame:
     )
 
 
+def owner_revenue_by_quarter_of(detail: DataFrame) -> DataFrame:
+    """MXN revenue per owner, close year and quarter, with the quarter's share
+    of the owner's revenue in that year (null when the year sums to 0). The
+    window runs over at most four aggregated rows per owner and year."""
+    per = (
+        detail.where(F.col("AnoCierre").isNotNull() & F.col("IdPropietario").isNotNull())
+        .groupBy("IdPropietario", "FolioPropietario", "AnoCierre", "TrimestreCierre")
+        .agg(_rows(), _total())
+    )
+    year_total = F.sum("IngresoTotal").over(Window.partitionBy("IdPropietario", "AnoCierre"))
+    return per.withColumn("participacion", F.when(year_total != 0, F.col("IngresoTotal") / year_total))
+
+
+def company_first_close_of(detail: DataFrame) -> DataFrame:
+    """Each company's first dated row: earliest close date, ties by export
+    position, with its opportunity, MXN amount, year and month, and the
+    company's number of dated rows.
+
+    The first row is the minimum of a (date, position, ...) struct, an
+    algebraic aggregate: each input split keeps one candidate per company
+    before the shuffle, so a company holding a third of the export costs one
+    row per split."""
+    first = F.min(F.struct(
+        F.col("FechaCierre").alias("fecha"), F.col(SEQ).alias("pos"),
+        F.col("IdOportunidad").alias("opp"), F.col("Importe_MXN").alias("mxn"),
+    ))
+    per = (
+        detail.where(F.col("IdEmpresa").isNotNull() & F.col("FechaCierre").isNotNull())
+        .groupBy("IdEmpresa", "FolioEmpresa")
+        .agg(first.alias("_embudo_first"), F.count(F.lit(1)).alias("cierres"))
+    )
+    return per.select(
+        "IdEmpresa", "FolioEmpresa",
+        F.col("_embudo_first.fecha").alias("FechaPrimerCierre"),
+        F.col("_embudo_first.pos").alias(SEQ),
+        F.col("_embudo_first.opp").alias("IdOportunidad"),
+        F.col("_embudo_first.mxn").alias("Importe_MXN"),
+        F.year("_embudo_first.fecha").alias("AnoCierre"),
+        F.month("_embudo_first.fecha").alias("MesCierre"),
+        "cierres",
+    )
+
+
+def zone_growth_by_band_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per zone and amount band (null: outside every band), MXN revenue of the
+    base and target years and the percent growth between them, over dated
+    rows. One conditional-sum aggregate."""
+    rows = detail.where(F.col("AnoCierre").isNotNull())
+    years = [settings.base_year, settings.target_year]
+    table = period_columns(rows, ["Zona", "RangoImporte"], "AnoCierre", "Importe_MXN", years)
+    return table.withColumn(
+        "Crecimiento_pct",
+        growth_pct(f"Importe_{settings.base_year}", f"Importe_{settings.target_year}"),
+    )
+
+
 # Queries over a folder of tables -------------------------------------------
 
 
@@ -312,6 +368,21 @@ def conflicting_versions(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_versions_of(detail_frame(spark, root))
 
 
+def owner_revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per owner and quarter with the quarter's share of the owner's year."""
+    return owner_revenue_by_quarter_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+
+
+def company_first_close(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's first closed opportunity, for client acquisition by month."""
+    return company_first_close_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+
+
+def zone_growth_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each zone's revenue within each amount band."""
+    return zone_growth_by_band_of(detail_frame(spark, root))
+
+
 # DuckDB SQL stating these breakdowns over the detail CTEs, used as checks.
 _DENSITY = """CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
   WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
@@ -425,3 +496,26 @@ CONFLICTING_VERSIONS_SQL = DETAIL_CTES_SQL + """
 SELECT IdOportunidad, count(*) AS versiones, count(DISTINCT Importe_MXN) AS importes, min(Importe_MXN) AS min_mxn,
        max(Importe_MXN) AS max_mxn, min(_seq) AS first_seq, max(_seq) AS last_seq
 FROM detail WHERE IdOportunidad IS NOT NULL GROUP BY IdOportunidad HAVING count(*) >= 2"""
+
+OWNER_REVENUE_BY_QUARTER_SQL = DETAIL_CTES_SQL + """
+SELECT IdPropietario, FolioPropietario, AnoCierre, TrimestreCierre, filas, IngresoTotal,
+       CASE WHEN sum(IngresoTotal) OVER (PARTITION BY IdPropietario, AnoCierre) <> 0
+            THEN IngresoTotal / sum(IngresoTotal) OVER (PARTITION BY IdPropietario, AnoCierre) END AS participacion
+FROM (SELECT IdPropietario, FolioPropietario, AnoCierre, TrimestreCierre, count(*) AS filas,
+             sum(Importe_MXN) AS IngresoTotal
+      FROM detail WHERE AnoCierre IS NOT NULL AND IdPropietario IS NOT NULL GROUP BY ALL)"""
+
+COMPANY_FIRST_CLOSE_SQL = DETAIL_CTES_SQL + """
+SELECT IdEmpresa, FolioEmpresa, FechaCierre AS FechaPrimerCierre, _seq, IdOportunidad, Importe_MXN,
+       AnoCierre, MesCierre, cierres
+FROM (SELECT *, row_number() OVER (PARTITION BY IdEmpresa ORDER BY FechaCierre, _seq) AS rn,
+             count(*) OVER (PARTITION BY IdEmpresa) AS cierres
+      FROM detail WHERE IdEmpresa IS NOT NULL AND FechaCierre IS NOT NULL)
+WHERE rn = 1"""
+
+ZONE_GROWTH_BY_BAND_SQL = DETAIL_CTES_SQL + f"""
+SELECT *, {_GROWTH} AS Crecimiento_pct
+FROM (SELECT Zona, RangoImporte,
+             coalesce(sum(CASE WHEN AnoCierre = 2023 THEN Importe_MXN END), 0.0) AS Importe_2023,
+             coalesce(sum(CASE WHEN AnoCierre = 2024 THEN Importe_MXN END), 0.0) AS Importe_2024
+      FROM detail WHERE AnoCierre IS NOT NULL GROUP BY Zona, RangoImporte)"""
