@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.config import DEFAULT, Settings
+from embudo.config import DEFAULT, SEQ, Settings
 from embudo.functions import growth_status, null_if_token, parse_close_date
 from embudo.operators.periods import occurring_values, period_columns, with_growth
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
-from embudo.sources.tables import read_opportunities
+from embudo.sources.tables import read_opportunities, spread_scan
 
 GROWTH = "Crecimiento_pct"
 
@@ -31,7 +31,8 @@ def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settin
     Deduplication only drops rows that have an identical kept twin, so these
     are the years of the detail rows. One aggregate over the raw rows (the
     date and the key columns only, grouped by year, so one small row per year
-    reaches the driver) answers every key set at once."""
+    reaches the driver) answers every key set at once. The date rule runs on
+    every row, so a scan with few splits is spread first (`spread_scan`)."""
     def keyed(keys: list[str]) -> Column:
         cond = F.lit(True)
         for k in keys:
@@ -40,7 +41,8 @@ def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settin
 
     year = F.year(parse_close_date(null_if_token("FechaCierre")))
     counts = [F.count(F.when(keyed(keys), 1)).alias(f"_embudo_n{i}") for i, keys in enumerate(key_sets)]
-    per_year = raw.where(year.isNotNull()).groupBy(year.alias("AnoCierre")).agg(*counts).collect()
+    columns = raw.select(SEQ, "FechaCierre", *dict.fromkeys(k for keys in key_sets for k in keys))
+    per_year = spread_scan(columns).where(year.isNotNull()).groupBy(year.alias("AnoCierre")).agg(*counts).collect()
     compared = {settings.base_year, settings.target_year}
     return [
         sorted({r["AnoCierre"] for r in per_year if r[f"_embudo_n{i}"] > 0} | compared)
