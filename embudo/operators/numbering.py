@@ -40,9 +40,15 @@ _OFF = "_embudo_off"
 
 def quantile_cuts(keys: DataFrame, col: str, buckets: int) -> list[float]:
     """Approximate quantile cut points of a numeric column (one scan-only
-    aggregate), as Bucketizer splits covering every value."""
+    aggregate), as Bucketizer splits covering every value.
+
+    The sketch's relative error is half a bucket: each cut lies within half a
+    bucket of its exact quantile, so no bucket holds more than twice the
+    average, while the sketch (whose size grows with 1 / error, and of which
+    one partial per tree-aggregation branch reaches the driver) stays small
+    even with many thousands of buckets."""
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(keys.approxQuantile(col, probs, 1.0 / (10 * buckets)))) if buckets > 1 else []
+    cuts = sorted(set(keys.approxQuantile(col, probs, 1.0 / (2 * buckets)))) if buckets > 1 else []
     return [float("-inf"), *cuts, float("inf")]
 
 
