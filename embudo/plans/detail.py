@@ -67,8 +67,15 @@ def check_currencies(rows: DataFrame, rates: DataFrame) -> None:
 
 
 def zone_totals(converted: DataFrame) -> DataFrame:
-    """Total MXN per cleaned zone over all rows, dated or not."""
-    return converted.groupBy("Zona").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    """Total MXN per cleaned zone over all rows, dated or not.
+
+    The totals are read from the rows that carry their kept export position
+    (`_seq` is never null, so no row is left out). Reading the position keeps
+    the deduplication aggregate of this branch identical to that of the rows
+    the totals are joined back to, so Spark computes the dedup shuffle once and
+    reuses it for both, instead of deduplicating the export a second time."""
+    rows = converted.where(F.col(SEQ).isNotNull()) if SEQ in converted.columns else converted
+    return rows.groupBy("Zona").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
 
 
 def leading_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
