@@ -280,6 +280,47 @@ def zone_growth_by_band_of(detail: DataFrame, settings: Settings = DEFAULT) -> D
     )
 
 
+def company_retention_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per zone, client retention from the base to the target year.
+
+    A company is active in a zone and year when it has at least one dated row
+    there that year (rows without a company are left out). Per zone:
+    companies active in each year, retained (active in both), lost (base year
+    only) and new (target year only), the target-year MXN revenue of retained
+    and of new companies, the base-year MXN revenue of lost ones, and the
+    retention rate retained / active in the base year (null when none were).
+
+    Two aggregation levels, (zone, company) then zone, both with partial
+    aggregation, so no company's or zone's rows meet in one task."""
+    base, target = settings.base_year, settings.target_year
+    year = F.col("AnoCierre")
+    pairs = (
+        detail.where(F.col("IdEmpresa").isNotNull() & year.isin(base, target))
+        .groupBy("Zona", "IdEmpresa")
+        .agg(
+            (F.count(F.when(year == base, True)) > 0).alias("_embudo_b"),
+            (F.count(F.when(year == target, True)) > 0).alias("_embudo_t"),
+            F.coalesce(F.sum(F.when(year == base, F.col("Importe_MXN"))), F.lit(0.0)).alias("_embudo_rb"),
+            F.coalesce(F.sum(F.when(year == target, F.col("Importe_MXN"))), F.lit(0.0)).alias("_embudo_rt"),
+        )
+    )
+    b, t = F.col("_embudo_b"), F.col("_embudo_t")
+    kept, lost, new = b & t, b & ~t, ~b & t
+    return pairs.groupBy("Zona").agg(
+        F.count(F.when(b, True)).alias(f"empresas_{base}"),
+        F.count(F.when(t, True)).alias(f"empresas_{target}"),
+        F.count(F.when(kept, True)).alias("retenidas"),
+        F.count(F.when(lost, True)).alias("perdidas"),
+        F.count(F.when(new, True)).alias("nuevas"),
+        F.coalesce(F.sum(F.when(kept, F.col("_embudo_rt"))), F.lit(0.0)).alias("ingreso_retenido"),
+        F.coalesce(F.sum(F.when(lost, F.col("_embudo_rb"))), F.lit(0.0)).alias("ingreso_perdido"),
+        F.coalesce(F.sum(F.when(new, F.col("_embudo_rt"))), F.lit(0.0)).alias("ingreso_nuevo"),
+    ).withColumn(
+        "tasa_retencion",
+        F.when(F.col(f"empresas_{base}") > 0, F.col("retenidas") / F.col(f"empresas_{base}")),
+    )
+
+
 # Queries over a folder of tables -------------------------------------------
 
 
@@ -383,6 +424,11 @@ def zone_growth_by_band(spark: SparkSession, root: str) -> DataFrame:
     return zone_growth_by_band_of(detail_frame(spark, root))
 
 
+def company_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone, companies kept, lost and won from 2023 to 2024, with revenue."""
+    return company_retention_of(detail_frame(spark, root))
+
+
 # DuckDB SQL stating these breakdowns over the detail CTEs, used as checks.
 _DENSITY = """CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
   WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
@@ -519,3 +565,20 @@ FROM (SELECT Zona, RangoImporte,
              coalesce(sum(CASE WHEN AnoCierre = 2023 THEN Importe_MXN END), 0.0) AS Importe_2023,
              coalesce(sum(CASE WHEN AnoCierre = 2024 THEN Importe_MXN END), 0.0) AS Importe_2024
       FROM detail WHERE AnoCierre IS NOT NULL GROUP BY Zona, RangoImporte)"""
+
+COMPANY_RETENTION_SQL = DETAIL_CTES_SQL + """, pairs AS (
+  SELECT Zona, IdEmpresa, count(*) FILTER (WHERE AnoCierre = 2023) > 0 AS b,
+         count(*) FILTER (WHERE AnoCierre = 2024) > 0 AS t,
+         coalesce(sum(Importe_MXN) FILTER (WHERE AnoCierre = 2023), 0.0) AS rb,
+         coalesce(sum(Importe_MXN) FILTER (WHERE AnoCierre = 2024), 0.0) AS rt
+  FROM detail WHERE IdEmpresa IS NOT NULL AND AnoCierre IN (2023, 2024) GROUP BY Zona, IdEmpresa
+)
+SELECT Zona, count(*) FILTER (WHERE b) AS empresas_2023, count(*) FILTER (WHERE t) AS empresas_2024,
+       count(*) FILTER (WHERE b AND t) AS retenidas, count(*) FILTER (WHERE b AND NOT t) AS perdidas,
+       count(*) FILTER (WHERE t AND NOT b) AS nuevas,
+       coalesce(sum(rt) FILTER (WHERE b AND t), 0.0) AS ingreso_retenido,
+       coalesce(sum(rb) FILTER (WHERE b AND NOT t), 0.0) AS ingreso_perdido,
+       coalesce(sum(rt) FILTER (WHERE t AND NOT b), 0.0) AS ingreso_nuevo,
+       CASE WHEN count(*) FILTER (WHERE b) > 0
+            THEN count(*) FILTER (WHERE b AND t) / count(*) FILTER (WHERE b) END AS tasa_retencion
+FROM pairs GROUP BY Zona"""

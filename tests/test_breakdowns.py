@@ -69,3 +69,23 @@ def test_zone_growth_by_band(spark):
     assert got[("Sur", "Medio")][:2] == (0.0, 400.0)
     assert got[("Sur", "Bajo")][:2] == (0.0, 0.0) and math.isnan(got[("Sur", "Bajo")][2])
     assert len(got) == 5
+
+
+def test_company_retention(spark):
+    d = dt.date
+    extra = spark.createDataFrame([
+        row(10, "D", "o3", "x10", "Sur", "Bajo", 70.0, d(2024, 5, 5)),    # new in Sur
+        row(11, "E", "o3", "x11", "Este", "Bajo", 5.0, d(2024, 8, 1)),    # zone with no 2023 companies
+        row(12, "A", "o1", "x12", "Sur", "Bajo", 9.0, d(2023, 7, 7)),     # A lost in Sur, kept in Norte
+    ], SCHEMA)
+    rows = detail(spark).unionByName(extra)
+    got = {r.Zona: r.asDict() for r in breakdowns.company_retention_of(rows).collect()}
+    assert set(got) == {"Norte", "Sur", "Este"}
+    norte, sur, este = got["Norte"], got["Sur"], got["Este"]
+    assert (norte["empresas_2023"], norte["empresas_2024"], norte["retenidas"], norte["perdidas"], norte["nuevas"]) \
+        == (1, 1, 1, 0, 0)
+    assert (norte["ingreso_retenido"], norte["tasa_retencion"]) == (1000.0, 1.0)
+    assert (sur["empresas_2023"], sur["empresas_2024"], sur["retenidas"], sur["perdidas"], sur["nuevas"]) \
+        == (2, 1, 0, 2, 1)
+    assert (sur["ingreso_perdido"], sur["ingreso_nuevo"], sur["tasa_retencion"]) == (9.0, 70.0, 0.0)
+    assert (este["empresas_2023"], este["nuevas"], este["ingreso_nuevo"], este["tasa_retencion"]) == (0, 1, 5.0, None)
