@@ -321,6 +321,20 @@ def company_retention_of(detail: DataFrame, settings: Settings = DEFAULT) -> Dat
     )
 
 
+def zone_currency_exposure_of(detail: DataFrame) -> DataFrame:
+    """Per zone, close year and upper-cased currency code: rows, amount in the
+    original currency, MXN revenue and its share of the zone's MXN revenue
+    that year (null when the year sums to 0). Dated rows only. The window
+    runs over one aggregated row per currency of each zone and year."""
+    per = (
+        detail.where(F.col("AnoCierre").isNotNull())
+        .groupBy("Zona", "AnoCierre", "TipoDivisaAjuste")
+        .agg(_rows(), F.sum("Importe").alias("ImporteOriginal"), _total())
+    )
+    zone_year = F.sum("IngresoTotal").over(Window.partitionBy("Zona", "AnoCierre"))
+    return per.withColumn("participacion", F.when(zone_year != 0, F.col("IngresoTotal") / zone_year))
+
+
 # Queries over a folder of tables -------------------------------------------
 
 
@@ -429,6 +443,11 @@ def company_retention(spark: SparkSession, root: str) -> DataFrame:
     return company_retention_of(detail_frame(spark, root))
 
 
+def zone_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each zone's yearly revenue booked in each currency."""
+    return zone_currency_exposure_of(detail_frame(spark, root))
+
+
 # DuckDB SQL stating these breakdowns over the detail CTEs, used as checks.
 _DENSITY = """CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
   WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
@@ -582,3 +601,11 @@ SELECT Zona, count(*) FILTER (WHERE b) AS empresas_2023, count(*) FILTER (WHERE
        CASE WHEN count(*) FILTER (WHERE b) > 0
             THEN count(*) FILTER (WHERE b AND t) / count(*) FILTER (WHERE b) END AS tasa_retencion
 FROM pairs GROUP BY Zona"""
+
+ZONE_CURRENCY_EXPOSURE_SQL = DETAIL_CTES_SQL + """
+SELECT Zona, AnoCierre, TipoDivisaAjuste, filas, ImporteOriginal, IngresoTotal,
+       CASE WHEN sum(IngresoTotal) OVER (PARTITION BY Zona, AnoCierre) <> 0
+            THEN IngresoTotal / sum(IngresoTotal) OVER (PARTITION BY Zona, AnoCierre) END AS participacion
+FROM (SELECT Zona, AnoCierre, TipoDivisaAjuste, count(*) AS filas, sum(Importe) AS ImporteOriginal,
+             sum(Importe_MXN) AS IngresoTotal
+      FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL)"""

@@ -89,3 +89,22 @@ def test_company_retention(spark):
         == (2, 1, 0, 2, 1)
     assert (sur["ingreso_perdido"], sur["ingreso_nuevo"], sur["tasa_retencion"]) == (9.0, 70.0, 0.0)
     assert (este["empresas_2023"], este["nuevas"], este["ingreso_nuevo"], este["tasa_retencion"]) == (0, 1, 5.0, None)
+
+
+def test_zone_currency_exposure(spark):
+    rows = spark.createDataFrame([
+        ("Norte", 2024, "USD", 10.0, 200.0),
+        ("Norte", 2024, "USD", 5.0, 100.0),
+        ("Norte", 2024, "MXN", 100.0, 100.0),
+        ("Norte", 2023, "EUR", 1.0, 22.0),
+        ("Sur", 2024, "MXN", 50.0, 50.0),
+        ("Sur", 2024, "USD", -2.5, -50.0),     # the zone's year sums to zero
+        ("Sur", None, "USD", 9.0, 180.0),      # undated
+    ], "Zona string, AnoCierre int, TipoDivisaAjuste string, Importe double, Importe_MXN double")
+    got = {(r.Zona, r.AnoCierre, r.TipoDivisaAjuste): (r.filas, r.ImporteOriginal, r.IngresoTotal, r.participacion)
+           for r in breakdowns.zone_currency_exposure_of(rows).collect()}
+    assert got[("Norte", 2024, "USD")] == (2, 15.0, 300.0, 0.75)
+    assert got[("Norte", 2024, "MXN")] == (1, 100.0, 100.0, 0.25)
+    assert got[("Norte", 2023, "EUR")] == (1, 1.0, 22.0, 1.0)
+    assert got[("Sur", 2024, "USD")] == (1, -2.5, -50.0, None)
+    assert len(got) == 5
