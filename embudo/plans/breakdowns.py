@@ -335,6 +335,30 @@ def zone_currency_exposure_of(detail: DataFrame) -> DataFrame:
     return per.withColumn("participacion", F.when(zone_year != 0, F.col("IngresoTotal") / zone_year))
 
 
+def owner_win_concentration_of(detail: DataFrame, n: int = 3) -> DataFrame:
+    """Per owner: MXN revenue, number of companies, the revenue of the owner's
+    `n` best companies (most revenue, ties by company id) and its share of
+    the owner's revenue (null when that sums to 0). Rows without a company
+    count toward the owner's revenue but are no company.
+
+    Revenue per (owner, company) is one partial/final aggregate; the best
+    companies are ranked in two rounds split by company hash, so an owner with
+    millions of companies never sorts in one task."""
+    per = detail.where(F.col("IdPropietario").isNotNull()).groupBy("IdPropietario", "IdEmpresa").agg(_total())
+    totals = per.groupBy("IdPropietario").agg(
+        F.count("IdEmpresa").alias("empresas"), F.sum("IngresoTotal").alias("IngresoTotal")
+    )
+    best = top_n_per_group(
+        per.where(F.col("IdEmpresa").isNotNull()), ["IdPropietario"],
+        [F.col("IngresoTotal").desc(), F.col("IdEmpresa").asc()], n, spread=F.col("IdEmpresa"),
+    ).groupBy("IdPropietario").agg(F.sum("IngresoTotal").alias("IngresoTop"))
+    top = F.coalesce(F.col("IngresoTop"), F.lit(0.0))
+    return totals.join(best, "IdPropietario", "left").select(
+        "IdPropietario", "empresas", "IngresoTotal", top.alias("IngresoTop3"),
+        F.when(F.col("IngresoTotal") != 0, top / F.col("IngresoTotal")).alias("participacion_top3"),
+    )
+
+
 # Queries over a folder of tables -------------------------------------------
 
 
@@ -448,6 +472,11 @@ def zone_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
     return zone_currency_exposure_of(detail_frame(spark, root))
 
 
+def owner_win_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each owner's revenue that comes from their three best companies."""
+    return owner_win_concentration_of(detail_frame(spark, root))
+
+
 # DuckDB SQL stating these breakdowns over the detail CTEs, used as checks.
 _DENSITY = """CASE WHEN count(IdOportunidad) <> 0 THEN sum(Importe_MXN) / count(IdOportunidad)
   WHEN sum(Importe_MXN) > 0 THEN 'inf'::DOUBLE WHEN sum(Importe_MXN) < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END"""
@@ -609,3 +638,18 @@ SELECT Zona, AnoCierre, TipoDivisaAjuste, filas, ImporteOriginal, IngresoTotal,
 FROM (SELECT Zona, AnoCierre, TipoDivisaAjuste, count(*) AS filas, sum(Importe) AS ImporteOriginal,
              sum(Importe_MXN) AS IngresoTotal
       FROM detail WHERE AnoCierre IS NOT NULL GROUP BY ALL)"""
+
+OWNER_WIN_CONCENTRATION_SQL = DETAIL_CTES_SQL + """, per AS (
+  SELECT IdPropietario, IdEmpresa, sum(Importe_MXN) AS IngresoTotal
+  FROM detail WHERE IdPropietario IS NOT NULL GROUP BY IdPropietario, IdEmpresa
+), tot AS (
+  SELECT IdPropietario, count(IdEmpresa) AS empresas, sum(IngresoTotal) AS IngresoTotal FROM per GROUP BY IdPropietario
+), best AS (
+  SELECT IdPropietario, sum(IngresoTotal) AS IngresoTop
+  FROM (SELECT *, row_number() OVER (PARTITION BY IdPropietario ORDER BY IngresoTotal DESC, IdEmpresa) AS rn
+        FROM per WHERE IdEmpresa IS NOT NULL)
+  WHERE rn <= 3 GROUP BY IdPropietario
+)
+SELECT tot.IdPropietario, empresas, IngresoTotal, coalesce(IngresoTop, 0.0) AS IngresoTop3,
+       CASE WHEN IngresoTotal <> 0 THEN coalesce(IngresoTop, 0.0) / IngresoTotal END AS participacion_top3
+FROM tot LEFT JOIN best ON tot.IdPropietario = best.IdPropietario"""

@@ -108,3 +108,20 @@ def test_zone_currency_exposure(spark):
     assert got[("Norte", 2023, "EUR")] == (1, 1.0, 22.0, 1.0)
     assert got[("Sur", 2024, "USD")] == (1, -2.5, -50.0, None)
     assert len(got) == 5
+
+
+def test_owner_win_concentration(spark):
+    rows = spark.createDataFrame([
+        ("o1", "A", 50.0), ("o1", "B", 30.0), ("o1", "C", 10.0), ("o1", "D", 10.0), ("o1", "B", 0.0),
+        ("o1", None, 100.0),                   # no company: counts toward the owner's revenue only
+        ("o2", "A", 5.0), ("o2", "E", -5.0),   # revenue sums to zero
+        ("o3", None, 7.0),                     # no company at all
+        (None, "A", 99.0),                     # no owner
+    ], "IdPropietario string, IdEmpresa string, Importe_MXN double")
+    got = {r.IdPropietario: (r.empresas, r.IngresoTotal, r.IngresoTop3, r.participacion_top3)
+           for r in breakdowns.owner_win_concentration_of(rows.repartition(3)).collect()}
+    # Top three of o1: A 50, B 30, then C over D on the company id tie.
+    assert got["o1"] == (4, 200.0, 90.0, 0.45)
+    assert got["o2"] == (2, 0.0, 0.0, None)
+    assert got["o3"] == (0, 7.0, 0.0, 0.0)
+    assert set(got) == {"o1", "o2", "o3"}

@@ -58,6 +58,7 @@ PAIRS = {
     "zone_growth_by_band": (breakdowns.zone_growth_by_band, breakdowns.ZONE_GROWTH_BY_BAND_SQL),
     "company_retention": (breakdowns.company_retention, breakdowns.COMPANY_RETENTION_SQL),
     "zone_currency_exposure": (breakdowns.zone_currency_exposure, breakdowns.ZONE_CURRENCY_EXPOSURE_SQL),
+    "owner_win_concentration": (breakdowns.owner_win_concentration, breakdowns.OWNER_WIN_CONCENTRATION_SQL),
     "export_file_summary": (files.export_file_summary, files.EXPORT_FILE_SUMMARY_SQL),
     "report_bundle": (publish.report_bundle, publish.REPORT_BUNDLE_SQL),
     "detail_csv_export": (publish.detail_csv_export, publish.DETAIL_CSV_EXPORT_SQL),
