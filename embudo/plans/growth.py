@@ -39,10 +39,14 @@ def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settin
             cond = cond & null_if_token(k).isNotNull()
         return cond
 
-    year = F.year(parse_close_date(null_if_token("FechaCierre")))
+    keys_used = list(dict.fromkeys(k for keys in key_sets for k in keys))
     counts = [F.count(F.when(keyed(keys), 1)).alias(f"_embudo_n{i}") for i, keys in enumerate(key_sets)]
-    columns = raw.select(SEQ, "FechaCierre", *dict.fromkeys(k for keys in key_sets for k in keys))
-    per_year = spread_scan(columns).where(year.isNotNull()).groupBy(year.alias("AnoCierre")).agg(*counts).collect()
+    # The year is computed once per row in a projection (the date rule is the
+    # costly part), then filtered and grouped as a plain column.
+    years = spread_scan(raw.select(SEQ, "FechaCierre", *keys_used)).select(
+        F.year(parse_close_date(null_if_token("FechaCierre"))).alias("AnoCierre"), *keys_used
+    )
+    per_year = years.where(F.col("AnoCierre").isNotNull()).groupBy("AnoCierre").agg(*counts).collect()
     compared = {settings.base_year, settings.target_year}
     return [
         sorted({r["AnoCierre"] for r in per_year if r[f"_embudo_n{i}"] > 0} | compared)
