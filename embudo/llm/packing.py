@@ -24,6 +24,8 @@ from embudo.llm.common import read_table
 
 SENTENCE_MARKS = frozenset(".!?|")
 """A word that ends in one of these ends a sentence, or a cell of a table."""
+MARK = "\x01"
+"""A control character that is a token of its own."""
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -34,6 +36,14 @@ def split_chunks(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class ChunkEncoder:
     """Token ids of whole texts, from the ids of the chunks between spaces and line feeds.
 
@@ -44,24 +54,47 @@ class ChunkEncoder:
 
     def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.most = most
+        self.plain = Tokenizer.from_file(path)
+        self.plain.no_truncation()
+        self.plain.no_padding()
+        self.plain.normalizer = Sequence([])
+        self.mark = int(self.ids_of([""])[0])
 
     def encode(self, texts: list[str]) -> list[list[bytes]]:
         """For each text, the ids of its chunks as little-endian 32-bit numbers."""
-        chunks = [split_chunks(text) for text in texts]
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = list({chunk for found in chunks for chunk in found if chunk not in self.known})
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            for chunk, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
-        return [[self.known[chunk] for chunk in found] for found in chunks]
+        # Other scripts are left to the tokenizer, whose rules for them differ.
+        chunks = [split_chunks(text.lower() if is_latin(text) else text) for text in texts]
+        if len(self.known) > self.most:  # short chunks are the ones that recur
+            self.known = {chunk: ids for chunk, ids in self.known.items() if len(chunk) <= 8}
+        new = sorted(set().union(*chunks).difference(self.known))
+        for i in range(0, len(new), 2000):
+            self.learn(new[i : i + 2000])
+        return [list(map(self.known.__getitem__, found)) for found in chunks]
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode many chunks in one call, with a mark after each."""
+        ids = self.ids_of(chunks)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) != len(chunks):  # a chunk holds the mark itself
+            self.known.update((chunk, self.ids_of([chunk])[:-1].tobytes()) for chunk in chunks)
+            return
+        content, start = ids.tobytes(), 0
+        for chunk, end in zip(chunks, (4 * ends).tolist(), strict=True):
+            self.known[chunk] = content[start:end]
+            start = end + 4
+
+    def ids_of(self, chunks: list[str]) -> np.ndarray:
+        text = f" {MARK} ".join([*chunks, ""])
+        tokenizer = self.plain if is_latin(text) and text == text.lower() else self.tokenizer
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
 
 def choose_cuts(ends: list[int], penalties: list[int], window: int) -> list[int]:
