@@ -103,10 +103,10 @@ def signatures(docs: DataFrame, *, id: str, text: str, shingle: int, hashes: int
 
 
 def buckets(signed: DataFrame, *, bands: int, rows: int) -> DataFrame:
-    """`bucket, id` for each band of each signature; equal bands share a bucket."""
+    """`band, bucket, id` for each band of each signature; equal bands share a bucket."""
     width = 4 * rows
     keys = F.array(*(F.xxhash64(F.lit(i), F.substring("minima", i * width + 1, width)) for i in range(bands)))
-    return signed.select(F.explode(keys).alias("bucket"), "id")
+    return signed.select(F.posexplode(keys).alias("band", "bucket"), "id")
 
 
 def confirmed(
@@ -122,7 +122,10 @@ def confirmed(
     dealt = pairs.join(uses, "b").select(
         "a", "b", F.pmod(F.xxhash64("a"), F.ceil(F.col("count") / per_task)).cast("int").alias("part")
     )
+    involved = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
+    # The whole corpus is shuffled once here, not in each of the joins below.
+    texts = written(texts.join(involved.hint("merge"), "doc", "left_semi"), "texts")
     left = dealt.join(texts, dealt["a"] == texts["doc"]).select("b", "part", "a", "text")
     spread = uses.select("b", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / per_task).cast("int") - 1)).alias("part"))
     right = spread.join(texts, spread["b"] == texts["doc"]).select("b", "part", F.lit(None).cast("long").alias("a"), "text")
@@ -149,25 +152,26 @@ def confirmed(
 
 
 def unlinked_candidates(
-    mixed: DataFrame, signed: DataFrame, *, percent: int, block: int = 512
+    mixed: DataFrame, signed: DataFrame, *, percent: int, band_rows: int, block: int = 512
 ) -> DataFrame:
     """Pairs `a, b` of similar signature among the documents of a bucket that
-    are in different components.
+    are in different components. A pair that shares several buckets is given
+    once, for the first band in which it agrees.
 
-    `mixed` has `bucket, id, component_id` of buckets with several components.
+    `mixed` has `band, bucket, id, component_id` of buckets with several components.
     A large bucket is divided into blocks; each pair of blocks is one group.
     """
     sizes = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     placed = mixed.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = placed.withColumn("other", other).select(
-        "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component_id"
+        "band", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component_id"
     )
     rows = pairs.join(signed.select("id", "minima"), "id")
 
     def similar(table: pa.Table) -> pa.Table:
         ids, parts = table["id"].to_numpy(), table["component_id"].to_numpy()
-        own, i, j = table["own"].to_numpy(), table["i"][0].as_py(), table["j"][0].as_py()
+        own, (band, i, j) = table["own"].to_numpy(), (table[name][0].as_py() for name in ("band", "i", "j"))
         minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint32).reshape(len(ids), -1)
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         # Five standard deviations below the threshold, no link is missed.
@@ -176,13 +180,16 @@ def unlinked_candidates(
         a, b = [], []
         for at in left:
             rest = right[(parts[right] != parts[at]) & ((i != j) | (right > at))]
-            near = rest[(minima[rest] == minima[at]).mean(axis=1) >= least]
+            equal = minima[rest] == minima[at]
+            near = equal.mean(axis=1) >= least
+            first = equal[near].reshape(near.sum(), minima.shape[1] // band_rows, band_rows).all(axis=2).argmax(axis=1)
+            near = rest[near][first == band]
             a += [ids[at]] * len(near)
             b += ids[near].tolist()
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     found = rows.groupBy("bucket", "i", "j").applyInArrow(similar, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def near_copies(
@@ -224,8 +231,8 @@ def near_copies(
     crowded = places.join(centres.select("bucket"), "bucket")
     joined = crowded.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     mixed = joined.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    mixed = written(joined.join(mixed.where("low < high"), "bucket").select("bucket", "id", "component_id"), "mixed")
-    rest = written(unlinked_candidates(mixed, nodes, percent=percent), "pairs")
+    mixed = written(joined.join(mixed.where("low < high"), "bucket").select("band", "bucket", "id", "component_id"), "mixed")
+    rest = written(unlinked_candidates(mixed, nodes, percent=percent, band_rows=rows), "pairs")
     if not rest.isEmpty():
         # Pairs compared with a bucket's smallest document have been decided.
         open_pairs = written(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
