@@ -62,8 +62,6 @@ class Settings:
             ("Propietario", "IdPropietario", "FolioPropietario"),
         )
     )
-    # Upper bound on rows of the currency table; it is inlined into the plan.
-    max_currencies: int = 1000
 
 
 DEFAULT = Settings()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from embudo.functions.text import split_words, sql_text
 
 # A signed decimal number with an optional exponent, nothing else around it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # English number words and their values: units, teens and tens.
 UNIT_WORDS: dict[str, int] = {

@@ -49,7 +49,7 @@ def quantile_cuts(keys: DataFrame, col: str, buckets: int) -> list[float]:
     even with many thousands of buckets."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(keys.approxQuantile(col, probs, 1.0 / (2 * buckets)))) if buckets > 1 else []
-    return [float("-inf"), *cuts, float("inf")]
+    return [float("-inf"), *(cuts or [0.0]), float("inf")]
 
 
 def number_by_buckets(df: DataFrame, key: str, out: str, cuts: list[float], by: Sequence[str] = ()) -> DataFrame:

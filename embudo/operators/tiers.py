@@ -27,7 +27,9 @@ def tercile_classes(df: DataFrame, value: str, out: str, labels: Sequence[str],
     Meant for per-entity aggregates (owners, years); each `by` group is ranked
     in one window partition.
     """
-    ordered = Window.partitionBy(*by).orderBy(F.col(value).asc())
+    # Sums of doubles depend on the order of rows in their last digits.
+    rounded = F.round(value, 4)
+    ordered = Window.partitionBy(*by).orderBy(rounded.asc())
     whole = Window.partitionBy(*by)
     pos, r, m = "_embudo_pos", "_embudo_r", "_embudo_m"
     ranked = (
@@ -37,10 +39,10 @@ def tercile_classes(df: DataFrame, value: str, out: str, labels: Sequence[str],
     )
 
     def value_at(index):
-        return F.max(F.when(F.col(pos) == index, F.col(value))).over(whole)
+        return F.max(F.when(F.col(pos) == index, rounded)).over(whole)
 
     mm = F.col(m)
-    lowest, highest = F.min(value).over(whole), F.max(value).over(whole)
+    lowest, highest = F.min(rounded).over(whole), F.max(rounded).over(whole)
     degenerate = (
         (lowest == value_at(F.floor((mm + 2) / 3)))
         | (value_at(F.floor(mm / 3)) == value_at(F.floor((2 * mm + 2) / 3)))

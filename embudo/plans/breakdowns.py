@@ -61,7 +61,7 @@ def concentration_of(detail: DataFrame) -> DataFrame:
     """Companies by revenue with their share and cumulative share of the total."""
     totals = detail.where(F.col("IdEmpresa").isNotNull()).groupBy("IdEmpresa").agg(_total())
     ranked = running_totals(
-        totals, [F.col("IngresoTotal").desc(), F.col("IdEmpresa").asc()], "IngresoTotal", "posicion", "_embudo_run"
+        totals, [F.round("IngresoTotal", 4).desc(), F.col("IdEmpresa").asc()], "IngresoTotal", "posicion", "_embudo_run"
     )
     # The grand total is one number: aggregated on the cluster, read as a scalar.
     grand = totals.agg(F.sum("IngresoTotal")).first()[0] or 0.0
@@ -115,7 +115,7 @@ def quarter_growth_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFr
 def zone_rank_by_year_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Zones ranked by revenue inside each close year; the top ones flagged."""
     per = detail.where(F.col("AnoCierre").isNotNull()).groupBy("AnoCierre", "Zona").agg(_total())
-    w = Window.partitionBy("AnoCierre").orderBy(F.col("IngresoTotal").desc(), F.col("Zona").asc())
+    w = Window.partitionBy("AnoCierre").orderBy(F.round("IngresoTotal", 4).desc(), F.col("Zona").asc())
     return (
         per.withColumn("posicion", F.row_number().over(w))
         .withColumn("importante", F.col("posicion") <= settings.top_zones)
@@ -182,7 +182,7 @@ def top_companies_per_zone_of(detail: DataFrame, n: int = 5) -> DataFrame:
     millions of companies, so the ranking is split by company hash first."""
     per = detail.where(F.col("IdEmpresa").isNotNull()).groupBy("Zona", "IdEmpresa").agg(_total())
     best = top_n_per_group(
-        per, ["Zona"], [F.col("IngresoTotal").desc(), F.col("IdEmpresa").asc()], n, spread=F.col("IdEmpresa")
+        per, ["Zona"], [F.round("IngresoTotal", 4).desc(), F.col("IdEmpresa").asc()], n, spread=F.col("IdEmpresa")
     )
     return best.select("Zona", F.col("posicion").cast("int"), "IdEmpresa", "IngresoTotal")
 
@@ -350,7 +350,7 @@ def owner_win_concentration_of(detail: DataFrame, n: int = 3) -> DataFrame:
     )
     best = top_n_per_group(
         per.where(F.col("IdEmpresa").isNotNull()), ["IdPropietario"],
-        [F.col("IngresoTotal").desc(), F.col("IdEmpresa").asc()], n, spread=F.col("IdEmpresa"),
+        [F.round("IngresoTotal", 4).desc(), F.col("IdEmpresa").asc()], n, spread=F.col("IdEmpresa"),
     ).groupBy("IdPropietario").agg(F.sum("IngresoTotal").alias("IngresoTop"))
     top = F.coalesce(F.col("IngresoTop"), F.lit(0.0))
     return totals.join(best, "IdPropietario", "left").select(

@@ -1,7 +1,7 @@
 """The enriched detail table: cleaned rows converted to MXN and labelled.
 
-Stages: clean (one shuffle for deduplication) -> convert currencies (a map
-literal, no join) -> bands and calendar parts (expressions) -> top zones (a
+Stages: clean (one shuffle for deduplication) -> convert currencies (a join
+with the rates) -> bands and calendar parts (expressions) -> top zones (a
 small aggregate joined back by broadcast; at most `top_zones` rows) -> folios
 (first-appearance numbering, joined back by id).
 """
@@ -16,7 +16,7 @@ from embudo.functions import band, null_if_token
 from embudo.operators.numbering import number_by_buckets, quantile_cuts
 from embudo.operators.ranking import top_n
 from embudo.plans.cleaning import CLEANED_CTES_SQL, clean
-from embudo.sources.rates import rate_lookup
+from embudo.sources.rates import with_rate
 from embudo.sources.tables import read_opportunities, read_rates
 
 
@@ -26,14 +26,15 @@ def convert(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT)
 
     A code that is null or has no rate makes any use of Importe_MXN fail.
     """
-    lookup = rate_lookup(rates, settings)
     code = F.upper(F.col("TipoDivisaAjuste"))
-    rate = F.try_element_at(lookup, code)
+    rate = F.col("_embudo_rate")
     unknown = F.raise_error(F.concat(F.lit("unknown currency code: "), F.coalesce(code, F.lit("null"))))
     mxn = F.when(rate.isNull(), unknown).otherwise(F.col("Importe") * rate).cast("double")
     return (
-        cleaned.withColumn("TipoDivisaAjuste", code)
+        with_rate(cleaned, rates, code, "_embudo_rate")
         .withColumn("Importe_MXN", mxn)
+        .withColumn("TipoDivisaAjuste", code)
+        .drop("_embudo_rate")
         .withColumns({
             "Importe_USD": F.col("Importe_MXN") / settings.usd_divisor,
             "Importe_EUR": F.col("Importe_MXN") / settings.eur_divisor,
@@ -46,7 +47,7 @@ def convert(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT)
 
 
 def unknown_codes(rows: DataFrame, rates: DataFrame) -> list[str | None]:
-    """Upper-cased currency codes of the rows that have no rate (small list).
+    """Upper-cased currency codes of the rows that have no rate (at most 21).
 
     `rows` may be the raw export (null markers are read as null here):
     deduplication only drops rows with an identical kept twin, so the raw
@@ -55,14 +56,15 @@ def unknown_codes(rows: DataFrame, rates: DataFrame) -> list[str | None]:
     known = rates.select(F.col("currency").alias("_embudo_code"))
     codes = rows.select(F.upper(null_if_token("TipoDivisaAjuste")).alias("_embudo_code")).distinct()
     missing = codes.join(known, codes["_embudo_code"].eqNullSafe(known["_embudo_code"]), "left_anti")
-    return [r[0] for r in missing.limit(20).collect()]
+    return [r[0] for r in missing.limit(21).collect()]
 
 
 def check_currencies(rows: DataFrame, rates: DataFrame) -> None:
     """Fails when any row's upper-cased currency code is null or has no rate."""
     missing = unknown_codes(rows, rates)
     if missing:
-        shown = ", ".join("null" if c is None else repr(c) for c in missing)
+        shown = ", ".join("null" if c is None else repr(c) for c in missing[:20])
+        shown += " and more" if len(missing) > 20 else ""
         raise ValueError(f"unknown currency codes: {shown}")
 
 
@@ -80,7 +82,7 @@ def zone_totals(converted: DataFrame) -> DataFrame:
 
 def leading_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The `top_zones` zones with the most MXN, ties by zone name; `posicion` 1..n."""
-    order = [F.col("IngresoTotal").desc(), F.col("Zona").asc()]
+    order = [F.round("IngresoTotal", 4).desc(), F.col("Zona").asc()]
     return top_n(zone_totals(converted), order, settings.top_zones).select("posicion", "Zona", "IngresoTotal")
 
 
@@ -185,9 +187,11 @@ def build_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
 def detail_frame(spark: SparkSession, root: str, settings: Settings = DEFAULT,
                  folio_kinds: tuple[str, ...] | None = (), zone_flag: bool = False) -> DataFrame:
     """Detail rows of the export in `root` with only the optional parts a
-    query needs (see `enrich`)."""
-    raw = read_opportunities(spark, root)
-    return enrich(clean(raw, settings), read_rates(spark, root), settings, folio_kinds, zone_flag, positions=raw)
+    query needs (see `enrich`). Unknown currency codes fail here, whichever
+    rows and columns the query goes on to use."""
+    raw, rates = read_opportunities(spark, root), read_rates(spark, root)
+    check_currencies(raw, rates)
+    return enrich(clean(raw, settings), rates, settings, folio_kinds, zone_flag, positions=raw)
 
 
 # Queries over a folder of tables -------------------------------------------
@@ -211,13 +215,12 @@ def top_zones(spark: SparkSession, root: str) -> DataFrame:
 def currency_code_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each currency code as exported, upper-cased, whether it has a rate, rows."""
     cleaned = clean(read_opportunities(spark, root))
-    lookup = rate_lookup(read_rates(spark, root))
     codes = cleaned.groupBy("TipoDivisaAjuste").agg(F.count(F.lit(1)).alias("filas"))
     upper = F.upper(F.col("TipoDivisaAjuste"))
-    return codes.select(
+    return with_rate(codes, read_rates(spark, root), upper, "_embudo_rate").select(
         "TipoDivisaAjuste",
         upper.alias("codigo"),
-        F.coalesce(F.map_contains_key(lookup, upper), F.lit(False)).alias("conocido"),
+        F.col("_embudo_rate").isNotNull().alias("conocido"),
         "filas",
     )
 

@@ -14,7 +14,7 @@ from embudo.config import DEFAULT, SEQ, Settings
 from embudo.functions import growth_status, null_if_token, parse_close_date
 from embudo.operators.periods import occurring_values, period_columns, with_growth
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
-from embudo.sources.tables import read_opportunities, spread_scan
+from embudo.sources.tables import read_opportunities
 
 GROWTH = "Crecimiento_pct"
 
@@ -31,8 +31,7 @@ def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settin
     Deduplication only drops rows that have an identical kept twin, so these
     are the years of the detail rows. One aggregate over the raw rows (the
     date and the key columns only, grouped by year, so one small row per year
-    reaches the driver) answers every key set at once. The date rule runs on
-    every row, so a scan with few splits is spread first (`spread_scan`)."""
+    reaches the driver) answers every key set at once."""
     def keyed(keys: list[str]) -> Column:
         cond = F.lit(True)
         for k in keys:
@@ -43,7 +42,7 @@ def export_year_sets(raw: DataFrame, key_sets: list[list[str]], settings: Settin
     counts = [F.count(F.when(keyed(keys), 1)).alias(f"_embudo_n{i}") for i, keys in enumerate(key_sets)]
     # The year is computed once per row in a projection (the date rule is the
     # costly part), then filtered and grouped as a plain column.
-    years = spread_scan(raw.select(SEQ, "FechaCierre", *keys_used)).select(
+    years = raw.select(
         F.year(parse_close_date(null_if_token("FechaCierre"))).alias("AnoCierre"), *keys_used
     )
     per_year = years.where(F.col("AnoCierre").isNotNull()).groupBy("AnoCierre").agg(*counts).collect()

@@ -35,7 +35,7 @@ def density(detail: DataFrame, keys: list[str]) -> DataFrame:
 
 def zone_density_of(detail: DataFrame) -> DataFrame:
     ranked = density(detail, ["Zona"])
-    w = Window.orderBy(F.col("IngresoTotal").desc(), F.col("Zona").asc())
+    w = Window.orderBy(F.round("IngresoTotal", 4).desc(), F.col("Zona").asc())
     return ranked.select(
         F.row_number().over(w).alias("posicion"), "Zona", "IngresoTotal", "Oportunidades", "DensidadIngreso"
     )
@@ -45,7 +45,7 @@ def company_density_of(detail: DataFrame) -> DataFrame:
     per_company = density(detail, ["FolioEmpresa", "IdEmpresa"]).withColumn(
         "_embudo_folio_n", folio_number("FolioEmpresa")
     )
-    order = [F.col("IngresoTotal").desc(), F.col("_embudo_folio_n").asc()]
+    order = [F.round("IngresoTotal", 4).desc(), F.col("_embudo_folio_n").asc()]
     return number_rows(per_company, order, "posicion").select(
         "posicion", "FolioEmpresa", "IdEmpresa", "IngresoTotal", "Oportunidades", "DensidadIngreso"
     )
@@ -54,7 +54,7 @@ def company_density_of(detail: DataFrame) -> DataFrame:
 def owner_tiers_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     totals = detail.groupBy("FolioPropietario", "IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
     tiers = tercile_classes(totals, "IngresoTotal", "Clasificacion", settings.tier_labels)
-    w = Window.orderBy(F.col("IngresoTotal").desc(), folio_number("FolioPropietario").asc())
+    w = Window.orderBy(F.round("IngresoTotal", 4).desc(), folio_number("FolioPropietario").asc())
     return tiers.select(
         F.row_number().over(w).cast("bigint").alias("posicion"),
         "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion",

@@ -21,6 +21,7 @@ from embudo.config import REQUIRED_COLUMNS
 from embudo.functions import null_if_token
 
 BOM = "\ufeff"
+CSV_NAMES = "*.[cC][sS][vV]"
 
 
 def clean_line(col: F.Column) -> F.Column:
@@ -32,7 +33,8 @@ def text_lines(reader_source: DataFrame) -> DataFrame:
     """Adds file and split columns to the `value` lines of a text source."""
     return reader_source.select(
         F.col("_metadata.file_path").alias("_embudo_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        # The name comes URL-encoded, with "+" as it is.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_embudo_block"),
         F.col("value").alias("line"),
     )
@@ -60,12 +62,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_file_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_file_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:
     """(file_name, line_no, line) for every line of the matching files.
 
+    Spark passes over names that start with an underscore; a folder holding
+    such files fails, naming them, rather than losing their rows.
+
     Lines split on line feeds only, so a carriage return stays at the end of
     its line. Input files must not change while they are read.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    hidden = sorted(name for file in files if (name := file.getPath().getName())[0] == "_" and name.lower().endswith(".csv"))
+    if hidden:
+        raise ValueError(f"files that would be skipped, rename them: {', '.join(hidden)}")
     source = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
     return number_lines(text_lines(source))
 

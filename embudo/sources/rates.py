@@ -1,35 +1,21 @@
-"""The currency table as an in-plan lookup.
-
-A currency table is reference data with a bounded domain (a few hundred ISO
-codes at most). Its size is checked, then it is inlined into the plan as a map
-literal, so converting amounts needs no join and no shuffle.
-"""
+"""Joining currency rates to rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embudo.config import DEFAULT, Settings
-
 
-def rate_lookup(rates: DataFrame, settings: Settings = DEFAULT,
-                code_col: str = "currency", rate_col: str = "rate") -> Column:
-    """A map literal from upper-case currency code to its rate (double)."""
-    rows = (
-        rates.select(F.col(code_col).alias("c"), F.col(rate_col).cast("double").alias("r"))
-        .limit(settings.max_currencies + 1)
-        .collect()
+def with_rate(df: DataFrame, rates: DataFrame, code: Column, out: str) -> DataFrame:
+    """Adds `out`, the rate (double) of each row's currency `code`, null where
+    there is none. Spark broadcasts the rates if they are small. A currency
+    with two rates, or one that is null, fails the query."""
+    found = rates.groupBy("currency").agg(
+        F.min("rate").alias("_embudo_low"), F.max("rate").alias("_embudo_high"), F.count_if(F.col("rate").isNull()).alias("_embudo_nulls")
+    )
+    one = (F.col("_embudo_low") == F.col("_embudo_high")) & (F.col("_embudo_nulls") == 0)
+    broken = F.raise_error(F.concat(F.lit("currency without one clear rate: "), F.coalesce("currency", F.lit("null"))))
+    found = found.select(
+        F.col("currency").alias("_embudo_currency"), F.when(one, F.col("_embudo_low")).otherwise(broken).cast("double").alias(out)
     )
-    if len(rows) > settings.max_currencies:
-        raise ValueError(f"currency table has more than {settings.max_currencies} rows")
-    seen: dict[str, float] = {}
-    for row in rows:
-        if row.c is None or row.r is None:
-            raise ValueError("currency table holds a null code or rate")
-        if row.c in seen and seen[row.c] != row.r:
-            raise ValueError(f"currency {row.c!r} has two rates")
-        seen[row.c] = row.r
-    if not seen:
-        return F.create_map().cast("map<string,double>")
-    return F.create_map(*[x for code, rate in sorted(seen.items()) for x in (F.lit(code), F.lit(rate))])
+    return df.join(found, code == F.col("_embudo_currency"), "left").drop("_embudo_currency")

@@ -29,23 +29,6 @@ def check_required(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS)
     return df
 
 
-def spread_scan(df: DataFrame, key: str = SEQ) -> DataFrame:
-    """The rows hash-spread over the session's cores by `key` when the scan
-    has fewer input splits than that.
-
-    A large export arrives as many files and row groups and is left as read;
-    an export written as one file with one row group would otherwise run every
-    row-level rule in a single task until the first shuffle. Spreading by a
-    column value (not round-robin) keeps each row's partition the same when a
-    lost task is recomputed."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def read_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """The raw opportunity export: `_seq` (export order) plus text columns."""
     return check_required(read_table(spark, root, OPPORTUNITIES), (SEQ,) + REQUIRED_COLUMNS)

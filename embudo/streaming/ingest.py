@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from embudo.config import DEFAULT, SEQ, Settings
 from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
 from embudo.plans.detail import DETAIL_CTES_SQL, convert
-from embudo.sources.export_files import number_lines, parse_lines, text_lines
+from embudo.sources.export_files import CSV_NAMES, number_lines, parse_lines, text_lines
 
 _FIRST, _LAST = "_embudo_first_batch", "_embudo_last_batch"
 
@@ -153,7 +153,7 @@ def file_ingest_stream(spark: SparkSession, landing: str, output_path: str, chec
     """Watches `landing` for CSV export files and appends their parsed rows
     (as `export_file_ingest`) under `output_path`, each file exactly once.
     A file whose header lacks a required column fails the query."""
-    reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", CSV_NAMES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     lines = text_lines(reader.text(landing))

@@ -8,7 +8,6 @@ from embudo.operators.dedup import dropped_rows, keep_first
 from embudo.operators.numbering import number_rows, running_totals
 from embudo.operators.ranking import top_n, top_n_per_group
 from embudo.operators.tiers import tercile_classes
-from embudo.sources.tables import spread_scan
 
 
 def test_number_rows_matches_sequential_numbering(spark):
@@ -75,18 +74,3 @@ def test_dedup_keeps_earliest_and_audits(spark):
     assert sorted(keep_first(keep_first(df, "s"), "s").collect()) == kept
     drops = sorted((r.s, r.kept_seq) for r in dropped_rows(df, "s").collect())
     assert drops == [(3, 1), (5, 2), (8, 4)]
-
-
-def test_spread_scan_spreads_few_splits_only(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000).withColumnRenamed("id", "_seq").coalesce(1)
-    spread = spread_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r._seq for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000).withColumnRenamed("id", "_seq").repartition(cores + 3)
-    assert spread_scan(many) is many
-
-
-def test_spread_scan_leaves_streams_alone(spark):
-    stream = spark.readStream.format("rate").load()
-    assert spread_scan(stream, "value") is stream
