@@ -87,7 +87,8 @@ def bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def requests(packed: DataFrame, buckets: int) -> DataFrame:
-    """Each shard's distinct keys with its own counts, a row per bucket and kind."""
+    """Each shard's distinct keys with its own counts, a row per kind and bucket
+    that has any of them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -97,9 +98,10 @@ def requests(packed: DataFrame, buckets: int) -> DataFrame:
                 for kind, keys, at in ((0, shard.words, shard.word_at), (1, shard.pairs, shard.pair_at)):
                     order, ends = bucket_order(keys, buckets)
                     counted = [np.bincount(at, shard.role >= least, len(keys))[order].astype(np.uint32) for least in (1, 2)]
-                    columns = [np.split(column, ends[:-1]) for column in (keys[order], *counted)]
+                    used = np.flatnonzero(np.diff(ends, prepend=0))
+                    columns = [np.split(column, ends[used[:-1]]) for column in (keys[order], *counted)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([number] * buckets, pa.int64()), pa.array([kind] * buckets, pa.int32()), pa.array(range(buckets), pa.int32())]
+                        [pa.array([number] * len(used), pa.int64()), pa.array([kind] * len(used), pa.int32()), pa.array(used, pa.int32())]
                         + [pa.array([part.tobytes() for part in column], pa.binary()) for column in columns],
                         ["shard", "kind", "bucket", "keys", "all", "deleted"],
                     )
@@ -108,8 +110,9 @@ def requests(packed: DataFrame, buckets: int) -> DataFrame:
 
 
 def answers(asked: DataFrame) -> DataFrame:
-    """The corpus counts of the keys asked for, in the order of the request. A
-    row with a null shard holds the bucket's number of words and of tokens."""
+    """The corpus counts of the keys asked for, compressed and in the order of
+    the request. A row with a null shard holds the bucket's `facts`: its distinct
+    keys and their occurrences, with and without the deleted documents."""
 
     def total(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(item, np.uint64) for item in table["keys"].to_pylist()]
@@ -120,17 +123,18 @@ def answers(asked: DataFrame) -> DataFrame:
             own = np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
             sums.append(np.bincount(at, own).astype(np.uint32))
         rest = sums[0] - sums[1]
-        facts = np.array([(sums[0] > 0).sum(), sums[0].sum(), (rest > 0).sum(), rest.sum()], np.int64)
+        facts = [(sums[0] > 0).sum(), sums[0].sum(), (rest > 0).sum(), rest.sum()]
         size = len(table)
         return pa.table({
             "shard": pa.array([*table["shard"].to_pylist(), None], pa.int64()),
             "kind": pa.array([table["kind"][0].as_py()] * (size + 1), pa.int32()),
             "bucket": pa.array([table["bucket"][0].as_py()] * (size + 1), pa.int32()),
-            "all": pa.array([*(part.tobytes() for part in np.split(sums[0][at], ends)), facts.tobytes()], pa.binary()),
-            "deleted": pa.array([*(part.tobytes() for part in np.split(sums[1][at], ends)), b""], pa.binary()),
+            "all": pa.array([*(zstandard.compress(part.tobytes(), 1) for part in np.split(sums[0][at], ends)), None], pa.binary()),
+            "deleted": pa.array([*(zstandard.compress(part.tobytes(), 1) for part in np.split(sums[1][at], ends)), None], pa.binary()),
+            "facts": pa.array([None] * size + [list(map(int, facts))], pa.list_(pa.int64())),
         })
 
-    schema = "shard long, kind int, bucket int, `all` binary, deleted binary"
+    schema = "shard long, kind int, bucket int, `all` binary, deleted binary, facts array<long>"
     return asked.groupBy("kind", "bucket").applyInArrow(total, schema)
 
 
@@ -166,7 +170,7 @@ def counted(row: dict, hashes: WordHashes, buckets: int) -> tuple[Shard, dict[st
     for kind, keys in ((0, shard.words), (1, shard.pairs)):
         order, _ = bucket_order(keys, buckets)
         for name, column in zip(COUNTS[2 * kind : 2 * kind + 2], ("all", "deleted"), strict=True):
-            values = np.frombuffer(b"".join(part[column] for part in row["parts"] if part["kind"] == kind), np.uint32)
+            values = np.frombuffer(b"".join(zstandard.decompress(part[column]) for part in row["parts"] if part["kind"] == kind), np.uint32)
             counts[name] = np.empty(len(keys), np.float64)
             counts[name][order] = values
     return shard, counts
@@ -220,7 +224,8 @@ def scored(
     held_out: Column,
     id: str = "doc_id",
     text: str = "text",
-    shard_chars: int = 12_000_000,
+    shard_chars: int = 6_000_000,
+    bucket_shards: int = 4,
 ) -> DataFrame:
     """Log10 probability of each whole text under the model learned from the
     `training` documents: `id, n_tokens, n_known, train_tokens, base_score,
@@ -232,12 +237,15 @@ def scored(
     uses smoothed word frequencies alone. Null and empty texts are one end
     token. Every row gives one row, whatever its identifier; other columns are
     ignored, and an empty table gives no rows.
+
+    A task holds one shard of about `shard_chars` characters, or the requests
+    of one bucket, which are about as many as `bucket_shards` shards make.
     """
     packed = written(shards(docs, id=id, text=text, training=training, held_out=held_out, shard_chars=shard_chars), "shards")
-    buckets = max(packed.count(), 1)
+    buckets = packed.count() // bucket_shards + 1
     answered = written(answers(requests(packed, buckets)), "counts")
-    facts = answered.where("shard IS NULL AND kind = 0").select("all").toLocalIterator()
-    total = sum((np.frombuffer(row["all"], np.int64) for row in facts), np.zeros(4, np.int64)).tolist()
+    facts = answered.where("shard IS NULL AND kind = 0")
+    total = facts.agg(*(F.coalesce(F.sum(F.col("facts")[i]), F.lit(0)) for i in range(4))).first()
     model, rest = Model(*total[:2]), Model(*total[2:])
     equipped = written(with_counts(packed, answered), "counted-shards")
     model.weights = learn_weights(equipped, rest, buckets)
