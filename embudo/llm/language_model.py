@@ -86,6 +86,18 @@ def bucket_order(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
 
 
+def key_bytes(keys: np.ndarray) -> bytes:
+    """Ascending keys, compressed: differences, with bytes of the same rank together."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def keys_of(data: bytes) -> np.ndarray:
+    """The keys that key_bytes compressed."""
+    gaps = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    return np.cumsum(gaps, dtype=np.uint64)
+
+
 def requests(packed: DataFrame, buckets: int) -> DataFrame:
     """Each shard's distinct keys with its own counts, a row per kind and bucket
     that has any of them."""
@@ -99,10 +111,11 @@ def requests(packed: DataFrame, buckets: int) -> DataFrame:
                     order, ends = bucket_order(keys, buckets)
                     counted = [np.bincount(at, shard.role >= least, len(keys))[order].astype(np.uint32) for least in (1, 2)]
                     used = np.flatnonzero(np.diff(ends, prepend=0))
-                    columns = [np.split(column, ends[used[:-1]]) for column in (keys[order], *counted)]
+                    asked, *counted = (np.split(column, ends[used[:-1]]) for column in (keys[order], *counted))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number] * len(used), pa.int64()), pa.array([kind] * len(used), pa.int32()), pa.array(used, pa.int32())]
-                        + [pa.array([part.tobytes() for part in column], pa.binary()) for column in columns],
+                        + [pa.array(map(key_bytes, asked), pa.binary())]
+                        + [pa.array([zstandard.compress(part.tobytes(), 1) for part in column], pa.binary()) for column in counted],
                         ["shard", "kind", "bucket", "keys", "all", "deleted"],
                     )
 
@@ -115,12 +128,12 @@ def answers(asked: DataFrame) -> DataFrame:
     keys and their occurrences, with and without the deleted documents."""
 
     def total(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(item, np.uint64) for item in table["keys"].to_pylist()]
+        keys = [keys_of(item) for item in table["keys"].to_pylist()]
         _, at = np.unique(np.concatenate(keys), return_inverse=True)
         ends = np.cumsum([len(item) for item in keys])[:-1]
         sums = []
         for name in ("all", "deleted"):
-            own = np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+            own = np.frombuffer(b"".join(map(zstandard.decompress, table[name].to_pylist())), np.uint32)
             sums.append(np.bincount(at, own).astype(np.uint32))
         rest = sums[0] - sums[1]
         facts = [(sums[0] > 0).sum(), sums[0].sum(), (rest > 0).sum(), rest.sum()]
@@ -224,7 +237,7 @@ def scored(
     held_out: Column,
     id: str = "doc_id",
     text: str = "text",
-    shard_chars: int = 6_000_000,
+    shard_chars: int = 4_000_000,
     bucket_shards: int = 4,
 ) -> DataFrame:
     """Log10 probability of each whole text under the model learned from the
