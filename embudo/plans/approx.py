@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, Settings
-from embudo.plans.detail import detail_frame
+from embudo.plans.detail import detail_frame, present, with_folio
+from embudo.sources.tables import read_opportunities
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
 # zone's estimate well inside a 5% error band.
@@ -31,7 +32,8 @@ def approx_distinct_companies_of(detail: DataFrame) -> DataFrame:
 def approx_owner_terciles_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Owner classes cut at approximate 1/3 and 2/3 quantiles of the owner
     totals; the classes never decrease as the total grows."""
-    totals = detail.groupBy("FolioPropietario", "IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    keys = present(detail, "FolioPropietario", "IdPropietario")
+    totals = detail.groupBy(*keys).agg(F.sum("Importe_MXN").alias("IngresoTotal"))
     cuts = totals.agg(
         F.percentile_approx("IngresoTotal", [1.0 / 3.0, 2.0 / 3.0], ACCURACY).alias("_embudo_q")
     ).first()[0]
@@ -41,7 +43,7 @@ def approx_owner_terciles_of(detail: DataFrame, settings: Settings = DEFAULT) ->
     q1, q2 = (float(v) for v in cuts)
     total = F.col("IngresoTotal")
     cls = F.when(total <= q1, F.lit(low)).when(total <= q2, F.lit(settings.tier_labels[1])).otherwise(F.lit(high))
-    return totals.select("FolioPropietario", "IdPropietario", "IngresoTotal", cls.alias("Clasificacion"))
+    return totals.select(*keys, "IngresoTotal", cls.alias("Clasificacion"))
 
 
 def approx_amount_percentiles_of(detail: DataFrame) -> DataFrame:
@@ -68,7 +70,10 @@ def approx_distinct_companies_by_zone(spark: SparkSession, root: str) -> DataFra
 
 def approx_owner_terciles(spark: SparkSession, root: str) -> DataFrame:
     """Owner tercile classes from approximate quantiles."""
-    return approx_owner_terciles_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    classes = approx_owner_terciles_of(detail_frame(spark, root))
+    return with_folio(classes, read_opportunities(spark, root), "Propietario").select(
+        "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion"
+    )
 
 
 def approx_amount_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,9 @@ from embudo.operators.numbering import running_totals
 from embudo.operators.periods import period_columns
 from embudo.operators.ranking import top_n_per_group
 from embudo.operators.tiers import tercile_classes
-from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, present, with_folio
 from embudo.plans.summaries import density
+from embudo.sources.tables import read_opportunities
 
 
 
@@ -156,13 +157,14 @@ def currency_mix_of(detail: DataFrame) -> DataFrame:
 
 
 def owner_tiers_by_year_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    keys = present(detail, "AnoCierre", "FolioPropietario", "IdPropietario")
     per = (
         detail.where(F.col("AnoCierre").isNotNull())
-        .groupBy("AnoCierre", "FolioPropietario", "IdPropietario")
+        .groupBy(*keys)
         .agg(_total())
     )
     return tercile_classes(per, "IngresoTotal", "Clasificacion", settings.tier_labels, by=["AnoCierre"]).select(
-        "AnoCierre", "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion"
+        *keys, "IngresoTotal", "Clasificacion"
     )
 
 
@@ -230,7 +232,7 @@ def owner_revenue_by_quarter_of(detail: DataFrame) -> DataFrame:
     window runs over at most four aggregated rows per owner and year."""
     per = (
         detail.where(F.col("AnoCierre").isNotNull() & F.col("IdPropietario").isNotNull())
-        .groupBy("IdPropietario", "FolioPropietario", "AnoCierre", "TrimestreCierre")
+        .groupBy(*present(detail, "IdPropietario", "FolioPropietario"), "AnoCierre", "TrimestreCierre")
         .agg(_rows(), _total())
     )
     year_total = F.sum("IngresoTotal").over(Window.partitionBy("IdPropietario", "AnoCierre"))
@@ -252,11 +254,11 @@ def company_first_close_of(detail: DataFrame) -> DataFrame:
     ))
     per = (
         detail.where(F.col("IdEmpresa").isNotNull() & F.col("FechaCierre").isNotNull())
-        .groupBy("IdEmpresa", "FolioEmpresa")
+        .groupBy(*present(detail, "IdEmpresa", "FolioEmpresa"))
         .agg(first.alias("_embudo_first"), F.count(F.lit(1)).alias("cierres"))
     )
     return per.select(
-        "IdEmpresa", "FolioEmpresa",
+        *present(per, "IdEmpresa", "FolioEmpresa"),
         F.col("_embudo_first.fecha").alias("FechaPrimerCierre"),
         F.col("_embudo_first.pos").alias(SEQ),
         F.col("_embudo_first.opp").alias("IdOportunidad"),
@@ -414,7 +416,10 @@ def currency_mix_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_tiers_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Owner tercile classes computed inside each close year."""
-    return owner_tiers_by_year_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    classes = owner_tiers_by_year_of(detail_frame(spark, root))
+    return with_folio(classes, read_opportunities(spark, root), "Propietario").select(
+        "AnoCierre", "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion"
+    )
 
 
 def zone_density_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -449,12 +454,14 @@ def conflicting_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per owner and quarter with the quarter's share of the owner's year."""
-    return owner_revenue_by_quarter_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    per = owner_revenue_by_quarter_of(detail_frame(spark, root))
+    return with_folio(per, read_opportunities(spark, root), "Propietario")
 
 
 def company_first_close(spark: SparkSession, root: str) -> DataFrame:
     """Each company's first closed opportunity, for client acquisition by month."""
-    return company_first_close_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    firsts = company_first_close_of(detail_frame(spark, root))
+    return with_folio(firsts, read_opportunities(spark, root), "Empresa")
 
 
 def zone_growth_by_band(spark: SparkSession, root: str) -> DataFrame:

@@ -155,6 +155,22 @@ def attach_folios(df: DataFrame, rows: DataFrame, settings: Settings = DEFAULT,
     return out
 
 
+def present(df: DataFrame, *names: str) -> list[str]:
+    """Those of the names that are columns of `df`: rows are grouped with their
+    folio where they have one, and by id alone where it is added later."""
+    return [name for name in names if name in df.columns]
+
+
+def with_folio(table: DataFrame, positions: DataFrame, kind: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Adds the folio of one kind right after its id column.
+
+    Meant for aggregated tables: one row per id is joined instead of every
+    detail row, so a company with a tenth of the export is one row here."""
+    id_col, folio_col = next((i, f) for k, i, f in settings.folio_kinds if k == kind)
+    at = table.columns.index(id_col) + 1
+    return attach_folios(table, positions, settings, (kind,)).select(*table.columns[:at], folio_col, *table.columns[at:])
+
+
 def enrich(cleaned: DataFrame, rates: DataFrame, settings: Settings = DEFAULT,
            folio_kinds: tuple[str, ...] | None = None, zone_flag: bool = True,
            positions: DataFrame | None = None) -> DataFrame:

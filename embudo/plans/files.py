@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.plans.cleaning import clean
 from embudo.plans.detail import check_currencies, enrich
-from embudo.plans.publish import write_report
+from embudo.plans.publish import parquet_writers, publish
+from embudo.session import scratch_dir
 from embudo.sources.export_files import file_summary, parse_lines, read_file_lines
 from embudo.sources.tables import read_export_lines
 
@@ -35,7 +36,7 @@ def export_order(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranks = parsed.select("file_name").distinct().withColumn(
         "_embudo_file_n", F.row_number().over(Window.orderBy("file_name")).cast("bigint")
     )
-    rows = parsed.join(F.broadcast(ranks), "file_name").withColumn(
+    rows = parsed.join(ranks, "file_name").withColumn(
         SEQ, F.shiftleft(F.col("_embudo_file_n"), _LINE_BITS) + F.col("line_no")
     )
     return rows.drop("_embudo_file_n"), ranks
@@ -51,9 +52,9 @@ def files_detail(parsed: DataFrame, rates: DataFrame, settings: Settings = DEFAU
     if validate:
         check_currencies(data, rates)
     detail = enrich(clean(data, settings), rates, settings, positions=data)
-    back = F.broadcast(ranks)
+    back = ranks.withColumnRenamed("_embudo_file_n", "_embudo_back")
     return (
-        detail.join(back, F.shiftright(F.col(SEQ), _LINE_BITS) == back["_embudo_file_n"])
+        detail.join(back, F.shiftright(F.col(SEQ), _LINE_BITS) == F.col("_embudo_back"))
         .select(
             "file_name",
             F.col(SEQ).bitwiseAND(F.lit((1 << _LINE_BITS) - 1)).cast("int").alias("line_no"),
@@ -65,11 +66,15 @@ def files_detail(parsed: DataFrame, rates: DataFrame, settings: Settings = DEFAU
 def run_files_etl(spark: SparkSession, folder: str, rates: DataFrame, out_root: str,
                   settings: Settings = DEFAULT) -> DataFrame:
     """Reads every export file in `folder`, builds the detail table and
-    writes it as `<out_root>/Datos`; unknown currency codes fail first."""
+    writes it as `<out_root>/Datos`; unknown currency codes fail first. The
+    returned rows are read from a written table, not computed again."""
     parsed = parse_lines(read_file_lines(spark, folder), extras=EXTRA_COLUMNS)
     detail = files_detail(parsed, rates, settings)
-    write_report({"Datos": detail.drop("file_name", "line_no")}, out_root)
-    return detail
+    path = scratch_dir(spark, "files-detail")
+    detail.write.parquet(path)
+    stored = spark.read.schema(detail.schema).parquet(path)
+    publish(spark, parquet_writers({"Datos": stored.drop("file_name", "line_no")}), out_root)
+    return stored
 
 
 # Queries over a folder of tables -------------------------------------------

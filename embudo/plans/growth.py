@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embudo.config import DEFAULT, SEQ, Settings
 from embudo.functions import growth_status, null_if_token, parse_close_date
 from embudo.operators.periods import occurring_values, period_columns, with_growth
-from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, present, with_folio
 from embudo.sources.tables import read_opportunities
 
 GROWTH = "Crecimiento_pct"
@@ -75,11 +75,11 @@ def growth_table(detail: DataFrame, keys: list[str], settings: Settings = DEFAUL
 
 
 def company_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
-    return growth_table(detail, ["IdEmpresa", "FolioEmpresa"], settings, years=years)
+    return growth_table(detail, present(detail, "IdEmpresa", "FolioEmpresa"), settings, years=years)
 
 
 def owner_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
-    return growth_table(detail, ["IdPropietario", "FolioPropietario"], settings, years=years)
+    return growth_table(detail, present(detail, "IdPropietario", "FolioPropietario"), settings, years=years)
 
 
 def zone_growth_of(detail: DataFrame, settings: Settings = DEFAULT, years: list[int] | None = None) -> DataFrame:
@@ -109,14 +109,16 @@ def status_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def company_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per company and close year, and growth from 2023 to 2024."""
-    years = export_years(read_opportunities(spark, root), ["IdEmpresa"])
-    return company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=years)
+    raw = read_opportunities(spark, root)
+    years = export_years(raw, ["IdEmpresa"])
+    return with_folio(company_growth_of(detail_frame(spark, root), years=years), raw, "Empresa")
 
 
 def owner_growth(spark: SparkSession, root: str) -> DataFrame:
     """MXN revenue per owner and close year, and growth from 2023 to 2024."""
-    years = export_years(read_opportunities(spark, root), ["IdPropietario"])
-    return owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)), years=years)
+    raw = read_opportunities(spark, root)
+    years = export_years(raw, ["IdPropietario"])
+    return with_folio(owner_growth_of(detail_frame(spark, root), years=years), raw, "Propietario")
 
 
 def zone_growth(spark: SparkSession, root: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Publishing the results: display formatting, CSV export, the report bundle
 and the whole batch job.
 
-Writes are ordinary DataFrame writes (one task per partition, Spark's commit
-protocol per dataset, `overwrite` to replace an earlier run). The batch job
-validates everything that can fail before its first write.
+The datasets of a run are written to a new folder and moved to their places
+once every one of them is complete, so a failed run leaves no output.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,9 +41,6 @@ DETAIL_SCHEMA = StructType([
     )
 ])
 
-# Dataset names of the report bundle, in write order.
-REPORT_TABLES: tuple[str, ...] = ("Datos", "Crecimiento_Empresas", "Crecimiento_Propietarios", "Crecimiento_Zonas")
-
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -103,25 +100,47 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = DETAIL_SCHEMA)
     )
 
 
-def write_report(tables: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Writes each table as its own dataset `<root>/<name>`, in the given
-    order, replacing earlier runs. Returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.options(**_CSV_OPTIONS)
-        writer.save(path)
-        paths[name] = path
-    return paths
+def publish(spark: SparkSession, writers: dict[str, Callable[[str], None]], root: str) -> dict[str, str]:
+    """Publishes datasets as `<root>/<name>`, all or none. Returns the paths.
+
+    Each writer gets a path in a new folder. When all have succeeded, their
+    datasets are moved into place; if one fails, the new folder is removed and
+    earlier outputs stay as they were. Replaced outputs are kept under
+    `<root>/_replaced-<run>`, for the caller to remove."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    base, run = root.rstrip("/"), uuid.uuid4().hex
+    attempt, replaced = f"{base}/_attempt-{run}", f"{base}/_replaced-{run}"
+    fs = new_path(attempt).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        fs.mkdirs(new_path(target).getParent())
+        if not fs.rename(new_path(source), new_path(target)):
+            raise RuntimeError(f"could not move {source} to {target}")
+
+    try:
+        for name, write in writers.items():
+            write(f"{attempt}/{name}")
+    except BaseException:
+        fs.delete(new_path(attempt), True)
+        raise
+    for name in writers:
+        if fs.exists(new_path(f"{base}/{name}")):
+            move(f"{base}/{name}", f"{replaced}/{name}")
+        move(f"{attempt}/{name}", f"{base}/{name}")
+    fs.delete(new_path(attempt), True)
+    return {name: f"{base}/{name}" for name in writers}
+
 
+def parquet_writers(tables: dict[str, DataFrame]) -> dict[str, Callable[[str], None]]:
+    """What `publish` needs to write each table as Parquet."""
+    return {name: table.write.parquet for name, table in tables.items()}
 
-def report_summary(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
+
+def report_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per written dataset: its name, rows read back and columns."""
     parts = []
     for name, path in paths.items():
-        back = spark.read.format(fmt).load(path)
+        back = spark.read.parquet(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("filas")).select(
             F.lit(name).alias("tabla"), "filas", F.lit(len(back.columns)).alias("columnas")
         ))
@@ -144,56 +163,57 @@ def growth_tables(detail: DataFrame, settings: Settings = DEFAULT, raw: DataFram
     }
 
 
-def persisted_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(detail, stored): the detail rows for fanning out to several outputs,
-    and the persisted frame under them (unpersist it when done).
+def stored_detail(raw: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The detail rows, for fanning out to several outputs.
 
-    The rows are persisted before the zone flag, and the leading zones are
-    summed from the persisted rows, so the export is deduplicated once for
-    every output rather than again for the zone totals."""
-    stored = enrich(clean(raw, settings), rates, settings, zone_flag=False, positions=raw)
-    stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
-    return flag_zones(stored, settings).select(SEQ, *DETAIL_COLUMNS), stored
+    The rows are written once to the shared scratch folder before the zone
+    flag, and the leading zones are summed from the written rows. The export is
+    therefore deduplicated once for every output, and a lost executor costs no
+    recomputation."""
+    spark = raw.sparkSession
+    rows = enrich(clean(raw, settings), rates, settings, zone_flag=False, positions=raw)
+    path = scratch_dir(spark, "detail")
+    rows.write.parquet(path)
+    return flag_zones(spark.read.schema(rows.schema).parquet(path), settings).select(SEQ, *DETAIL_COLUMNS)
 
 
 @dataclass
 class EtlResult:
-    """What the batch job produced: the detail rows (with `_seq`), the three
-    ranked summaries and the written output paths."""
+    """What the batch job produced: the detail rows (with `_seq`) and the
+    written output paths. The ranked summaries are computed when asked for."""
 
     detail: DataFrame
-    zone_density: DataFrame
-    company_density: DataFrame
-    owner_tiers: DataFrame
     outputs: dict[str, str]
+    settings: Settings = DEFAULT
+
+    @property
+    def zone_density(self) -> DataFrame:
+        return zone_density_of(self.detail)
+
+    @property
+    def company_density(self) -> DataFrame:
+        return company_density_of(self.detail)
+
+    @property
+    def owner_tiers(self) -> DataFrame:
+        return owner_tiers_of(self.detail, self.settings)
 
 
 def run_etl(raw: DataFrame, rates: DataFrame, out_root: str, settings: Settings = DEFAULT) -> EtlResult:
     """The whole batch job: raw export -> detail table, CSV copy, growth
     tables and ranked summaries.
 
-    Before the first write it checks the required columns, the currency codes
-    and the owner tercile edges, so a failing run writes nothing. The detail
-    is persisted once and fanned out to every output; the leading zones are
-    summed from the persisted rows, so the export is deduplicated only once.
-    Every step is deterministic (folio buckets are fixed before the job
-    runs), so blocks recomputed after a lost executor equal the lost ones and
-    the outputs stay consistent. A rerun replaces all outputs.
-    """
+    Unknown currency codes and repeated owner tercile edges fail the job. A
+    failed run leaves no output, and a rerun replaces all outputs (see
+    `publish`)."""
     check_currencies(raw, rates)
-    detail, _ = persisted_detail(raw, rates, settings)
-    zones = zone_density_of(detail)
-    companies = company_density_of(detail)
-    owners = owner_tiers_of(detail, settings)
-    # Runs the tier plan to the no-op sink (nothing reaches the driver); it
-    # fails here, before any write, when the tercile edges repeat.
-    owners.write.format("noop").mode("overwrite").save()
-    published = detail.drop(SEQ)
-    outputs = write_report({"Datos": published, **growth_tables(detail, settings, raw)}, out_root)
-    csv_path = f"{out_root.rstrip('/')}/Datos_csv"
-    write_csv(published, csv_path)
-    outputs["Datos_csv"] = csv_path
-    return EtlResult(detail, zones, companies, owners, outputs)
+    result = EtlResult(stored_detail(raw, rates, settings), {}, settings)
+    # Evaluates every class without keeping any, for the check of the edges.
+    result.owner_tiers.write.format("noop").mode("overwrite").save()
+    published = result.detail.drop(SEQ)
+    writers = parquet_writers({"Datos": published, **growth_tables(result.detail, settings, raw)})
+    result.outputs = publish(raw.sparkSession, {**writers, "Datos_csv": lambda path: write_csv(published, path)}, out_root)
+    return result
 
 
 # Queries over a folder of tables -------------------------------------------
@@ -216,13 +236,9 @@ def report_bundle(spark: SparkSession, root: str, out: str | None = None) -> Dat
     returns what was written per dataset."""
     target = out or scratch_dir(spark, "report")
     raw = read_opportunities(spark, root)
-    detail, stored = persisted_detail(raw, read_rates(spark, root))
-    tables = growth_tables(detail, raw=raw)
-    paths = write_report({"Datos": detail.drop(SEQ), **tables}, target)
-    summary = report_summary(spark, paths)
-    summary.collect()
-    stored.unpersist()
-    return summary
+    detail = stored_detail(raw, read_rates(spark, root))
+    tables = {"Datos": detail.drop(SEQ), **growth_tables(detail, raw=raw)}
+    return report_summary(spark, publish(spark, parquet_writers(tables), target))
 
 
 def opportunity_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

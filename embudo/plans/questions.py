@@ -13,7 +13,7 @@ from embudo.config import DEFAULT, Settings
 from embudo.functions import growth_pct
 from embudo.operators.periods import period_columns
 from embudo.operators.ranking import top_n
-from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, zone_totals
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, present, with_folio, zone_totals
 from embudo.plans.growth import (
     COMPANY_GROWTH_SQL,
     GROWTH,
@@ -23,6 +23,7 @@ from embudo.plans.growth import (
     owner_growth_of,
     zone_growth_of,
 )
+from embudo.sources.tables import read_opportunities
 
 
 def best_zone_of(detail: DataFrame, year: int) -> DataFrame:
@@ -37,7 +38,7 @@ def top_growth(growth: DataFrame, key: str, folio: str, n: int, settings: Settin
     base, target = f"Importe_{settings.base_year}", f"Importe_{settings.target_year}"
     eligible = growth.where(F.col(base) > 0)
     best = top_n(eligible, [F.col(GROWTH).desc(), F.col(key).asc()], n)
-    return best.select(F.col("posicion").cast("int"), key, folio, base, target, GROWTH)
+    return best.select(F.col("posicion").cast("int"), *present(best, key, folio), base, target, GROWTH)
 
 
 def top_gains(growth: DataFrame, n: int, settings: Settings = DEFAULT) -> DataFrame:
@@ -45,7 +46,7 @@ def top_gains(growth: DataFrame, n: int, settings: Settings = DEFAULT) -> DataFr
     base, target = f"Importe_{settings.base_year}", f"Importe_{settings.target_year}"
     with_change = growth.withColumn("cambio", F.col(target) - F.col(base))
     best = top_n(with_change, [F.col("cambio").desc(), F.col("IdEmpresa").asc()], n)
-    return best.select(F.col("posicion").cast("int"), "IdEmpresa", "FolioEmpresa", base, target, "cambio")
+    return best.select(F.col("posicion").cast("int"), *present(best, "IdEmpresa", "FolioEmpresa"), base, target, "cambio")
 
 
 def largest_decline(zone_growth: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -64,12 +65,13 @@ def top_client_in_weakest(detail: DataFrame, settings: Settings = DEFAULT) -> Da
         detail.join(F.broadcast(weakest), "Zona", "left_semi")
         .where(F.col("IdEmpresa").isNotNull() & F.col("AnoCierre").isNotNull())
     )
-    per_company = period_columns(rows, ["Zona", "IdEmpresa", "FolioEmpresa"], "AnoCierre", "Importe_MXN",
+    per_company = period_columns(rows, present(rows, "Zona", "IdEmpresa", "FolioEmpresa"), "AnoCierre", "Importe_MXN",
                                  [base, target])
     scored = per_company.withColumn(GROWTH, growth_pct(f"Importe_{base}", f"Importe_{target}"))
     eligible = scored.where(F.col(f"Importe_{base}") > 0)
-    return top_n(eligible, [F.col(GROWTH).desc(), F.col("IdEmpresa").asc()], 1).select(
-        "Zona", "IdEmpresa", "FolioEmpresa", f"Importe_{base}", f"Importe_{target}", GROWTH
+    best = top_n(eligible, [F.col(GROWTH).desc(), F.col("IdEmpresa").asc()], 1)
+    return best.select(
+        *present(best, "Zona", "IdEmpresa", "FolioEmpresa"), f"Importe_{base}", f"Importe_{target}", GROWTH
     )
 
 
@@ -98,14 +100,14 @@ def best_zone_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 def fastest_growing_companies(spark: SparkSession, root: str) -> DataFrame:
     """The ten companies with the highest percent growth from 2023 to 2024."""
-    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=_compared())
-    return top_growth(growth, "IdEmpresa", "FolioEmpresa", 10)
+    growth = company_growth_of(detail_frame(spark, root), years=_compared())
+    return with_folio(top_growth(growth, "IdEmpresa", "FolioEmpresa", 10), read_opportunities(spark, root), "Empresa")
 
 
 def fastest_growing_owners(spark: SparkSession, root: str) -> DataFrame:
     """The ten owners with the highest percent growth from 2023 to 2024."""
-    growth = owner_growth_of(detail_frame(spark, root, folio_kinds=("Propietario",)), years=_compared())
-    return top_growth(growth, "IdPropietario", "FolioPropietario", 10)
+    growth = owner_growth_of(detail_frame(spark, root), years=_compared())
+    return with_folio(top_growth(growth, "IdPropietario", "FolioPropietario", 10), read_opportunities(spark, root), "Propietario")
 
 
 def most_declining_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +117,7 @@ def most_declining_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def top_client_in_weakest_zone(spark: SparkSession, root: str) -> DataFrame:
     """In the weakest zone, the company whose revenue grew most."""
-    return top_client_in_weakest(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    return with_folio(top_client_in_weakest(detail_frame(spark, root)), read_opportunities(spark, root), "Empresa")
 
 
 def participants_by_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +127,8 @@ def participants_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def top_revenue_gains_companies(spark: SparkSession, root: str) -> DataFrame:
     """The ten companies whose MXN revenue rose the most from 2023 to 2024."""
-    growth = company_growth_of(detail_frame(spark, root, folio_kinds=("Empresa",)), years=_compared())
-    return top_gains(growth, 10)
+    growth = company_growth_of(detail_frame(spark, root), years=_compared())
+    return with_folio(top_gains(growth, 10), read_opportunities(spark, root), "Empresa")
 
 
 # DuckDB SQL stating the answers over the detail and growth SQL, used as checks.

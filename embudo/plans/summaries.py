@@ -15,7 +15,8 @@ from embudo.config import DEFAULT, Settings
 from embudo.functions import ratio
 from embudo.operators.numbering import number_rows
 from embudo.operators.tiers import tercile_classes
-from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
+from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, with_folio
+from embudo.sources.tables import read_opportunities
 
 
 def folio_number(col: str) -> F.Column:
@@ -42,9 +43,12 @@ def zone_density_of(detail: DataFrame) -> DataFrame:
 
 
 def company_density_of(detail: DataFrame) -> DataFrame:
-    per_company = density(detail, ["FolioEmpresa", "IdEmpresa"]).withColumn(
-        "_embudo_folio_n", folio_number("FolioEmpresa")
-    )
+    return ranked_companies(density(detail, ["FolioEmpresa", "IdEmpresa"]))
+
+
+def ranked_companies(per_company: DataFrame) -> DataFrame:
+    """Density rows of companies, numbered by revenue; ties by folio number."""
+    per_company = per_company.withColumn("_embudo_folio_n", folio_number("FolioEmpresa"))
     order = [F.round("IngresoTotal", 4).desc(), F.col("_embudo_folio_n").asc()]
     return number_rows(per_company, order, "posicion").select(
         "posicion", "FolioEmpresa", "IdEmpresa", "IngresoTotal", "Oportunidades", "DensidadIngreso"
@@ -53,6 +57,11 @@ def company_density_of(detail: DataFrame) -> DataFrame:
 
 def owner_tiers_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     totals = detail.groupBy("FolioPropietario", "IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    return ranked_owners(totals, settings)
+
+
+def ranked_owners(totals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Owner totals with their tercile class, numbered by revenue; ties by folio number."""
     tiers = tercile_classes(totals, "IngresoTotal", "Clasificacion", settings.tier_labels)
     w = Window.orderBy(F.round("IngresoTotal", 4).desc(), folio_number("FolioPropietario").asc())
     return tiers.select(
@@ -71,12 +80,14 @@ def zone_density(spark: SparkSession, root: str) -> DataFrame:
 
 def company_density(spark: SparkSession, root: str) -> DataFrame:
     """Total MXN, opportunity count and revenue per opportunity by company folio."""
-    return company_density_of(detail_frame(spark, root, folio_kinds=("Empresa",)))
+    per_company = density(detail_frame(spark, root), ["IdEmpresa"])
+    return ranked_companies(with_folio(per_company, read_opportunities(spark, root), "Empresa"))
 
 
 def owner_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Total MXN per owner folio and its tercile class Bajo, Medio or Top."""
-    return owner_tiers_of(detail_frame(spark, root, folio_kinds=("Propietario",)))
+    totals = detail_frame(spark, root).groupBy("IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    return ranked_owners(with_folio(totals, read_opportunities(spark, root), "Propietario"))
 
 
 # DuckDB SQL stating these summaries over the detail CTEs, used as checks.

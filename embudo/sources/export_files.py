@@ -85,6 +85,13 @@ def _header_names(header: F.Column) -> F.Column:
     return F.split(F.regexp_replace(clean_line(header), "^" + BOM, ""), ",")
 
 
+def _fields(line: F.Column, width: int) -> F.Column:
+    """The fields of a CSV line, as an array of `width` texts."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+
+
 def parse_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
                 extras: Sequence[str] = ()) -> DataFrame:
     """Rows of the data lines of (file_name, line_no, line) files, by header.
@@ -97,17 +104,15 @@ def parse_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
     `extras` columns are null where a file lacks them.
     """
     wanted = list(required) + [e for e in extras if e not in required]
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", _header_names(F.col("line")).alias("_embudo_names")
-    )
+    first = lines.where(F.col("line_no") == 1)
+    # Commas inside quoted names count too, which only makes the arrays longer.
+    width = first.agg(F.max(F.size(_header_names(F.col("line"))))).first()[0] or 1
+    header = _fields(F.regexp_replace(clean_line(F.col("line")), "^" + BOM, ""), width)
+    headers = first.select("file_name", F.transform(header, lambda name: F.coalesce(name, F.lit(""))).alias("_embudo_names"))
     check_headers(headers, required)
-    width = headers.agg(F.max(F.size("_embudo_names"))).first()[0] or 0
-    schema = ", ".join(f"c{i} string" for i in range(width))
     body = lines.where(F.col("line_no") > 1).withColumn("_embudo_text", clean_line(F.col("line")))
     body = body.where(F.col("_embudo_text") != "")
-    parsed = body.withColumn(
-        "_embudo_fields", F.from_csv(F.col("_embudo_text"), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    ).withColumn("_embudo_fields", F.array(*[F.col(f"_embudo_fields.c{i}") for i in range(width)]))
+    parsed = body.withColumn("_embudo_fields", _fields(F.col("_embudo_text"), width))
     joined = parsed.join(headers, "file_name", "inner")
 
     def field(name: str) -> F.Column:
