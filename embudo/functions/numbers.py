@@ -120,17 +120,19 @@ def words_to_number(col: Column | str) -> Column:
     return F.aggregate(number_words(col), start, step, finish)
 
 
-def amount_value(col: Column | str) -> Column:
-    """Cleaned amount: the number phrase value if it has one, else the text as a
-    number, else 0 (null, placeholders, '1,250.00', '$5' ...).
+def amount_reading(col: Column | str) -> Column:
+    """The number an amount text stands for, in digits or words, else null.
 
     Numeric text never holds a number word, so the cheap numeric test runs
     first and the word fold only sees the few texts that are not numbers."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(
-        F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")).otherwise(words_to_number(c)),
-        F.lit(0.0),
-    )
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")).otherwise(words_to_number(c))
+
+
+def amount_value(col: Column | str) -> Column:
+    """Cleaned amount: the number phrase value if it has one, else the text as a
+    number, else 0 (null, placeholders, '1,250.00', '$5' ...)."""
+    return F.coalesce(amount_reading(col), F.lit(0.0))
 
 
 def count_value(col: Column | str) -> Column:

@@ -187,7 +187,7 @@ _UNIT_CASE = " ".join(f"WHEN '{w}' THEN {v}" for w, v in {
     "ten": 10, "eleven": 11, "twelve": 12, "thirteen": 13, "fourteen": 14, "fifteen": 15, "sixteen": 16,
     "seventeen": 17, "eighteen": 18, "nineteen": 19, "twenty": 20, "thirty": 30, "forty": 40, "fifty": 50,
     "sixty": 60, "seventy": 70, "eighty": 80, "ninety": 90}.items())
-_NUMBER_RE = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_SQL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 CLEANED_CTES_SQL = f"""
 WITH tok AS (
@@ -222,12 +222,12 @@ WITH tok AS (
     TipoDivisaAjuste,
     coalesce(CASE WHEN st IS NULL THEN NULL WHEN st.d = '' THEN (st.t + st.c)::DOUBLE
                   ELSE ((st.t + st.c)::VARCHAR || '.' || st.d)::DOUBLE END,
-             CASE WHEN regexp_full_match(Importe, '{_NUMBER_RE}') THEN TRY_CAST(Importe AS DOUBLE) END,
+             CASE WHEN regexp_full_match(Importe, '{NUMBER_SQL}') THEN TRY_CAST(Importe AS DOUBLE) END,
              0.0) AS Importe,
     CASE WHEN regexp_full_match(FechaCierre, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}{_WS}+[0-9]{{1,2}}:[0-9]{{1,2}}$')
          THEN CAST(try_strptime(regexp_replace(FechaCierre, '{_WS}+', ' ', 'g'), '%d/%m/%Y %H:%M') AS DATE) END
       AS FechaCierre,
-    coalesce(CASE WHEN regexp_full_match(Participantes, '{_NUMBER_RE}') THEN TRY_CAST(Participantes AS DOUBLE) END,
+    coalesce(CASE WHEN regexp_full_match(Participantes, '{NUMBER_SQL}') THEN TRY_CAST(Participantes AS DOUBLE) END,
              0.0) AS Participantes,
     Descripcion
   FROM tok JOIN folded ON tok._seq = folded._seq
@@ -276,8 +276,8 @@ SELECT columna, CAST(posicion AS INTEGER) AS posicion, tipo, filas, no_nulos, fi
 
 DATA_QUALITY_REPORT_SQL = CLEANED_CTES_SQL + f""", flags AS (
   SELECT t.*, f.st,
-         regexp_full_match(t.Importe, '{_NUMBER_RE}') AS importe_numero,
-         regexp_full_match(t.Participantes, '{_NUMBER_RE}') AS participantes_numero,
+         regexp_full_match(t.Importe, '{NUMBER_SQL}') AS importe_numero,
+         regexp_full_match(t.Participantes, '{NUMBER_SQL}') AS participantes_numero,
          r.FechaCierre AS fecha
   FROM tok t JOIN folded f ON t._seq = f._seq JOIN repaired r ON t._seq = r._seq
 ), counts AS (

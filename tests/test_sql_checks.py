@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from embudo.plans import breakdowns, cleaning, detail, files, growth, publish, questions, summaries
+from embudo.plans import breakdowns, cleaning, detail, files, follow_up, growth, publish, quarantine, questions, summaries
 from embudo.streaming import ingest
 
 PAIRS = {
@@ -59,6 +59,10 @@ PAIRS = {
     "company_retention": (breakdowns.company_retention, breakdowns.COMPANY_RETENTION_SQL),
     "zone_currency_exposure": (breakdowns.zone_currency_exposure, breakdowns.ZONE_CURRENCY_EXPOSURE_SQL),
     "owner_win_concentration": (breakdowns.owner_win_concentration, breakdowns.OWNER_WIN_CONCENTRATION_SQL),
+    "company_reactivation": (follow_up.company_reactivation, follow_up.COMPANY_REACTIVATION_SQL),
+    "owner_quarter_streaks": (follow_up.owner_quarter_streaks, follow_up.OWNER_QUARTER_STREAKS_SQL),
+    "company_id_variants": (follow_up.company_id_variants, follow_up.COMPANY_ID_VARIANTS_SQL),
+    "quarantine_load": (quarantine.quarantine_load, quarantine.QUARANTINE_LOAD_SQL),
     "export_file_summary": (files.export_file_summary, files.EXPORT_FILE_SUMMARY_SQL),
     "report_bundle": (publish.report_bundle, publish.REPORT_BUNDLE_SQL),
     "detail_csv_export": (publish.detail_csv_export, publish.DETAIL_CSV_EXPORT_SQL),
