@@ -31,7 +31,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from embudo.config import DEFAULT, SEQ, Settings
 from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
@@ -39,6 +39,8 @@ from embudo.plans.detail import DETAIL_CTES_SQL, convert
 from embudo.sources.export_files import CSV_NAMES, number_lines, parse_lines, text_lines
 
 _FIRST, _LAST = "_embudo_first_batch", "_embudo_last_batch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
@@ -98,7 +100,22 @@ def clean_stream(raw: DataFrame, output_path: str, checkpoint_path: str, setting
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_with_state_on_disk(raw.sparkSession, writer)
+
+
+def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Starts a query whose state is kept in RocksDB, so that it may outgrow the
+    executors' memory. A query takes the setting over when it starts; the
+    session's own value is put back."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def _replace_table(path: str):
