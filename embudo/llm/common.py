@@ -42,6 +42,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """The rows with a unique number each in a new column. They are written, so
+    that a row has the same number in every later read."""
+    return written(df.withColumn(name, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder made by shared_folder in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.llm.common import join_groups, read_table, shared_folder, written
+from embudo.llm.common import join_groups, read_table, shared_folder, with_row_keys, written
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -136,10 +136,15 @@ def exact_copies(
 
 
 def without_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns. Rows without identifier
-    are kept."""
-    dropped = exact_copies(docs, id=id, text=text).where(F.col("id") != F.col("keep_id"))
-    return docs.join(dropped.select(F.col("id").alias(id)), id, "left_anti").select(*docs.columns)
+    """One row for each distinct text, with all its columns: the row with the
+    largest identifier. Rows are told apart even if they share an identifier or
+    have none; one of them stays, and a row with an identifier goes before one
+    without."""
+    keyed = with_row_keys(docs, "_embudo_row")
+    rows = keyed.select(F.struct(F.col(id).alias("id"), "_embudo_row").alias("key"), F.col(text).alias("text"))
+    found = exact_copies(rows, id="key", text="text").select("id._embudo_row", F.col("keep_id._embudo_row").alias("kept"))
+    dropped = found.where("_embudo_row <> kept").select("_embudo_row")
+    return keyed.join(dropped, "_embudo_row", "left_anti").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.llm.common import read_table, words, written
+from embudo.llm.common import join_groups, read_table, with_row_keys, words, written
 from embudo.llm.components import components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -247,10 +247,18 @@ def near_copies(
 
 
 def without_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """One document of each component, the one with the smallest identifier,
-    with all columns. Rows without identifier are kept."""
-    dropped = near_copies(docs, id=id, text=text, percent=percent).where("id <> component_id")
-    return docs.join(dropped.select(F.col("id").alias(id)), id, "left_anti").select(*docs.columns)
+    """One row of each component, with all columns: the one with the smallest
+    identifier. Rows are told apart even if they share an identifier or have
+    none; a row with an identifier goes before one without."""
+    keyed = with_row_keys(docs, "_embudo_row")
+    found = near_copies(keyed, id="_embudo_row", text=text, percent=percent)
+    ids = keyed.select(F.col("_embudo_row").alias("row"), F.col(id).alias("doc"))
+    members = written(found.join(ids, found["id"] == ids["row"]).select("row", "doc", "component_id"), "members")
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row"))
+    groups = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1")
+    groups = written(groups.select("component_id", F.col("first.row").alias("kept"), "size"), "groups")
+    dropped = join_groups(members, groups, "component_id", "size", members.count()).where("row <> kept")
+    return keyed.join(dropped.select(F.col("row").alias("_embudo_row")), "_embudo_row", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

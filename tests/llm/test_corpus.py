@@ -72,6 +72,15 @@ def test_exact_state_goes_on_from_its_folder(spark, tmp_path):
         assert {row.keep_id: row.group_size for row in groups.collect()} == expected
 
 
+@pytest.mark.parametrize("without", [exact_dedup.without_copies, near_dedup.without_near_copies])
+def test_copies_go_by_row_where_identifiers_repeat(spark, no_docs, without):
+    a, b, c, d, e = (prose(seed, 60) for seed in range(10, 15))
+    rows = [(1, a), (1, a), (2, b), (3, b), (2, c), (3, d), (None, e), (None, e), (None, a)]
+    kept = [(row.doc_id, row.text) for row in without(docs_of(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3 if without is exact_dedup.without_copies else 2, b), (2, c), (3, d), (None, e)], key=str)
+    assert without(no_docs).collect() == []
+
+
 def shingles(text):
     found = near_dedup.words(text)
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
