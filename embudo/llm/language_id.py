@@ -4,7 +4,7 @@ Each language has a zstandard dictionary of raw sample text. The distinct words
 of a text are encoded with every dictionary; the language whose dictionary
 gives the smallest output is the prediction, since text of a language shares
 its words and endings. A text is rejected when the two smallest outputs are too
-close to tell apart.
+close to tell apart for its length, or when its halves are in two languages.
 """
 
 from __future__ import annotations
@@ -90,38 +90,51 @@ class Encoders:
                 )
             )
 
-    def sizes(self, text: str) -> list[int]:
-        content = distinct_words(text)
+    def sizes(self, content: bytes) -> list[int]:
         blocks = [content[i : i + BLOCK_BYTES] for i in range(0, len(content), BLOCK_BYTES)]
         return [sum(len(encoder.compress(block)) for block in blocks) for encoder in self.encoders]
 
-    def identify(self, text: str | None, min_margin: int) -> tuple[str, float, bool]:
+    def saved_by_halves(self, content: bytes) -> float:
+        """The part of the output that is saved when each half of the words may
+        have its own language; 0 where halves are too short to tell."""
+        if len(content) < 2 * SHORT_BYTES:
+            return 0.0
+        middle = len(content) // 2
+        first, second = self.sizes(content[:middle]), self.sizes(content[middle:])
+        together = min(a + b for a, b in zip(first, second, strict=True))
+        return 1 - (min(first) + min(second)) / together
+
+    def identify(self, text: str | None, min_margin: float, most_saved: float) -> tuple[str, float, bool]:
         """Language, score and whether the text is rejected."""
         if not text or not self.names or not LETTER.search(text):
             return UNDETERMINED, 0.0, True
-        sizes = self.sizes(text)
+        content = distinct_words(text)
+        sizes = self.sizes(content)
         best = min(range(len(sizes)), key=sizes.__getitem__)
         ranked = sorted(sizes)
         score = 1.0 / sum(math.exp(min(0, sizes[best] - size)) for size in sizes)
-        narrow = len(ranked) > 1 and ranked[1] - ranked[0] < min_margin
-        return self.names[best], score, narrow
+        narrow = len(ranked) > 1 and ranked[1] - ranked[0] < max(1, min_margin * ranked[0])
+        return self.names[best], score, narrow or self.saved_by_halves(content) > most_saved
 
 
-def identified(text: Column, dictionaries: dict[str, bytes], *, min_margin: int = 1) -> Column:
+def identified(
+    text: Column, dictionaries: dict[str, bytes], *, min_margin: float = 0.01, most_saved: float = 0.04
+) -> Column:
     """A struct of `lang` (the predicted language), `score` (0 to 1) and
     `rejected`, for every whole text.
 
     Null texts and texts without letters get `und`, score 0 and are rejected.
-    Other texts are rejected when the runner-up's output is less than
-    `min_margin` bytes larger: by default, when two languages tie. Ties resolve
-    to the language that sorts first.
+    Other texts are rejected when the runner-up's output is larger by less than
+    the share `min_margin`, or when encoding each half in its own language saves
+    more than the share `most_saved`. Ties are always rejected and resolve to
+    the language that sorts first.
     """
 
     @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = Encoders(dictionaries)
         for batch in batches:
-            found = [encoders.identify(item.as_py(), min_margin) for item in batch]
+            found = [encoders.identify(item.as_py(), min_margin, most_saved) for item in batch]
             langs, scores, rejected = zip(*found, strict=True) if found else ((), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],

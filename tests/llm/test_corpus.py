@@ -163,6 +163,15 @@ def test_language_of_unseen_texts(spark, no_docs):
     assert learn_dictionaries(no_docs.withColumn("lang", F.lit("xa"))) == {}
 
 
+def test_long_texts_in_two_languages_are_rejected(spark):
+    parts = {"xa": "ka ro min del su tra va nel ti bor".split(), "xb": "œl gru phast wri ck tro mb eil shu ght".split()}
+    make = lambda lang, seed, count: " ".join("".join(word) for word in zip(*[iter(random.Random(seed).choices(parts[lang], k=3 * count))] * 3, strict=True))
+    learned = spark.createDataFrame([(make(lang, i, 60), lang) for i in range(40) for lang in parts], "text string, lang string")
+    rows = [(1, make("xa", 99, 400)), (2, make("xb", 98, 400)), (3, make("xa", 97, 220) + " " + make("xb", 96, 180))]
+    found = docs_of(spark, rows).select("doc_id", identified(F.col("text"), learn_dictionaries(learned)).alias("f")).collect()
+    assert {row.doc_id: row.f.rejected for row in found} == {1: False, 2: False, 3: True}
+
+
 def test_toxicity_of_unseen_texts(spark):
     toxic = lambda i: i % 4 == 0
     text = lambda i: prose(i, 60) + (" zork " + prose(i + 1, 20) + " zorkish" if toxic(i) else "")
