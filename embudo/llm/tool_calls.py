@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from embudo.llm.common import written
 
@@ -63,28 +65,46 @@ def checked(tool: Column, arguments: Column, schemas: dict[str, dict]) -> Column
     return check(tool, arguments)
 
 
-def levels(calls: DataFrame, *, most_rounds: int = 1000) -> DataFrame:
+def depths(needs: list[list[int]]) -> list[int | None]:
+    """For each item, 0 if it needs no other, else one more than the highest
+    depth it needs; None in or behind a cycle. Takes time in proportion to the
+    needs, however long their chains are."""
+    users, open_needs = [[] for _ in needs], [len(own) for own in needs]
+    for item, own in enumerate(needs):
+        for needed in own:
+            users[needed].append(item)
+    found: list[int | None] = [None] * len(needs)
+    ready, depth = [item for item, count in enumerate(open_needs) if not count], 0
+    while ready:
+        freed = []
+        for item in ready:
+            found[item] = depth
+            for user in users[item]:
+                open_needs[user] -= 1
+                if not open_needs[user]:
+                    freed.append(user)
+        ready, depth = freed, depth + 1
+    return found
+
+
+def levels(calls: DataFrame) -> DataFrame:
     """`conv_id, call_id, level`: 0 for calls that depend on no other call of
     their conversation, else one more than the highest level they depend on.
     Calls in or behind a cycle get a null level.
+
+    `calls` has one row per call. The identifiers and dependencies of one
+    conversation are held in memory together.
     """
-    keys = ["conv_id", "call_id"]
-    nodes = written(calls.select(*keys).distinct(), "calls")
-    needs = calls.select("conv_id", "call_id", F.explode("depends_on").alias("needed")).distinct()
-    known = nodes.withColumnRenamed("call_id", "needed")
-    needs = written(needs.join(known, ["conv_id", "needed"]), "dependencies")
-    waiting, done = nodes, None
-    for level in range(most_rounds):
-        blocked = needs.select(*keys).distinct()
-        ready = written(waiting.join(blocked, keys, "left_anti").withColumn("level", F.lit(level)), "ready")
-        if ready.isEmpty():
-            break
-        done = ready if done is None else done.unionByName(ready)
-        waiting = written(waiting.join(ready, keys, "left_anti"), "waiting")
-        finished = ready.select("conv_id", F.col("call_id").alias("needed"))
-        needs = written(needs.join(finished, ["conv_id", "needed"], "left_anti"), "dependencies")
-    rest = waiting.withColumn("level", F.lit(None).cast("int"))
-    return rest if done is None else done.unionByName(rest)
+
+    def place(table: pa.Table) -> pa.Table:
+        names = table["call_id"].to_pylist()
+        at = {name: i for i, name in enumerate(names)}
+        needs = [list({at[name] for name in own or () if name in at}) for own in table["depends_on"].to_pylist()]
+        return table.select(["conv_id", "call_id"]).append_column("level", pa.array(depths(needs), pa.int32()))
+
+    rows = calls.select("conv_id", "call_id", "depends_on")
+    schema = StructType([rows.schema["conv_id"], rows.schema["call_id"], StructField("level", IntegerType())])
+    return rows.groupBy("conv_id").applyInArrow(place, schema)
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:

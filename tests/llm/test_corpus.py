@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from embudo.llm import archives, exact_dedup, language_model, near_dedup, packing, tokens, vector_dedup
 from embudo.llm.components import components
 from embudo.llm.language_id import identified, learn_dictionaries
-from embudo.llm.tool_calls import linked_calls, problems
+from embudo.llm.tool_calls import levels, linked_calls, problems
 from embudo.llm.toxicity import Network, learn, toxicity
 
 DOCS = "doc_id long, text string, id string, digest string"
@@ -270,5 +270,12 @@ def test_tool_calls(spark):
     assert linked_calls(calls.limit(0), results, {}).collect() == []
 
 
+def test_calls_of_a_long_chain_are_all_ordered(spark):
+    rows = [(1, f"c{i}", [f"c{i - 1}", f"c{i // 2}", "gone"] if i else None) for i in range(3000)] + [(2, "a", ["a"]), (2, "b", ["a"]), (2, "c", ["c0"])]
+    found = levels(spark.createDataFrame(rows, "conv_id long, call_id string, depends_on array<string>")).collect()
+    expected = {(1, f"c{i}"): i for i in range(3000)} | {(2, "a"): None, (2, "b"): None, (2, "c"): 0}
+    assert {(row.conv_id, row.call_id): row.level for row in found} == expected
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
