@@ -62,20 +62,27 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Fails naming the CSV files of a folder that Spark would pass over: those
+    whose names start with an underscore or a dot."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [file.getPath().getName() for found in fs.globStatus(path) or () for file in fs.listStatus(found.getPath())]
+    hidden = sorted(name for name in names if name[0] in "_." and name.lower().endswith(".csv"))
+    if hidden:
+        raise ValueError(f"files that would be skipped, rename them: {', '.join(hidden)}")
+
+
 def read_file_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:
     """(file_name, line_no, line) for every line of the matching files.
 
-    Spark passes over names that start with an underscore; a folder holding
-    such files fails, naming them, rather than losing their rows.
+    Spark passes over names that start with an underscore or a dot; a folder
+    holding such files fails, naming them, rather than losing their rows.
 
     Lines split on line feeds only, so a carriage return stays at the end of
     its line. Input files must not change while they are read.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
-    hidden = sorted(name for file in files if (name := file.getPath().getName())[0] == "_" and name.lower().endswith(".csv"))
-    if hidden:
-        raise ValueError(f"files that would be skipped, rename them: {', '.join(hidden)}")
+    refuse_hidden_files(spark, folder)
     source = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
     return number_lines(text_lines(source))
 

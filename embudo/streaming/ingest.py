@@ -36,7 +36,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from embudo.config import DEFAULT, SEQ, Settings
 from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
 from embudo.plans.detail import DETAIL_CTES_SQL, convert
-from embudo.sources.export_files import CSV_NAMES, number_lines, parse_lines, text_lines
+from embudo.sources.export_files import CSV_NAMES, number_lines, parse_lines, refuse_hidden_files, text_lines
 
 _FIRST, _LAST = "_embudo_first_batch", "_embudo_last_batch"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -169,13 +169,17 @@ def file_ingest_stream(spark: SparkSession, landing: str, output_path: str, chec
                        trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Watches `landing` for CSV export files and appends their parsed rows
     (as `export_file_ingest`) under `output_path`, each file exactly once.
-    A file whose header lacks a required column fails the query."""
+    A file whose header lacks a required column fails the query. So does a CSV
+    file that Spark would pass over for its name, at the start or with the next
+    batch; once it is renamed, a restart goes on from there."""
+    refuse_hidden_files(spark, landing)
     reader = spark.readStream.option("lineSep", "\n").option("pathGlobFilter", CSV_NAMES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     lines = text_lines(reader.text(landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files(spark, landing)
         if batch.isEmpty():
             return
         publish_batch(parse_lines(number_lines(batch)), output_path, batch_id)

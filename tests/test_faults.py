@@ -1,6 +1,7 @@
 """Inputs that once gave wrong answers. All rows are made up for the tests."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from embudo.config import REQUIRED_COLUMNS
@@ -9,6 +10,7 @@ from embudo.operators.tiers import tercile_classes
 from embudo.plans import breakdowns, detail, growth, questions, summaries
 from embudo.sources.export_files import read_file_lines
 from embudo.sources.rates import with_rate
+from embudo.streaming.ingest import file_ingest_stream, read_ingested
 
 SCHEMA = "_seq long, " + ", ".join(f"{name} string" for name in (*REQUIRED_COLUMNS, "Descripcion"))
 
@@ -71,6 +73,30 @@ def test_files_of_any_name_are_read_or_named(spark, tmp_path):
         read_file_lines(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("hidden", ["_e.csv", ".e.CSV"])
+def test_hidden_files_stop_the_ingest(spark, tmp_path, hidden):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "IdOportunidad,IdEmpresa,IdPropietario,Zona,TipoDivisaAjuste,Importe,FechaCierre,Participantes"
+    row = "O1,E1,P1,Zona 1,MXN,5,01/01/2024 10:00,1"  # made up for the test
+    places = [str(landing), str(tmp_path / "out"), str(tmp_path / "state")]
+    (landing / "a.csv").write_text(f"{header}\n{row}\n")
+    query = file_ingest_stream(spark, *places, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        (landing / hidden).write_text(f"{header}\n{row}\n")
+        (landing / "b.csv").write_text(f"{header}\n{row}\n")
+        with pytest.raises(StreamingQueryException, match=hidden):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    with pytest.raises(ValueError, match=hidden):
+        file_ingest_stream(spark, *places, trigger={"availableNow": True})
+    (landing / hidden).rename(landing / "e.csv")
+    file_ingest_stream(spark, *places, trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.file_name for r in read_ingested(spark, places[1]).collect()) == ["a.csv", "b.csv", "e.csv"]
+
+
 def test_tercile_edges_do_not_see_rounding_noise(spark):
     df = spark.createDataFrame([(0.1 + 0.2,), (0.3,), (1.0,), (2.0,), (3.0,), (4.0,)], "v double")
     classes = {row.v: row.c for row in tercile_classes(df, "v", "c", ("a", "b", "c")).collect()}
