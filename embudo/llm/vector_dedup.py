@@ -166,7 +166,7 @@ def near_vectors(
         "key", "copies",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
-    )
+    )
     members = usable.select("id", F.concat_ws("-", "label", "key").alias("key"))
     counted = join_groups(members, written(about, "vector-groups"), "key", "copies", ready.count())
     alone = ready.where("vector IS NULL OR label IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
