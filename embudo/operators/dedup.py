@@ -12,6 +12,14 @@ def compared_columns(df: DataFrame, order_col: str, compare: Sequence[str] | Non
     return list(compare) if compare is not None else [c for c in df.columns if c != order_col]
 
 
+def with_digest(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
+    """Adds a SHA-256 digest of the columns: equal for rows that are equal in all
+    of them (nulls equal, 0 and -0 too), to compare rows without moving them."""
+    doubles = {name for name, kind in df.dtypes if kind == "double"}
+    parts = [(F.col(c) + 0.0).alias(c) if c in doubles else F.col(c) for c in columns]
+    return df.withColumn(out, F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256)))
+
+
 def keep_first(df: DataFrame, order_col: str, compare: Sequence[str] | None = None) -> DataFrame:
     """Of rows equal in every compared column (nulls equal), keeps the one with
     the lowest `order_col`.

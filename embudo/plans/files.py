@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
-from embudo.plans.cleaning import clean
+from embudo.config import DEFAULT, DETAIL_COLUMNS, REQUIRED_COLUMNS, SEQ, Settings
+from embudo.plans.cleaning import CLEANED_CTES_SQL, clean, repair_rows
 from embudo.plans.detail import check_currencies, enrich
 from embudo.plans.publish import parquet_writers, publish
 from embudo.session import scratch_dir
 from embudo.sources.export_files import file_summary, parse_lines, read_file_lines
+from embudo.sources.record_files import read_records
 from embudo.sources.tables import read_export_lines
 
 # Columns that some export files add to the eight required ones.
@@ -77,6 +78,17 @@ def run_files_etl(spark: SparkSession, folder: str, rates: DataFrame, out_root:
     return stored
 
 
+def load_records(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The distinct cleaned rows of CSV files whose quoted values may run over
+    several lines, with every further column that some file has, as text.
+
+    Rows are compared in all columns, nulls being equal. A column that a file
+    lacks is null in its rows."""
+    rows, extras = read_records(spark, folder)
+    distinct = repair_rows(rows, settings).distinct()
+    return distinct.toDF(*REQUIRED_COLUMNS, *extras)
+
+
 # Queries over a folder of tables -------------------------------------------
 
 
@@ -85,6 +97,13 @@ def export_file_summary(spark: SparkSession, root: str) -> DataFrame:
     return file_summary(read_export_lines(spark, root))
 
 
+# DuckDB SQL stating the rows loaded from CSV files that hold the view
+# opportunity_export with notes over several lines and a column Lote.
+RECORD_LOAD_SQL = CLEANED_CTES_SQL + """
+SELECT DISTINCT IdOportunidad, IdEmpresa, IdPropietario, Zona, TipoDivisaAjuste, Importe, FechaCierre, Participantes,
+       replace(Descripcion, ', ', chr(10)) AS Descripcion, CAST(_seq % 2 AS VARCHAR) AS Lote
+FROM repaired"""
+
 # DuckDB SQL stating the file summary over the view export_lines, as a check.
 EXPORT_FILE_SUMMARY_SQL = """
 WITH f AS (

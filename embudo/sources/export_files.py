@@ -41,7 +41,7 @@ def text_lines(reader_source: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) from the output of `text_lines`.
+    """(_embudo_path, file_name, line_no, line) from the output of `text_lines`.
 
     Inside a split the read order gives the local position; each split adds
     the line count of the earlier splits of its file.
@@ -55,6 +55,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return (
         raw.join(offsets, ["_embudo_path", "_embudo_block"], "inner")
         .select(
+            "_embudo_path",
             "file_name",
             (F.col("_embudo_off") + F.col("_embudo_mid") - F.col("_embudo_first") + 1).cast("int").alias("line_no"),
             "line",
@@ -74,7 +75,7 @@ def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
 
 
 def read_file_lines(spark: SparkSession, folder: str, pattern: str = CSV_NAMES) -> DataFrame:
-    """(file_name, line_no, line) for every line of the matching files.
+    """(_embudo_path, file_name, line_no, line) for every line of the matching files.
 
     Spark passes over names that start with an underscore or a dot; a folder
     holding such files fails, naming them, rather than losing their rows.
@@ -92,7 +93,7 @@ def _header_names(header: F.Column) -> F.Column:
     return F.split(F.regexp_replace(clean_line(header), "^" + BOM, ""), ",")
 
 
-def _fields(line: F.Column, width: int) -> F.Column:
+def csv_fields(line: F.Column, width: int) -> F.Column:
     """The fields of a CSV line, as an array of `width` texts."""
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
@@ -102,6 +103,7 @@ def _fields(line: F.Column, width: int) -> F.Column:
 def parse_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
                 extras: Sequence[str] = ()) -> DataFrame:
     """Rows of the data lines of (file_name, line_no, line) files, by header.
+    Files of the same name are told apart by `_embudo_path`, if there is one.
 
     Line 1 of each file is its header; empty lines are skipped. Fields are
     comma separated; a double-quoted field may hold commas, and two double
@@ -111,16 +113,18 @@ def parse_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
     `extras` columns are null where a file lacks them.
     """
     wanted = list(required) + [e for e in extras if e not in required]
+    file = "_embudo_path" if "_embudo_path" in lines.columns else "file_name"
     first = lines.where(F.col("line_no") == 1)
     # Commas inside quoted names count too, which only makes the arrays longer.
     width = first.agg(F.max(F.size(_header_names(F.col("line"))))).first()[0] or 1
-    header = _fields(F.regexp_replace(clean_line(F.col("line")), "^" + BOM, ""), width)
-    headers = first.select("file_name", F.transform(header, lambda name: F.coalesce(name, F.lit(""))).alias("_embudo_names"))
+    header = csv_fields(F.regexp_replace(clean_line(F.col("line")), "^" + BOM, ""), width)
+    names = F.transform(header, lambda name: F.coalesce(name, F.lit("")))
+    headers = first.select(*dict.fromkeys((file, "file_name")), names.alias("_embudo_names"))
     check_headers(headers, required)
     body = lines.where(F.col("line_no") > 1).withColumn("_embudo_text", clean_line(F.col("line")))
     body = body.where(F.col("_embudo_text") != "")
-    parsed = body.withColumn("_embudo_fields", _fields(F.col("_embudo_text"), width))
-    joined = parsed.join(headers, "file_name", "inner")
+    parsed = body.withColumn("_embudo_fields", csv_fields(F.col("_embudo_text"), width))
+    joined = parsed.join(headers.select(file, "_embudo_names"), file, "inner")
 
     def field(name: str) -> F.Column:
         pos = F.array_position(F.col("_embudo_names"), F.lit(name)).cast("int")

@@ -28,6 +28,7 @@ Rows are expected in export order across batches, as the export is read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,26 +44,42 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as the folder `<root>/batch=<id>`.
+def published_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folders `batch=<id>` under `root`, by id in ascending order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch=*")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    folders = [status.getPath() for status in found]
+    return dict(sorted((int(folder.getName().split("=")[1]), folder.toString()) for folder in folders))
+
 
-    The rows go to a new temporary folder first, which is then renamed into
-    place, so the batch appears whole. If the folder already exists, the
+def publish_folder(spark: SparkSession, root: str, batch_id: int, write: Callable[[str], None]) -> None:
+    """Publishes what `write` writes as the folder `<root>/batch=<id>`.
+
+    It goes to a new temporary folder first, which is then renamed into place,
+    so the batch appears whole or not at all. If the folder already exists, the
     batch was published before a restart and is left as it is.
     """
-    spark = batch.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch={batch_id}")
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch={batch_id}")
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(target):
         return
     attempt = f"{root.rstrip('/')}/_attempt-{batch_id}-{uuid.uuid4().hex}"
-    batch.write.parquet(attempt)
+    source = spark._jvm.org.apache.hadoop.fs.Path(attempt)
+    try:
+        write(attempt)
+    except BaseException:
+        fs.delete(source, True)
+        raise
     fs.mkdirs(target.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+    if not fs.rename(source, target):
         raise RuntimeError(f"could not publish batch {batch_id} under {root}")
 
 
+def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Publishes one micro-batch's rows (see `publish_folder`)."""
+    publish_folder(batch.sparkSession, root, batch_id, batch.write.parquet)
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Every row published so far under `root` (batch read)."""
     return spark.read.option("recursiveFileLookup", "true").parquet(root)
