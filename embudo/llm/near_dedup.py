@@ -9,7 +9,8 @@ Documents with equal sets are one node from the start, so copies cost nothing.
 Within a bucket, every document is first compared with the bucket's smallest
 document only; most buckets are one component after that. What remains are
 buckets that hold several components: there, documents of different components
-are compared with each other, in blocks of bounded size.
+are compared with each other, in blocks of bounded size that give only the links
+which join components.
 """
 
 from __future__ import annotations
@@ -109,11 +110,18 @@ def buckets(signed: DataFrame, *, bands: int, rows: int) -> DataFrame:
     return signed.select(F.posexplode(keys).alias("band", "bucket"), "id")
 
 
-def confirmed(
-    pairs: DataFrame, docs: DataFrame, *, id: str, text: str, shingle: int, percent: int, per_task: int = 200
-) -> DataFrame:
+def share_enough(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether the intersection of two sets is at least `percent` hundredths of
+    their union, and not empty."""
+    if min(len(one), len(other)) * 100 < percent * max(len(one), len(other)):
+        return False
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, *, shingle: int, percent: int, per_task: int = 200) -> DataFrame:
     """Those of the pairs `a, b` whose full shingle sets have an intersection of
-    at least `percent` hundredths of their union.
+    at least `percent` hundredths of their union. `texts` has `doc, text`.
 
     A document b that occurs in many pairs is dealt to several tasks, with at
     most `per_task` of its pairs in each.
@@ -122,10 +130,6 @@ def confirmed(
     dealt = pairs.join(uses, "b").select(
         "a", "b", F.pmod(F.xxhash64("a"), F.ceil(F.col("count") / per_task)).cast("int").alias("part")
     )
-    involved = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
-    # The whole corpus is shuffled once here, not in each of the joins below.
-    texts = written(texts.join(involved.hint("merge"), "doc", "left_semi"), "texts")
     left = dealt.join(texts, dealt["a"] == texts["doc"]).select("b", "part", "a", "text")
     spread = uses.select("b", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / per_task).cast("int") - 1)).alias("part"))
     right = spread.join(texts, spread["b"] == texts["doc"]).select("b", "part", F.lit(None).cast("long").alias("a"), "text")
@@ -139,10 +143,8 @@ def confirmed(
                 own = shingle_set(content, shingle, known)
                 if a is None:
                     current, centre = b, own
-                elif b == current:
-                    common = len(np.intersect1d(own, centre, assume_unique=True))
-                    if common and 100 * common >= percent * (len(own) + len(centre) - common):
-                        found.append((a, b))
+                elif b == current and share_enough(own, centre, percent):
+                    found.append((a, b))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["a", "b"]
@@ -151,45 +153,62 @@ def confirmed(
     return grouped.mapInArrow(compare, "a long, b long")
 
 
-def unlinked_candidates(
-    mixed: DataFrame, signed: DataFrame, *, percent: int, band_rows: int, block: int = 512
+def joining_links(
+    mixed: DataFrame, signed: DataFrame, texts: DataFrame, *, shingle: int, percent: int, band_rows: int,
+    block: int = 512, block_shingles: int = 2_000_000,
 ) -> DataFrame:
-    """Pairs `a, b` of similar signature among the documents of a bucket that
-    are in different components. A pair that shares several buckets is given
-    once, for the first band in which it agrees.
+    """Links `a, b` that join different components within a bucket.
 
     `mixed` has `band, bucket, id, component_id` of buckets with several components.
-    A large bucket is divided into blocks; each pair of blocks is one group.
+    A bucket of many or long documents is divided into blocks; each pair of blocks
+    is one group, which holds its texts. There, documents of similar signature are
+    compared on their full sets, most similar first, unless links found before
+    have joined their components: a group gives fewer links than it has documents.
+    A pair that shares several buckets is compared in the first band in which it
+    agrees only.
     """
-    sizes = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = mixed.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = placed.withColumn("other", other).select(
-        "band", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component_id"
+    rows = mixed.join(signed.select("id", "minima", "n_shingles"), "id")
+    blocks = F.greatest(F.count("*") / block, F.sum("n_shingles") / block_shingles)
+    sizes = rows.groupBy("bucket").agg(F.ceil(blocks).cast("int").alias("blocks"))
+    placed = rows.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component_id", "minima"
     )
-    rows = pairs.join(signed.select("id", "minima"), "id")
+    placed = placed.join(texts, placed["id"] == texts["doc"]).drop("doc")
 
-    def similar(table: pa.Table) -> pa.Table:
-        ids, parts = table["id"].to_numpy(), table["component_id"].to_numpy()
-        own, (band, i, j) = table["own"].to_numpy(), (table[name][0].as_py() for name in ("band", "i", "j"))
+    def join_up(table: pa.Table) -> pa.Table:
+        ids, own, content = table["id"].to_numpy(), table["own"].to_numpy(), table["text"]
+        band, i, j = (table[name][0].as_py() for name in ("band", "i", "j"))
         minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint32).reshape(len(ids), -1)
+        _, parts = np.unique(table["component_id"].to_numpy(), return_inverse=True)
         left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
         # Five standard deviations below the threshold, no link is missed.
         share = percent / 100
         least = share - 5 * (share * (1 - share) / minima.shape[1]) ** 0.5
-        a, b = [], []
+        similar = []
         for at in left:
             rest = right[(parts[right] != parts[at]) & ((i != j) | (right > at))]
             equal = minima[rest] == minima[at]
-            near = equal.mean(axis=1) >= least
+            shares = equal.mean(axis=1)
+            near = shares >= least
             first = equal[near].reshape(near.sum(), minima.shape[1] // band_rows, band_rows).all(axis=2).argmax(axis=1)
-            near = rest[near][first == band]
-            a += [ids[at]] * len(near)
-            b += ids[near].tolist()
+            close = first == band
+            similar += zip((-shares[near][close]).tolist(), [int(at)] * int(close.sum()), rest[near][close].tolist(), strict=True)
+
+        known, sets, links = WordHashes(), {}, []
+        for _, one, other in sorted(similar):
+            if parts[one] == parts[other]:
+                continue
+            for at in (one, other):
+                if at not in sets:
+                    sets[at] = shingle_set(content[at].as_py(), shingle, known)
+            if share_enough(sets[one], sets[other], percent):
+                links.append((ids[one], ids[other]))
+                parts[parts == parts[other]] = parts[one]
+        a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    found = rows.groupBy("bucket", "i", "j").applyInArrow(similar, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return placed.groupBy("bucket", "i", "j").applyInArrow(join_up, "a long, b long")
 
 
 def near_copies(
@@ -218,25 +237,27 @@ def near_copies(
     signed = written(signatures(docs, id=id, text=text, shingle=shingle, hashes=bands * rows), "signatures")
     shared = signed.where("set_key IS NOT NULL AND id IS NOT NULL")
     nodes = written(
-        shared.groupBy("set_key").agg(F.min("id").alias("id"), F.min_by("minima", "id").alias("minima")), "sets"
+        shared.groupBy("set_key").agg(F.min("id").alias("id"), F.min_by("minima", "id").alias("minima"), F.first("n_shingles").alias("n_shingles")),
+        "sets",
     )
 
     places = written(buckets(nodes, bands=bands, rows=rows), "buckets")
     centres = places.groupBy("bucket").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
-    stars = places.join(centres, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    check = {"id": id, "text": text, "shingle": shingle, "percent": percent}
-    links = written(confirmed(written(stars, "pairs"), docs, **check), "confirmed")
+    crowded = written(places.join(centres, "bucket"), "crowded")
+    # The whole corpus is shuffled once, to fetch the texts that are compared.
+    wanted = crowded.select(F.col("id").alias("doc")).distinct().hint("merge")
+    texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text")).join(wanted, "doc", "left_semi")
+    texts = written(texts, "texts")
+    stars = written(crowded.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
+    links = written(confirmed(stars, texts, shingle=shingle, percent=percent), "confirmed")
     found = components(links)
 
-    crowded = places.join(centres.select("bucket"), "bucket")
     joined = crowded.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     mixed = joined.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     mixed = written(joined.join(mixed.where("low < high"), "bucket").select("band", "bucket", "id", "component_id"), "mixed")
-    rest = written(unlinked_candidates(mixed, nodes, percent=percent, band_rows=rows), "pairs")
-    if not rest.isEmpty():
-        # Pairs compared with a bucket's smallest document have been decided.
-        open_pairs = written(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
-        more = written(confirmed(open_pairs, docs, **check), "confirmed")
+    more = joining_links(mixed, nodes, texts, shingle=shingle, percent=percent, band_rows=rows)
+    more = written(more, "confirmed")
+    if not more.isEmpty():
         found = components(links.unionByName(more))
 
     part = nodes.select("set_key", F.col("id").alias("node")).join(
