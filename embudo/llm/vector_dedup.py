@@ -106,16 +106,12 @@ def compare(leaves: DataFrame, nodes: DataFrame, *, cosine: float, block: int =
         if i != j:
             near &= own[:, None] != own
         a, b = np.nonzero(near)
-        # Leaves before this one, padded with numbers that equal no other row's.
+        # Pairs that also meet in an earlier leaf have been counted there.
         earlier = [[x for x in item if x < leaf] for item in table["leaves"].to_pylist()]
-        width = max(map(len, earlier), default=0)
-        fresh = np.ones(len(a), bool)
-        if width and len(a):
-            index = {x: k for k, x in enumerate({x for item in earlier for x in item})}
-            held = np.array([[index[x] for x in item] + [-1 - k] * (width - len(item)) for k, item in enumerate(earlier)])
-            for start in range(0, len(a), 20_000):
-                left, right = held[a[start : start + 20_000]], held[b[start : start + 20_000]]
-                fresh[start : start + 20_000] = ~(left[:, :, None] == right[:, None, :]).any(axis=(1, 2))
+        column = {x: k for k, x in enumerate({x for item in earlier for x in item})}
+        member = np.zeros((len(ids), len(column)), np.float32)
+        member[np.repeat(np.arange(len(ids)), list(map(len, earlier))), [column[x] for item in earlier for x in item]] = 1
+        fresh = (member @ member.T)[a, b] == 0
         links = np.bincount(a[fresh], copies[b[fresh]], len(ids)).astype(np.int64)
         least, before = ids.copy(), None
         while before is None or (least != before).any():
