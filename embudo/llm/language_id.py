@@ -10,7 +10,6 @@ close to tell apart for its length, or when its halves are in two languages.
 from __future__ import annotations
 
 import math
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from embudo.llm.common import fold, read_table
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 """Byte map that turns ASCII digits, marks and controls into spaces."""
 BLOCK_BYTES = 65536
@@ -34,6 +32,11 @@ SHORT_BYTES = 300
 text as it is, and all languages would come out equal."""
 
 
+def has_letter(text: str) -> bool:
+    """Fractions, raised digits and Roman numerals are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def distinct_words(text: str) -> bytes:
     """The text's distinct words in order, in lower case, between spaces.
     Repetition says nothing about the language, so each word counts once."""
@@ -61,13 +64,14 @@ def learn_dictionaries(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
+    texts = F.approx_count_distinct(F.xxhash64("text"))  # copies are drawn together
     wanted = F.lit(False)
-    for name, count in labelled.groupBy("lang").count().collect():  # a row for each language
+    for name, count in labelled.groupBy("lang").agg(texts).collect():  # a row for each language
         wanted |= (F.col("lang") == name) & (draw < 2.0 * docs_per_language / count)
     drawn = labelled.where(wanted)
     sample = defaultdict(list)
     for row in drawn.distinct().toLocalIterator():
-        if LETTER.search(row["text"]) and len(sample[row["lang"]]) < 3 * docs_per_language:
+        if has_letter(row["text"]) and len(sample[row["lang"]]) < 3 * docs_per_language:
             sample[row["lang"]].append(distinct_words(row["text"])[: dictionary_bytes // 32])
     return {
         name: b"".join(sorted(parts, key=zlib.crc32)[:docs_per_language])[:dictionary_bytes]
@@ -106,7 +110,7 @@ class Encoders:
 
     def identify(self, text: str | None, min_margin: float, most_saved: float) -> tuple[str, float, bool]:
         """Language, score and whether the text is rejected."""
-        if not text or not self.names or not LETTER.search(text):
+        if not text or not self.names or not has_letter(text):
             return UNDETERMINED, 0.0, True
         content = distinct_words(text)
         sizes = self.sizes(content)

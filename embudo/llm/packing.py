@@ -59,6 +59,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.most = most
         self.plain = Tokenizer.from_file(path)
@@ -67,10 +68,15 @@ class ChunkEncoder:
         self.plain.normalizer = Sequence([])
         self.mark = int(self.ids_of([""])[0])
 
+    def may_lower(self, text: str) -> bool:
+        """Other scripts are left to the tokenizer, whose rules for them differ.
+        So are special tokens, which it looks for before it lowers a text."""
+        lowered = text.lower()
+        return is_latin(text) and not any(token in lowered for token in self.special)
+
     def encode(self, texts: list[str]) -> list[list[bytes]]:
         """For each text, the ids of its chunks as little-endian 32-bit numbers."""
-        # Other scripts are left to the tokenizer, whose rules for them differ.
-        chunks = [split_chunks(text.lower() if is_latin(text) else text) for text in texts]
+        chunks = [split_chunks(text.lower() if self.may_lower(text) else text) for text in texts]
         if len(self.known) > self.most:  # short chunks are the ones that recur
             self.known = {chunk: ids for chunk, ids in self.known.items() if len(chunk) <= 8}
         new = sorted(set().union(*chunks).difference(self.known))

@@ -54,13 +54,19 @@ def checked(tool: Column, arguments: Column, schemas: dict[str, dict]) -> Column
     """A struct of `arguments` in canonical JSON (null if they are no JSON) and
     `problems`."""
 
-    @F.udf("struct<arguments: string, problems: array<string>>")
-    def check(name, content):
+    def check_one(name: str | None, content: str | None) -> dict:
         try:
             value = json.loads(content or "")
+            return {"arguments": canonical(value), "problems": problems(value, schemas.get(name))}
         except ValueError:
-            return None, ["arguments: not JSON"]
-        return canonical(value), problems(value, schemas.get(name))
+            return {"arguments": None, "problems": ["arguments: not JSON"]}
+        except RecursionError:
+            return {"arguments": None, "problems": ["arguments: nested too deeply"]}
+
+    @F.arrow_udf("struct<arguments: string, problems: array<string>>")
+    def check(names: pa.Array, contents: pa.Array) -> pa.Array:
+        kind = pa.struct([("arguments", pa.string()), ("problems", pa.list_(pa.string()))])
+        return pa.array(map(check_one, names.to_pylist(), contents.to_pylist()), kind)
 
     return check(tool, arguments)
 

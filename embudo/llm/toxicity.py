@@ -150,6 +150,8 @@ class Network:
                 own = sorted(own, key=lambda part: -np.sort(signal[part])[-2:].sum())[: -(-len(own) // 3)]
             spans += own
             y += [label] * len(own)
+        if not spans:
+            return  # nothing to learn from
         y = np.array(y, np.float32)
         positive = max(1.0, float(y.sum()))
         weight = np.where(y > 0, np.clip((len(y) - positive) / positive, 0.2, 5.0), 1.0).astype(np.float32)
