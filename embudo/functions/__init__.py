@@ -5,6 +5,7 @@ from embudo.functions.labels import band, growth_pct, growth_status, money_text,
 from embudo.functions.numbers import (
     amount_value,
     count_value,
+    exact_sum,
     has_number_words,
     parse_number,
     words_to_number,
@@ -12,7 +13,7 @@ from embudo.functions.numbers import (
 from embudo.functions.text import null_if_token, split_words, strip_unicode_space
 
 __all__ = [
-    "amount_value", "band", "count_value", "growth_pct", "growth_status",
+    "amount_value", "band", "count_value", "exact_sum", "growth_pct", "growth_status",
     "has_number_words", "money_text", "null_if_token", "parse_close_date",
     "parse_number", "ratio", "split_words", "strip_unicode_space", "words_to_number",
 ]

@@ -6,7 +6,7 @@ functions), so it runs inside whole-stage code generation without Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from embudo.functions.text import split_words, sql_text
@@ -135,6 +135,19 @@ def amount_value(col: Column | str) -> Column:
     return F.coalesce(amount_reading(col), F.lit(0.0))
 
 
+def exact_sum(col: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of a double column (an aggregate, or a window sum), the same in any order of rows,
+    so that equal totals tie. Amounts count to nine decimals; those from 10^18 on,
+    beyond the range of decimals, are added as doubles. Null if all are null."""
+    c = F.col(col) if isinstance(col, str) else col
+    usual = F.abs(c) < 1e18
+    total, large = F.sum(F.when(usual, c).cast("decimal(28,9)")), F.sum(F.when(~usual, c))
+    if over is not None:
+        total, large = total.over(over), large.over(over)
+    total = total.cast("double")
+    return F.when(total.isNull(), large).when(large.isNull(), total).otherwise(total + large)
+
+
 def count_value(col: Column | str) -> Column:
     """Cleaned count: the text as a number, else 0 ('Sin datos', words, null)."""
     return F.coalesce(parse_number(col), F.lit(0.0))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embudo.functions.labels import growth_pct
+from embudo.functions.numbers import exact_sum
 
 
 def occurring_values(df: DataFrame, col: str) -> list[int]:
@@ -26,7 +27,7 @@ def period_columns(df: DataFrame, keys: Sequence[str], period: str, value: str,
     one shuffle) rather than a pivot, which would aggregate twice.
     """
     aggs = [
-        F.coalesce(F.sum(F.when(F.col(period) == p, F.col(value))), F.lit(0.0)).alias(f"{prefix}{p}")
+        F.coalesce(exact_sum(F.when(F.col(period) == p, F.col(value))), F.lit(0.0)).alias(f"{prefix}{p}")
         for p in periods
     ]
     return df.groupBy(*keys).agg(*aggs)

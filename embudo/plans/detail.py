@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
-from embudo.functions import band, null_if_token
+from embudo.functions import band, exact_sum, null_if_token
 from embudo.operators.numbering import number_by_buckets, quantile_cuts
 from embudo.operators.ranking import top_n
 from embudo.plans.cleaning import CLEANED_CTES_SQL, clean
@@ -77,12 +77,12 @@ def zone_totals(converted: DataFrame) -> DataFrame:
     the totals are joined back to, so Spark computes the dedup shuffle once and
     reuses it for both, instead of deduplicating the export a second time."""
     rows = converted.where(F.col(SEQ).isNotNull()) if SEQ in converted.columns else converted
-    return rows.groupBy("Zona").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    return rows.groupBy("Zona").agg(exact_sum("Importe_MXN").alias("IngresoTotal"))
 
 
 def leading_zones(converted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The `top_zones` zones with the most MXN, ties by zone name; `posicion` 1..n."""
-    order = [F.round("IngresoTotal", 4).desc(), F.col("Zona").asc()]
+    order = [F.col("IngresoTotal").desc(), F.col("Zona").asc()]
     return top_n(zone_totals(converted), order, settings.top_zones).select("posicion", "Zona", "IngresoTotal")
 
 

@@ -10,31 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from embudo.functions import strip_unicode_space
+from embudo.functions import exact_sum, strip_unicode_space
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame
 
-_EXACT = "decimal(38,6)"
-
-
 def won_back(detail: DataFrame, before: int = 2022, gap: int = 2023, after: int = 2024) -> DataFrame:
     """Companies with revenue in the years `before` and `after` but none in
     `gap`, all zones taken together: one row per zone with revenue in `after`,
     with the zone's revenue of both years.
 
     The window runs over one aggregated row per zone of a company."""
-    amount, year = F.col("Importe_MXN").cast(_EXACT), F.col("AnoCierre")
+    amount, year = F.col("Importe_MXN"), F.col("AnoCierre")
     years = {f"Importe_{y}": y for y in (before, gap, after)}
     per_zone = (
         detail.where(F.col("IdEmpresa").isNotNull() & year.isin(*years.values()))
         .groupBy("Zona", "IdEmpresa")
-        .agg(*(F.sum(F.when(year == y, amount).otherwise(F.lit(0).cast(_EXACT))).alias(name) for name, y in years.items()))
+        .agg(*(F.coalesce(exact_sum(F.when(year == y, amount)), F.lit(0.0)).alias(name) for name, y in years.items()))
     )
     company = Window.partitionBy("IdEmpresa")
-    had = {y: F.sum(name).over(company) > 0 for name, y in years.items()}
+    had = {y: exact_sum(name, company) > 0 for name, y in years.items()}
     return (
         per_zone.withColumn("_embudo_back", had[before] & ~had[gap] & had[after])
         .where(F.col("_embudo_back") & (F.col(f"Importe_{after}") > 0))
-        .select("Zona", "IdEmpresa", *(F.col(f"Importe_{y}").cast("double").alias(f"Importe_{y}") for y in (before, after)))
+        .select("Zona", "IdEmpresa", f"Importe_{before}", f"Importe_{after}")
     )
 
 
@@ -46,7 +43,7 @@ def quarter_streaks(detail: DataFrame) -> DataFrame:
     quarters = (
         detail.where(F.col("IdPropietario").isNotNull())
         .groupBy("IdPropietario", (F.col("AnoCierre") * 4 + F.col("TrimestreCierre")).alias("_embudo_q"))
-        .agg((F.sum(F.col("Importe_MXN").cast(_EXACT)) > 0).alias("_embudo_sold"))
+        .agg((exact_sum("Importe_MXN") > 0).alias("_embudo_sold"))
         .select("IdPropietario", F.when(F.col("_embudo_sold"), F.col("_embudo_q")).alias("_embudo_q"))
     )
     # Quarters in a row differ from their position by the same number.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, Settings
-from embudo.functions import growth_pct
+from embudo.functions import exact_sum, growth_pct
 from embudo.operators.periods import period_columns
 from embudo.operators.ranking import top_n
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, present, with_folio, zone_totals
@@ -29,7 +29,7 @@ from embudo.sources.tables import read_opportunities
 def best_zone_of(detail: DataFrame, year: int) -> DataFrame:
     """The zone with the most MXN revenue closed in `year` (one row or none)."""
     col = f"Importe_{year}"
-    totals = detail.where(F.col("AnoCierre") == year).groupBy("Zona").agg(F.sum("Importe_MXN").alias(col))
+    totals = detail.where(F.col("AnoCierre") == year).groupBy("Zona").agg(exact_sum("Importe_MXN").alias(col))
     return top_n(totals, [F.col(col).desc(), F.col("Zona").asc()], 1).select("Zona", col)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT, Settings
-from embudo.functions import ratio
+from embudo.functions import exact_sum, ratio
 from embudo.operators.numbering import number_rows
 from embudo.operators.tiers import tercile_classes
 from embudo.plans.detail import DETAIL_CTES_SQL, detail_frame, with_folio
@@ -29,14 +29,14 @@ def density(detail: DataFrame, keys: list[str]) -> DataFrame:
     ids, repeats counted) and their ratio DensidadIngreso per key."""
     return (
         detail.groupBy(*keys)
-        .agg(F.sum("Importe_MXN").alias("IngresoTotal"), F.count("IdOportunidad").alias("Oportunidades"))
+        .agg(exact_sum("Importe_MXN").alias("IngresoTotal"), F.count("IdOportunidad").alias("Oportunidades"))
         .withColumn("DensidadIngreso", ratio("IngresoTotal", "Oportunidades"))
     )
 
 
 def zone_density_of(detail: DataFrame) -> DataFrame:
     ranked = density(detail, ["Zona"])
-    w = Window.orderBy(F.round("IngresoTotal", 4).desc(), F.col("Zona").asc())
+    w = Window.orderBy(F.col("IngresoTotal").desc(), F.col("Zona").asc())
     return ranked.select(
         F.row_number().over(w).alias("posicion"), "Zona", "IngresoTotal", "Oportunidades", "DensidadIngreso"
     )
@@ -49,21 +49,21 @@ def company_density_of(detail: DataFrame) -> DataFrame:
 def ranked_companies(per_company: DataFrame) -> DataFrame:
     """Density rows of companies, numbered by revenue; ties by folio number."""
     per_company = per_company.withColumn("_embudo_folio_n", folio_number("FolioEmpresa"))
-    order = [F.round("IngresoTotal", 4).desc(), F.col("_embudo_folio_n").asc()]
+    order = [F.col("IngresoTotal").desc(), F.col("_embudo_folio_n").asc()]
     return number_rows(per_company, order, "posicion").select(
         "posicion", "FolioEmpresa", "IdEmpresa", "IngresoTotal", "Oportunidades", "DensidadIngreso"
     )
 
 
 def owner_tiers_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    totals = detail.groupBy("FolioPropietario", "IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    totals = detail.groupBy("FolioPropietario", "IdPropietario").agg(exact_sum("Importe_MXN").alias("IngresoTotal"))
     return ranked_owners(totals, settings)
 
 
 def ranked_owners(totals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Owner totals with their tercile class, numbered by revenue; ties by folio number."""
     tiers = tercile_classes(totals, "IngresoTotal", "Clasificacion", settings.tier_labels)
-    w = Window.orderBy(F.round("IngresoTotal", 4).desc(), folio_number("FolioPropietario").asc())
+    w = Window.orderBy(F.col("IngresoTotal").desc(), folio_number("FolioPropietario").asc())
     return tiers.select(
         F.row_number().over(w).cast("bigint").alias("posicion"),
         "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion",
@@ -86,7 +86,7 @@ def company_density(spark: SparkSession, root: str) -> DataFrame:
 
 def owner_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Total MXN per owner folio and its tercile class Bajo, Medio or Top."""
-    totals = detail_frame(spark, root).groupBy("IdPropietario").agg(F.sum("Importe_MXN").alias("IngresoTotal"))
+    totals = detail_frame(spark, root).groupBy("IdPropietario").agg(exact_sum("Importe_MXN").alias("IngresoTotal"))
     return ranked_owners(with_folio(totals, read_opportunities(spark, root), "Propietario"))
 
 

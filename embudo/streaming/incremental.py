@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
-from embudo.functions import null_if_token
+from embudo.functions import exact_sum, null_if_token
 from embudo.operators.dedup import with_digest
 from embudo.operators.numbering import number_by_buckets
 from embudo.operators.ranking import top_n
@@ -95,9 +95,9 @@ def add_batch(batch: DataFrame, batch_id: int, rates: DataFrame, root: str, sett
         ids = _together(known, put(new_ids(batch, known, settings), "ids"))
         wanted = [name for name in DETAIL_COLUMNS if name != "ClasificacionZona"]
         rows = put(with_folios(convert(cleaned, rates, settings), ids, settings).select(SEQ, *wanted, "digest"), "rows")
-        revenue = put(rows.groupBy("Zona").agg(F.sum("Importe_MXN").alias("revenue")), "zones")
-        totals = _together(_stored(spark, folders, "zones"), revenue).groupBy("Zona").agg(F.sum("revenue").alias("revenue"))
-        leading = top_n(totals, [F.round("revenue", 4).desc(), F.col("Zona")], settings.top_zones)
+        revenue = put(rows.groupBy("Zona").agg(exact_sum("Importe_MXN").alias("revenue")), "zones")
+        totals = _together(_stored(spark, folders, "zones"), revenue).groupBy("Zona").agg(exact_sum("revenue").alias("revenue"))
+        leading = top_n(totals, [F.col("revenue").desc(), F.col("Zona")], settings.top_zones)
         put(leading.select("posicion", "Zona"), "leading_zones")
 
     publish_folder(spark, root, batch_id, write)

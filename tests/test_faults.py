@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from embudo.config import REQUIRED_COLUMNS
 from embudo.functions.numbers import count_value
 from embudo.operators.tiers import tercile_classes
-from embudo.plans import breakdowns, detail, growth, questions, summaries
+from embudo.plans import breakdowns, detail, follow_up, growth, questions, summaries
 from embudo.sources.export_files import read_file_lines
 from embudo.sources.rates import with_rate
 from embudo.streaming.ingest import file_ingest_stream, read_ingested
@@ -101,3 +101,25 @@ def test_tercile_edges_do_not_see_rounding_noise(spark):
     df = spark.createDataFrame([(0.1 + 0.2,), (0.3,), (1.0,), (2.0,), (3.0,), (4.0,)], "v double")
     classes = {row.v: row.c for row in tercile_classes(df, "v", "c", ("a", "b", "c")).collect()}
     assert classes[0.1 + 0.2] == classes[0.3]
+
+
+def test_equal_revenue_ties_in_any_row_order(spark, tmp_path):
+    amounts = ["0.1", "0.2", "0.3", "1e15"]
+    rows = [
+        {"Zona": f"Zona {zone}", "IdEmpresa": f"EMP-{zone}", "Importe": amounts[(i * (1 + 2 * (zone % 2)) + zone) % 4],
+         "FechaCierre": f"01/02/{year} 10:00"}
+        for year in (2023, 2024) for i in range(4) for zone in range(8)
+    ]
+    root = save(spark, tmp_path, rows)
+    assert questions.best_zone_in_year(spark, root).first().Zona == "Zona 0"
+    assert questions.top_client_in_weakest_zone(spark, root).first().Zona == "Zona 0"
+    growing = questions.fastest_growing_companies(spark, root).orderBy("posicion").collect()
+    assert [row.IdEmpresa for row in growing] == [f"EMP-{zone}" for zone in range(8)]
+
+
+def test_follow_up_lists_take_any_amount(spark, tmp_path):
+    rows = [{"IdEmpresa": "EMP-1", "IdPropietario": "PRO-1", "Importe": amount, "FechaCierre": f"01/02/{year} 10:00", "Zona": zone}
+            for year, amount, zone in ((2022, "1e40", "A"), (2023, "0.1", "A"), (2023, "0.2", "B"), (2023, "-0.3", "C"), (2024, "5", "A"))]
+    root = save(spark, tmp_path, rows)
+    assert [row.Importe_2022 for row in follow_up.company_reactivation(spark, root).collect()] == [1e40]
+    assert [row.racha for row in follow_up.owner_quarter_streaks(spark, root).collect()] == [1]
