@@ -6,7 +6,9 @@ import math
 import duckdb
 import pytest
 
-from embudo.plans import breakdowns, cleaning, detail, files, follow_up, growth, publish, quarantine, questions, summaries
+from embudo.plans import (
+    breakdowns, cleaning, cubes, deals, detail, files, follow_up, growth, publish, quarantine, questions, summaries,
+)
 from embudo.streaming import ingest
 
 PAIRS = {
@@ -62,6 +64,11 @@ PAIRS = {
     "company_reactivation": (follow_up.company_reactivation, follow_up.COMPANY_REACTIVATION_SQL),
     "owner_quarter_streaks": (follow_up.owner_quarter_streaks, follow_up.OWNER_QUARTER_STREAKS_SQL),
     "company_id_variants": (follow_up.company_id_variants, follow_up.COMPANY_ID_VARIANTS_SQL),
+    "opportunity_history": (deals.opportunity_history, deals.OPPORTUNITY_HISTORY_SQL),
+    "reentered_opportunities": (deals.reentered_opportunities, deals.REENTERED_OPPORTUNITIES_SQL),
+    "owner_handovers": (deals.owner_handovers, deals.OWNER_HANDOVERS_SQL),
+    "dashboard_cube": (cubes.dashboard_cube, cubes.DASHBOARD_CUBE_SQL),
+    "revenue_change_drivers": (cubes.revenue_change_drivers, cubes.REVENUE_CHANGE_DRIVERS_SQL),
     "quarantine_load": (quarantine.quarantine_load, quarantine.QUARANTINE_LOAD_SQL),
     "export_file_summary": (files.export_file_summary, files.EXPORT_FILE_SUMMARY_SQL),
     "report_bundle": (publish.report_bundle, publish.REPORT_BUNDLE_SQL),
