@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embudo.operators.numbering import number_rows
+
+_VALUE, _PLACE, _ALL = "_embudo_value", "_embudo_place", "_embudo_all"
+
 
 def tercile_classes(df: DataFrame, value: str, out: str, labels: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
@@ -24,34 +28,29 @@ def tercile_classes(df: DataFrame, value: str, out: str, labels: Sequence[str],
     exactly when x_0 = x_ceil(m/3), x_floor(m/3) = x_ceil(2m/3) or
     x_floor(2m/3) = x_m.
 
-    Meant for per-entity aggregates (owners, years); each `by` group is ranked
-    in one window partition.
+    Rows are numbered by value in range partitions, so no task sees them all;
+    the edges are read off by position. `by` must have few distinct values, such
+    as years.
     """
     # Sums of doubles depend on the order of rows in their last digits.
-    rounded = F.round(value, 4)
-    ordered = Window.partitionBy(*by).orderBy(rounded.asc())
-    whole = Window.partitionBy(*by)
-    pos, r, m = "_embudo_pos", "_embudo_r", "_embudo_m"
-    ranked = (
-        df.withColumn(pos, F.row_number().over(ordered) - 1)
-        .withColumn(r, F.rank().over(ordered) - 1)
-        .withColumn(m, F.count(F.lit(1)).over(whole) - 1)
+    held, by = df.withColumns({_VALUE: F.round(value, 4), _ALL: F.lit(0)}), [*by, _ALL]
+    numbered = number_rows(held, [_VALUE], _PLACE, by)
+    m = F.col("_embudo_m")
+    positions = [F.lit(0), F.floor((m + 2) / 3), F.floor(m / 3), F.floor((2 * m + 2) / 3), F.floor(2 * m / 3), m]
+    counted = numbered.groupBy(*by).agg((F.count(F.lit(1)) - 1).alias("_embudo_m"))
+    places = numbered.select(*by, _PLACE, F.col(_VALUE).alias("_embudo_edge"))
+    edges = _joined(places, counted, by).groupBy(*by).agg(
+        *[F.max(F.when(F.col(_PLACE) == at + 1, F.col("_embudo_edge"))).alias(f"_embudo_x{i}") for i, at in enumerate(positions)]
     )
+    x = [F.col(f"_embudo_x{i}") for i in range(len(positions))]
+    degenerate = (x[0] == x[1]) | (x[2] == x[3]) | (x[4] == x[5])
+    cls = F.when(F.col(_VALUE) <= x[2], labels[0]).when(F.col(_VALUE) <= x[4], labels[1]).otherwise(labels[2])
+    edge_error = F.raise_error(F.lit(f"tercile edges of {value} are not unique; cannot cut into three classes"))
+    return _joined(numbered, edges, by).select(*df.columns, F.when(degenerate, edge_error).otherwise(cls).alias(out))
 
-    def value_at(index):
-        return F.max(F.when(F.col(pos) == index, rounded)).over(whole)
 
-    mm = F.col(m)
-    lowest, highest = F.min(rounded).over(whole), F.max(rounded).over(whole)
-    degenerate = (
-        (lowest == value_at(F.floor((mm + 2) / 3)))
-        | (value_at(F.floor(mm / 3)) == value_at(F.floor((2 * mm + 2) / 3)))
-        | (value_at(F.floor(2 * mm / 3)) == highest)
-    )
-    cls = (
-        F.when(3 * F.col(r) <= mm, F.lit(labels[0]))
-        .when(3 * F.col(r) <= 2 * mm, F.lit(labels[1]))
-        .otherwise(F.lit(labels[2]))
-    )
-    edge_error = F.raise_error(F.lit(f"tercile edges of {value} are not unique; cannot cut into three classes"))
-    return ranked.withColumn(out, F.when(degenerate, edge_error).otherwise(cls)).drop(pos, r, m)
+def _joined(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Adds to each row the one row of its group. There are few groups."""
+    same = groups.select(*[F.col(b).alias(f"_embudo_by_{b}") for b in by], *[c for c in groups.columns if c not in by])
+    match = [rows[b].eqNullSafe(same[f"_embudo_by_{b}"]) for b in by]
+    return rows.join(F.broadcast(same), match).drop(*[f"_embudo_by_{b}" for b in by])

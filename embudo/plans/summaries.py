@@ -1,9 +1,9 @@
 """Revenue density per zone and company, and owner tiers, ranked by revenue.
 
 Each summary is one partial/final hash aggregate over the detail rows. Zones
-and owners are small business domains, ranked with an ordinary window;
-companies can number in the millions and are ranked with the distributed
-numbering of `embudo.operators.numbering`.
+are a small business domain, ranked with an ordinary window; companies and owners
+can number in the millions and are ranked with the distributed numbering of
+`embudo.operators.numbering`.
 """
 
 from __future__ import annotations
@@ -63,10 +63,9 @@ def owner_tiers_of(detail: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 def ranked_owners(totals: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Owner totals with their tercile class, numbered by revenue; ties by folio number."""
     tiers = tercile_classes(totals, "IngresoTotal", "Clasificacion", settings.tier_labels)
-    w = Window.orderBy(F.col("IngresoTotal").desc(), folio_number("FolioPropietario").asc())
-    return tiers.select(
-        F.row_number().over(w).cast("bigint").alias("posicion"),
-        "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion",
+    order = [F.col("IngresoTotal").desc(), folio_number("FolioPropietario").asc()]
+    return number_rows(tiers, order, "posicion").select(
+        "posicion", "FolioPropietario", "IdPropietario", "IngresoTotal", "Clasificacion"
     )
 
 
