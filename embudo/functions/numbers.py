@@ -66,7 +66,8 @@ def words_to_number(col: Column | str) -> Column:
     Other words are ignored. Left to right: a unit or tens word adds to the
     running group; 'hundred' multiplies the group (1 if empty) by 100;
     'thousand', 'million', 'billion' multiply the group (1 if empty) and add it
-    to the total. Digit words after 'point' are the decimals. Null when the
+    to the total. Digit words after 'point' are the decimals; all other words
+    count there as before it ('two point five million' is 2000000.5). Null when the
     phrase has no number word, repeats a scale word or 'point', or overflows.
 
     One fold over the phrase's number words carries the total, the running
@@ -85,11 +86,11 @@ def words_to_number(col: Column | str) -> Column:
         bit = F.coalesce(F.try_element_at(bits, w), F.lit(0))
         unit = F.try_element_at(units, w)
         new_total = F.when(
-            ~after_point & F.map_contains_key(scales, w),
+            F.map_contains_key(scales, w),
             F.try_add(total, F.try_multiply(group(cur), F.try_element_at(scales, w))),
         ).otherwise(total)
         new_cur = (
-            F.when(after_point, cur)
+            F.when(after_point & (unit < 10), cur)
             .when(unit.isNotNull(), F.try_add(cur, unit))
             .when(w == F.lit(HUNDRED), F.try_multiply(group(cur), F.lit(100).cast("bigint")))
             .when(F.map_contains_key(scales, w), zero)

@@ -204,16 +204,15 @@ WITH tok AS (
     WHEN len(list_filter(ws, lambda w: w = 'thousand')) > 1 OR len(list_filter(ws, lambda w: w = 'million')) > 1
       OR len(list_filter(ws, lambda w: w = 'billion')) > 1 OR len(list_filter(ws, lambda w: w = 'point')) > 1 THEN NULL
     ELSE list_reduce(ws, lambda a, w: CASE
-      WHEN a.p THEN {{'t': a.t, 'c': a.c, 'p': true,
-                      'd': a.d || coalesce(CASE WHEN (CASE w {_UNIT_CASE} END) < 10
-                                                THEN (CASE w {_UNIT_CASE} END)::VARCHAR END, '')}}
+      WHEN a.p AND (CASE w {_UNIT_CASE} END) < 10
+        THEN {{'t': a.t, 'c': a.c, 'p': true, 'd': a.d || (CASE w {_UNIT_CASE} END)::VARCHAR}}
       WHEN w = 'point' THEN {{'t': a.t, 'c': a.c, 'p': true, 'd': a.d}}
-      WHEN w = 'hundred' THEN {{'t': a.t, 'c': (CASE WHEN a.c = 0 THEN 1 ELSE a.c END) * 100, 'p': false, 'd': a.d}}
+      WHEN w = 'hundred' THEN {{'t': a.t, 'c': (CASE WHEN a.c = 0 THEN 1 ELSE a.c END) * 100, 'p': a.p, 'd': a.d}}
       WHEN w IN ('thousand', 'million', 'billion') THEN {{
         't': a.t + (CASE WHEN a.c = 0 THEN 1 ELSE a.c END)
                    * (CASE w WHEN 'thousand' THEN 1000 WHEN 'million' THEN 1000000 ELSE 1000000000 END),
-        'c': 0::HUGEINT, 'p': false, 'd': a.d}}
-      ELSE {{'t': a.t, 'c': a.c + (CASE w {_UNIT_CASE} END), 'p': false, 'd': a.d}}
+        'c': 0::HUGEINT, 'p': a.p, 'd': a.d}}
+      ELSE {{'t': a.t, 'c': a.c + (CASE w {_UNIT_CASE} END), 'p': a.p, 'd': a.d}}
     END, {{'t': 0::HUGEINT, 'c': 0::HUGEINT, 'p': false, 'd': ''}}) END AS st
   FROM words
 ), repaired AS (

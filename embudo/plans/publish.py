@@ -104,8 +104,8 @@ def publish(spark: SparkSession, writers: dict[str, Callable[[str], None]], root
     """Publishes datasets as `<root>/<name>`, all or none. Returns the paths.
 
     Each writer gets a path in a new folder. When all have succeeded, their
-    datasets are moved into place; if one fails, the new folder is removed and
-    earlier outputs stay as they were. Replaced outputs are kept under
+    datasets are moved into place; if one fails, or a move does, the new folder is
+    removed and earlier outputs are as they were. Replaced outputs are kept under
     `<root>/_replaced-<run>`, for the caller to remove."""
     new_path = spark._jvm.org.apache.hadoop.fs.Path
     base, run = root.rstrip("/"), uuid.uuid4().hex
@@ -123,10 +123,20 @@ def publish(spark: SparkSession, writers: dict[str, Callable[[str], None]], root
     except BaseException:
         fs.delete(new_path(attempt), True)
         raise
-    for name in writers:
-        if fs.exists(new_path(f"{base}/{name}")):
-            move(f"{base}/{name}", f"{replaced}/{name}")
-        move(f"{attempt}/{name}", f"{base}/{name}")
+    moved: list[tuple[str, str]] = []
+    try:
+        for name in writers:
+            steps = [(f"{attempt}/{name}", f"{base}/{name}")]
+            if fs.exists(new_path(f"{base}/{name}")):
+                steps.insert(0, (f"{base}/{name}", f"{replaced}/{name}"))
+            for source, target in steps:
+                move(source, target)
+                moved.append((source, target))
+    except BaseException:
+        for source, target in reversed(moved):
+            move(target, source)
+        fs.delete(new_path(attempt), True)
+        raise
     fs.delete(new_path(attempt), True)
     return {name: f"{base}/{name}" for name in writers}
 

@@ -46,9 +46,8 @@ def words_value(text):
     digits = ""
     after = False
     for w in known:
-        if after:
-            if w in UNITS and UNITS[w] < 10:
-                digits += str(UNITS[w])
+        if after and w in UNITS and UNITS[w] < 10:
+            digits += str(UNITS[w])
         elif w == "point":
             after = True
         elif w in UNITS:

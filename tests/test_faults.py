@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from embudo.config import REQUIRED_COLUMNS
-from embudo.functions.numbers import count_value
+from embudo.functions.numbers import count_value, words_to_number
 from embudo.operators.tiers import tercile_classes
 from embudo.plans import breakdowns, detail, follow_up, growth, questions, summaries
 from embudo.sources.export_files import read_file_lines
@@ -123,3 +123,9 @@ def test_follow_up_lists_take_any_amount(spark, tmp_path):
     root = save(spark, tmp_path, rows)
     assert [row.Importe_2022 for row in follow_up.company_reactivation(spark, root).collect()] == [1e40]
     assert [row.racha for row in follow_up.owner_quarter_streaks(spark, root).collect()] == [1]
+
+
+def test_scale_words_count_after_the_point(spark):
+    phrases = {"two point five million": 2000000.5, "two point five": 2.5, "one hundred point twenty five": 120.5, "point five point": None}
+    rows = spark.createDataFrame([(phrase,) for phrase in phrases], "text string")
+    assert [row[0] for row in rows.select(words_to_number("text")).collect()] == list(phrases.values())

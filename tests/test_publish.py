@@ -79,3 +79,14 @@ def test_header_names_may_be_quoted(spark):
     )
     found = parse_lines(lines, required=("Importe", "Zona"), extras=("Nota, interna",))
     assert [tuple(row) for row in found.select(F.col("Importe"), "Zona", "`Nota, interna`").collect()] == [("5", "Norte", "x, y")]
+
+
+def test_a_failed_move_puts_earlier_outputs_back(spark, tmp_path):
+    put = lambda value: spark.range(value, value + 1).write.parquet
+    publish.publish(spark, {"a": put(1), "b": put(1)}, str(tmp_path))
+    blocked = {"a": put(2), "b": put(2), "c/d": put(2)}
+    (tmp_path / "c").write_text("a file where the last output needs a folder")
+    with pytest.raises(Exception):
+        publish.publish(spark, blocked, str(tmp_path))
+    assert [spark.read.parquet(f"{tmp_path}/{name}").first().id for name in "ab"] == [1, 1]
+    assert not [path for path in tmp_path.iterdir() if path.name.startswith("_attempt")]
