@@ -28,10 +28,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each group of identical texts; rows without text are one group."""
     return without_copies(docs)
 
 
 def without_close_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each group of texts that share most of their five-word sequences."""
     return without_near_copies(docs)
 
 
