@@ -97,7 +97,8 @@ def csv_fields(line: F.Column, width: int) -> F.Column:
     """The fields of a CSV line, as an array of `width` texts."""
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    # Taken from `parsed` itself, each field would have the line parsed again.
+    return F.transform(F.array(parsed), lambda fields: F.array(*[fields[f"c{i}"] for i in range(width)]))[0]
 
 
 def parse_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS,
