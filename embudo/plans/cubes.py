@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from embudo.config import DEFAULT, Settings
 from embudo.functions import exact_sum
@@ -16,6 +20,7 @@ from embudo.session import scratch_dir
 
 FILTERS = ("Zona", "AnoCierre", "RangoImporte", "TipoDivisaAjuste", "Participantes")
 DRIVERS = ("Zona", "RangoImporte", "TipoDivisaAjuste", "IdPropietario")
+SUBSETS = [chosen for size in range(len(FILTERS) + 1) for chosen in combinations(FILTERS, size)]
 
 
 def fixed_names(attributes: Sequence[str]) -> Column:
@@ -25,24 +30,65 @@ def fixed_names(attributes: Sequence[str]) -> Column:
     return F.when(names == "", "total").otherwise(names)
 
 
+def in_subsets(cells: DataFrame, figures: Callable[[tuple[str, ...]], dict[str, Column]]) -> DataFrame:
+    """Every row once for each subset of the filters: `nivel`, the filters (null
+    unless in the subset) and the figures that count there."""
+    kinds, rows = dict(cells.dtypes), []
+    for chosen in SUBSETS:
+        filters = [(F.col(name) if name in chosen else F.lit(None).cast(kinds[name])).alias(name) for name in FILTERS]
+        values = [value.alias(name) for name, value in figures(chosen).items()]
+        rows.append(F.struct(F.lit("+".join(chosen) or "total").alias("nivel"), *filters, *values))
+    return cells.select(F.inline(F.array(*rows)))
+
+
+def first_in_groups(rows: pa.Table) -> pa.Table:
+    """The filters of each row of (key, filters) and `first`: bit n is set if no
+    earlier row has the same key and the same values in the n-th subset."""
+    codes = [column.combine_chunks().dictionary_encode("encode").indices.to_numpy(zero_copy_only=False).astype("int64") for column in rows.columns]
+    key, filters = codes[0], dict(zip(FILTERS, codes[1:]))
+    groups, first = {}, np.zeros(len(key), "int64")
+    for number, chosen in enumerate(SUBSETS):
+        # Numbers of groups are below the number of rows, so the products stay small.
+        wider = groups[chosen[:-1]] * (filters[chosen[-1]].max() + 1) + filters[chosen[-1]] if chosen else key
+        groups[chosen] = pd.factorize(wider)[0]
+        found = np.maximum.accumulate(groups[chosen])
+        first |= np.diff(found, prepend=-1) << number
+    return rows.select(FILTERS).append_column("first", pa.array(first))
+
+
+def distinct_holders(detail: DataFrame, key: str, out: str, bucket_rows: int = 200_000) -> DataFrame:
+    """In how many groups' rows each key occurs, as parts to be summed up per group.
+
+    A key counts for a group in the first of its rows there. All rows of a key are
+    looked through together, in buckets of about `bucket_rows`, and are multiplied
+    only after they are counted per full combination of filters. A key never has
+    more rows than there are such combinations."""
+    parts = max(detail.count() // bucket_rows, int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = detail.where(F.col(key).isNotNull()).select(key, *FILTERS).distinct()
+    kinds = StructType([*detail.select(*FILTERS).schema, StructField("first", LongType())])
+    found = pairs.groupBy(F.pmod(F.xxhash64(key), F.lit(parts))).applyInArrow(first_in_groups, kinds)
+    counts = {chosen: f"_embudo_n{number}" for number, chosen in enumerate(SUBSETS)}
+    cells = found.groupBy(*FILTERS).agg(*[F.sum(F.getbit("first", F.lit(n)).cast("long")).alias(name) for n, name in enumerate(counts.values())])
+    return in_subsets(cells, lambda chosen: {out: F.col(counts[chosen])})
+
+
 def dashboard_figures(detail: DataFrame) -> DataFrame:
     """Rows, opportunities, companies, owners and revenue for every combination of
     dashboard filters, with `nivel` naming the filters that are set.
 
-    Rows are summed per full combination, company and owner before the 32
-    groupings multiply them."""
-    summed = detail.groupBy(*FILTERS, "IdEmpresa", "IdPropietario").agg(
+    Rows are summed per full combination before the 32 groupings multiply them.
+    `detail` is read three times."""
+    sums = ("filas", "Oportunidades", "ingreso")
+    cells = detail.groupBy(*FILTERS).agg(
         F.count(F.lit(1)).alias("filas"), F.count("IdOportunidad").alias("Oportunidades"), exact_sum("Importe_MXN").alias("ingreso")
     )
-    figures = summed.cube(*FILTERS).agg(
-        fixed_names(FILTERS).alias("nivel"),
-        F.sum("filas").alias("filas"),
-        F.sum("Oportunidades").alias("Oportunidades"),
-        F.count_distinct("IdEmpresa").alias("companias"),
-        F.count_distinct("IdPropietario").alias("propietarios"),
+    parts = in_subsets(cells, lambda chosen: {name: F.col(name) for name in sums})
+    for key, out in (("IdEmpresa", "companias"), ("IdPropietario", "propietarios")):
+        parts = parts.unionByName(distinct_holders(detail, key, out), allowMissingColumns=True)
+    return parts.groupBy("nivel", *FILTERS).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("filas", "Oportunidades", "companias", "propietarios")],
         exact_sum("ingreso").alias("IngresoTotal"),
     )
-    return figures.select("nivel", *FILTERS, "filas", "Oportunidades", "companias", "propietarios", "IngresoTotal")
 
 
 def change_drivers(detail: DataFrame, settings: Settings = DEFAULT, least_percent: int = 1) -> DataFrame:
@@ -84,7 +130,10 @@ def change_drivers(detail: DataFrame, settings: Settings = DEFAULT, least_percen
 def dashboard_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the dashboard's table of key figures, replacing an earlier one, and
     returns it."""
-    found = dashboard_figures(detail_frame(spark, root))
+    detail = detail_frame(spark, root).select(*FILTERS, "IdOportunidad", "IdEmpresa", "IdPropietario", "Importe_MXN")
+    path = scratch_dir(spark, "cube-detail")
+    detail.write.parquet(path)
+    found = dashboard_figures(spark.read.schema(detail.schema).parquet(path))
     paths = publish(spark, parquet_writers({"Cubo": found}), out or scratch_dir(spark, "cube"))
     return spark.read.schema(found.schema).parquet(paths["Cubo"])
 
