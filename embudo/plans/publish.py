@@ -72,11 +72,14 @@ def formatted(df: DataFrame, keep: tuple[str, ...] = (SEQ,)) -> DataFrame:
     return df.select(*out)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, file_rows: int = 250_000) -> None:
     """UTF-8 CSV part files with a header line: null is an empty field, text
     with a comma, quote or line break is quoted with inner quotes doubled, and
-    surrounding spaces are kept. Replaces an earlier output at `path`."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    surrounding spaces are kept. Replaces an earlier output at `path`.
+
+    A file has at most `file_rows` rows. Values may hold line breaks, so each file
+    is read by one task, and a company with many rows would fill one large file."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
 
 
 # Marker no real value takes: an unquoted empty field stays null when read,

@@ -90,3 +90,10 @@ def test_a_failed_move_puts_earlier_outputs_back(spark, tmp_path):
         publish.publish(spark, blocked, str(tmp_path))
     assert [spark.read.parquet(f"{tmp_path}/{name}").first().id for name in "ab"] == [1, 1]
     assert not [path for path in tmp_path.iterdir() if path.name.startswith("_attempt")]
+
+
+def test_csv_files_stay_small(spark, tmp_path):
+    rows = spark.range(10).selectExpr("cast(id as string) AS texto").coalesce(1)
+    publish.write_csv(rows, str(tmp_path / "csv"), file_rows=4)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 3
+    assert sorted(publish.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())
