@@ -7,28 +7,21 @@ from pyspark.sql import functions as F
 
 from embudo.functions.text import UNICODE_SPACE_CLASS
 
-# Day and month of one or two digits, a four-digit year, white space, then
-# hour and minute of one or two digits. Nothing else may surround it.
+# Day and month of one or two digits, a four-digit year from 1 on, white space,
+# then an hour to 23 and a minute to 59. Nothing else may surround it.
 CLOSE_DATE_PATTERN = (
-    "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + UNICODE_SPACE_CLASS + "+([0-9]{1,2}):([0-9]{1,2})$"
+    "^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}" + UNICODE_SPACE_CLASS + "+([01]?[0-9]|2[0-3]):[0-5]?[0-9]\\z"
 )
 
 
-# The same shape with exactly one ASCII space before the time.
-ONE_SPACE_PATTERN = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}$"
-
-
 def parse_close_date(col: Column | str) -> Column:
     """The calendar date of 'd/m/yyyy H:M' text naming a real date and time;
     null for anything else (missing time, seconds, ISO order, 31/02 ...).
 
-    A regex checks the exact shape; Spark's strict date-time parser then
-    rejects impossible dates and times. Runs of white space before the time,
-    rare in exports, are first collapsed to one space."""
+    A regex checks the shape and the time. The day, month and year are then cast
+    as one ISO date, which rejects impossible days and costs far less than a
+    date-time pattern."""
     c = F.col(col) if isinstance(col, str) else col
-    spaced = (
-        F.when(c.rlike(ONE_SPACE_PATTERN), c)
-        .when(c.rlike(CLOSE_DATE_PATTERN), F.regexp_replace(c, UNICODE_SPACE_CLASS + "+", " "))
-    )
-    parsed = F.try_to_date(spaced, "d/M/yyyy H:m")
-    return F.when(F.year(parsed) >= 1, parsed)
+    slash = F.lit("/")
+    day, month, year = (F.split_part(c, slash, F.lit(i)) for i in (1, 2, 3))
+    return F.when(c.rlike(CLOSE_DATE_PATTERN), F.concat_ws("-", F.substring(year, 1, 4), month, day).try_cast("date"))

@@ -14,6 +14,11 @@ UNICODE_SPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
+# The same characters as text.
+UNICODE_SPACES = (
+    "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def sql_text(value: str) -> str:
     """`value` as a SQL string literal."""
@@ -35,8 +40,7 @@ def null_if_token(col: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> C
 def strip_unicode_space(col: Column | str) -> Column:
     """Removes leading and trailing Unicode white space (tabs, no-break spaces ...)."""
     c = F.col(col) if isinstance(col, str) else col
-    cls = UNICODE_SPACE_CLASS
-    return F.regexp_replace(c, F.lit(f"^{cls}+|{cls}+$"), F.lit(""))
+    return F.btrim(c, F.lit(UNICODE_SPACES))
 
 
 def split_words(col: Column | str) -> Column:

@@ -20,6 +20,11 @@ def with_digest(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
     return df.withColumn(out, F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256)))
 
 
+def without_stored(rows: DataFrame, stored: DataFrame | None, digest: str) -> DataFrame:
+    """The rows whose digest (see `with_digest`) is not among the stored ones."""
+    return rows if stored is None else rows.join(stored.select(digest), digest, "left_anti")
+
+
 def keep_first(df: DataFrame, order_col: str, compare: Sequence[str] | None = None) -> DataFrame:
     """Of rows equal in every compared column (nulls equal), keeps the one with
     the lowest `order_col`.

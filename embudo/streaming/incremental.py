@@ -11,7 +11,7 @@ label of a row's zone is not stored with the row: readers take it from the lates
 leading zones, so that a change among them relabels all earlier rows at once.
 
 Looking up a batch's rows and ids reads one or two columns of what earlier
-batches stored; Spark sends the smaller side, mostly the batch, to the larger.
+batches stored. The batch itself is cleaned once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from embudo.config import DEFAULT, DETAIL_COLUMNS, SEQ, Settings
 from embudo.functions import exact_sum, null_if_token
-from embudo.operators.dedup import with_digest
+from embudo.operators.dedup import with_digest, without_stored
 from embudo.operators.numbering import number_by_buckets
 from embudo.operators.ranking import top_n
 from embudo.plans.cleaning import clean
@@ -42,20 +42,17 @@ def _together(earlier: DataFrame | None, new: DataFrame) -> DataFrame:
 def new_ids(batch: DataFrame, known: DataFrame | None, settings: Settings = DEFAULT) -> DataFrame:
     """`kind, id, number` for the ids that appear first in this batch. Numbers go
     on from the highest one known, in export order; a null id is an id too."""
-    cuts, parts = position_cuts(batch), []
-    highest = {} if known is None else dict(known.groupBy("kind").agg(F.max("number")).collect())
-    for kind, id_col, _ in settings.folio_kinds:
-        ids = batch.select(F.col(SEQ).alias("first"), null_if_token(id_col).alias("id")).groupBy("id").agg(F.min("first").alias("first"))
-        if known is not None:
-            earlier = known.where(F.col("kind") == kind).select(F.col("id").alias("seen"))
-            seen = earlier.join(ids.select("id"), F.col("seen").eqNullSafe(F.col("id"))).select("seen")
-            ids = ids.join(seen, ids["id"].eqNullSafe(seen["seen"]), "left_anti")
-        numbered = number_by_buckets(ids, "first", "number", cuts)
-        parts.append(numbered.select(F.lit(kind).alias("kind"), "id", (F.col("number") + highest.get(kind, 0)).alias("number")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    named = [F.struct(F.lit(kind).alias("kind"), null_if_token(id_col).alias("id")) for kind, id_col, _ in settings.folio_kinds]
+    ids = batch.select(F.col(SEQ).alias("first"), F.inline(F.array(*named))).groupBy("kind", "id").agg(F.min("first").alias("first"))
+    number = F.col("number")
+    if known is not None:
+        seen = known.select(F.col("kind").alias("seen_kind"), F.col("id").alias("seen"))
+        ids = ids.join(seen, (ids["kind"] == seen["seen_kind"]) & ids["id"].eqNullSafe(seen["seen"]), "left_anti")
+        highest = dict(known.groupBy("kind").agg(F.max("number")).collect())
+        for kind, last in highest.items():
+            number = F.when(F.col("kind") == kind, F.col("number") + last).otherwise(number)
+    numbered = number_by_buckets(ids, "first", "number", position_cuts(batch), by=["kind"])
+    return numbered.select("kind", "id", number.alias("number"))
 
 
 def with_folios(rows: DataFrame, ids: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -88,9 +85,7 @@ def add_batch(batch: DataFrame, batch_id: int, rates: DataFrame, root: str, sett
 
         cleaned = clean(batch, settings)
         cleaned = with_digest(cleaned, [c for c in cleaned.columns if c != SEQ], "digest")
-        if folders:
-            repeated = _stored(spark, folders, "rows").select("digest").join(cleaned.select("digest"), "digest")
-            cleaned = cleaned.join(repeated, "digest", "left_anti")
+        cleaned = without_stored(cleaned, _stored(spark, folders, "rows"), "digest")
         known = _stored(spark, folders, "ids")
         ids = _together(known, put(new_ids(batch, known, settings), "ids"))
         wanted = [name for name in DETAIL_COLUMNS if name != "ClasificacionZona"]

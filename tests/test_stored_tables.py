@@ -100,3 +100,18 @@ def test_files_of_one_name_in_two_folders(spark, tmp_path):
         (tmp_path / folder / "same.csv").write_text(f"{header}\n{row}\n")
     found = ingest(spark, f"{tmp_path}/*").collect()
     assert [tuple(row) for row in found] == [("same.csv", 2, *ROW.split(","))] * 2
+
+
+def test_a_batch_is_cleaned_once(spark, small, tmp_path):
+    raw, rates, root = read_opportunities(spark, small), read_rates(spark, small), str(tmp_path / "detail")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    add_batch(raw.where("_seq % 2 = 0"), 0, rates, root)
+    second = raw.where("_seq % 2 = 1")
+    add_batch(second.withColumn("Descripcion", counted("Descripcion")), 1, rates, root)
+    assert read.value == second.count()
