@@ -5,13 +5,11 @@ The layout is a chain of restartable queries, each with its own checkpoint:
   raw export --clean_stream--> cleaned table --zone_revenue_stream-->
                                              --monthly_zone_revenue_stream-->
 
-* `clean_stream` repairs rows with the batch expressions and keeps, per
-  distinct cleaned row, its first export position in a native streaming
-  aggregation (the state store holds one small entry per distinct row), so
-  a repeat is dropped even when its first copy arrived many batches earlier.
-  The state also records the timestamps of the first and the latest batch
-  that saw the row: a row is new exactly when both equal the current batch's
-  time, and only those rows are appended.
+* `clean_stream` cleans and deduplicates each batch like the batch job and
+  stores a digest with every row it keeps. A later batch looks its rows up
+  among these digests, one narrow column, so a repeat is dropped even when its
+  first copy arrived many batches earlier. The digests are published with their
+  rows, so a restart finds both or neither.
 * Each batch's rows are written to a temporary folder and renamed into
   `batch=<id>` in one step; a replayed batch whose folder exists is not
   written again. Readers therefore see each batch whole and exactly once.
@@ -32,16 +30,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from embudo.config import DEFAULT, SEQ, Settings
-from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, repair_rows
+from embudo.operators.dedup import with_digest, without_stored
+from embudo.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, clean
 from embudo.plans.detail import DETAIL_CTES_SQL, convert
 from embudo.sources.export_files import CSV_NAMES, number_lines, parse_lines, refuse_hidden_files, text_lines
 
-_FIRST, _LAST = "_embudo_first_batch", "_embudo_last_batch"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DIGEST = "_embudo_digest"
+"""The column of stored rows by which later batches find repeats; readers leave it out."""
 
 
 def published_batches(spark: SparkSession, root: str) -> dict[int, str]:
@@ -82,7 +80,7 @@ def publish_batch(batch: DataFrame, root: str, batch_id: int) -> None:
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Every row published so far under `root` (batch read)."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(root)
+    return spark.read.option("recursiveFileLookup", "true").parquet(root).drop(DIGEST)
 
 
 def stream_published(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -95,44 +93,20 @@ def clean_stream(raw: DataFrame, output_path: str, checkpoint_path: str, setting
     """Starts the continuous cleaning job on a streaming DataFrame of raw
     export rows (`_seq` and text columns): publishes under `output_path`
     each cleaned row unless an equal cleaned row was already kept."""
-    repaired = repair_rows(raw, settings)
-    content = [c for c in repaired.columns if c != SEQ]
-    firsts = (
-        repaired.withColumn("_embudo_batch_time", F.current_timestamp())
-        .groupBy(*content)
-        .agg(
-            F.min(SEQ).alias(SEQ),
-            F.min("_embudo_batch_time").alias(_FIRST),
-            F.max("_embudo_batch_time").alias(_LAST),
-        )
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col(_FIRST) == F.col(_LAST)).select(SEQ, *content)
-        publish_batch(new, output_path, batch_id)
+        spark = batch.sparkSession
+        batches = published_batches(spark, output_path)
+        if batch_id in batches:
+            return
+        cleaned = clean(batch, settings)
+        rows = with_digest(cleaned, [c for c in cleaned.columns if c != SEQ], DIGEST)
+        kept = spark.read.schema(f"{DIGEST} binary").parquet(*batches.values()) if batches else None
+        publish_batch(without_stored(rows, kept, DIGEST).select(*cleaned.columns, DIGEST), output_path, batch_id)
 
-    writer = (
-        firsts.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     if trigger:
         writer = writer.trigger(**trigger)
-    return start_with_state_on_disk(raw.sparkSession, writer)
-
-
-def start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Starts a query whose state is kept in RocksDB, so that it may outgrow the
-    executors' memory. A query takes the setting over when it starts; the
-    session's own value is put back."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+    return writer.start()
 
 
 def _replace_table(path: str):

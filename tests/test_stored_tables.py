@@ -10,6 +10,7 @@ from embudo.plans.files import ingest, load_records
 from embudo.sources.tables import read_opportunities, read_rates
 from embudo.streaming.current import merge_batch, read_current
 from embudo.streaming.incremental import add_batch, read_detail
+from embudo.streaming.ingest import clean_stream, read_published
 
 
 def rows_of(df):
@@ -115,3 +116,16 @@ def test_a_batch_is_cleaned_once(spark, small, tmp_path):
     second = raw.where("_seq % 2 = 1")
     add_batch(second.withColumn("Descripcion", counted("Descripcion")), 1, rates, root)
     assert read.value == second.count()
+
+
+def test_the_cleaning_stream_keeps_no_rows_in_state(spark, small, tmp_path):
+    raw = read_opportunities(spark, small)
+    landing, out, progress = (str(tmp_path / name) for name in ("landing", "cleaned", "progress"))
+    for part in ("_seq % 2 = 0", "_seq % 2 = 1"):
+        raw.where(part).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(raw.schema).parquet(landing)
+        clean_stream(source, out, progress, trigger={"availableNow": True}).awaitTermination()
+    assert not (tmp_path / "progress" / "state").exists()
+    found, expected = read_published(spark, out), clean_opportunities(spark, small)
+    assert found.columns == expected.columns
+    assert rows_of(found.drop("_seq")) == rows_of(expected.drop("_seq"))
