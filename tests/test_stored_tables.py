@@ -118,6 +118,16 @@ def test_a_batch_is_cleaned_once(spark, small, tmp_path):
     assert read.value == second.count()
 
 
+def test_a_batch_leaves_stored_versions_where_they_are(spark, small, tmp_path):
+    raw, root = read_opportunities(spark, small), str(tmp_path / "current")
+    late, early = raw.where("_seq % 5 = 0"), raw.where("_seq % 5 > 0")
+    merge_batch(early, 0, root, buckets=3)
+    merge_batch(late, 1, root, buckets=3)
+    assert spark.read.parquet(f"{root}/buckets-3/batch=1").count() <= late.count()
+    merge_batch(raw, 0, str(tmp_path / "whole"), buckets=3)
+    assert rows_of(read_current(spark, root, buckets=3)) == rows_of(read_current(spark, str(tmp_path / "whole"), buckets=3))
+
+
 def test_the_cleaning_stream_keeps_no_rows_in_state(spark, small, tmp_path):
     raw = read_opportunities(spark, small)
     landing, out, progress = (str(tmp_path / name) for name in ("landing", "cleaned", "progress"))
