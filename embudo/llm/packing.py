@@ -10,22 +10,33 @@ previous cut, so that the work grows with the number of boundaries alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from embudo.llm.common import read_table
+from embudo.llm.common import byte_characters, read_table
 
 SENTENCE_MARKS = frozenset(".!?|")
 """A word that ends in one of these ends a sentence, or a cell of a table."""
 MARK = "\x01"
 """A control character that is a token of its own."""
+MARK_LETTER = "\u0101"
+"""The letter that stands for the mark's byte in byte-level vocabularies."""
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+MARKED_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
+"""Lower-case Latin letters and punctuation, which the tokenizer takes apart."""
+BYTE_LETTERS = {
+    letter: "".join(byte_characters()[byte] for byte in letter.encode()) for letter in map(chr, range(0xDF, 0x100)) if letter != "÷"
+}
+"""Those letters beyond ASCII as byte-level vocabularies write them."""
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -44,29 +55,50 @@ def is_latin(text: str) -> bool:
     return True
 
 
+class Numbers(dict):
+    """Numbers chunks in the order in which they are first looked up."""
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = number = len(self)
+        return number
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all given ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class ChunkEncoder:
     """Token ids of whole texts, from the ids of the chunks between spaces and line feeds.
 
     The tokenizer drops white space and never joins letters across it, so a
-    text's ids are those of its chunks in turn. Chunks repeat: each is encoded
-    once and remembered, up to `most` chunks at a time.
+    text's ids are those of its chunks in turn. Chunks repeat: each is numbered,
+    encoded once and remembered, up to about `most` chunks at a time. The ids of
+    all chunks lie in one array, from which those of a text are taken together.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
         from tokenizers.normalizers import Sequence
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
         self.most = most
-        self.plain = Tokenizer.from_file(path)
-        self.plain.no_truncation()
-        self.plain.no_padding()
+        self.plain = Tokenizer.from_str(self.tokenizer.to_str())
         self.plain.normalizer = Sequence([])
-        self.mark = int(self.ids_of([""])[0])
+        self.words = Tokenizer.from_str(self.plain.to_str())
+        self.words.pre_tokenizer = WhitespaceSplit()
+        self.mark = int(self.ids_of(MARK, self.plain)[0])
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbers()
+        self.ids = np.empty(0, "<u4")
+        self.starts = self.sizes = np.empty(0, np.int64)
+        self.closing = np.empty(0, bool)
 
     def may_lower(self, text: str) -> bool:
         """Other scripts are left to the tokenizer, whose rules for them differ.
@@ -75,34 +107,105 @@ class ChunkEncoder:
         return is_latin(text) and not any(token in lowered for token in self.special)
 
     def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """For each text, the ids of its chunks as little-endian 32-bit numbers."""
-        chunks = [split_chunks(text.lower() if self.may_lower(text) else text) for text in texts]
-        if len(self.known) > self.most:  # short chunks are the ones that recur
-            self.known = {chunk: ids for chunk, ids in self.known.items() if len(chunk) <= 8}
-        new = sorted(set().union(*chunks).difference(self.known))
-        for i in range(0, len(new), 2000):
-            self.learn(new[i : i + 2000])
-        return [list(map(self.known.__getitem__, found)) for found in chunks]
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode many chunks in one call, with a mark after each."""
-        ids = self.ids_of(chunks)
-        ends = np.flatnonzero(ids == self.mark)
-        if len(ends) != len(chunks):  # a chunk holds the mark itself
-            self.known.update((chunk, self.ids_of([chunk])[:-1].tobytes()) for chunk in chunks)
+        """For each text, the ids of its sentences as little-endian 32-bit numbers.
+        What follows the last sentence end comes last, and may be empty."""
+        if len(self.numbers) > self.most:
+            self.keep_short()
+        if not texts:
+            return []
+        found: list[int] = []
+        lasts = []
+        for text in texts:
+            found += map(self.numbers.__getitem__, split_chunks(text.lower() if self.may_lower(text) else text))
+            lasts.append(len(found) - 1)
+        self.learn()
+        numbers = np.array(found)
+        sizes = self.sizes[numbers]
+        content = self.ids[spread(self.starts[numbers], sizes)].tobytes()
+        closing = np.flatnonzero(self.closing[numbers])
+        cuts = np.sort(np.concatenate([closing, lasts]))
+        ends = (4 * np.cumsum(sizes)[cuts]).tolist()
+        pieces = [content[start:end] for start, end in pairwise([0, *ends])]
+        bounds = np.searchsorted(cuts, lasts, side="right").tolist()
+        return [pieces[start:end] for start, end in pairwise([0, *bounds])]
+
+    def keep_short(self) -> None:
+        """Forget the longer chunks; short ones are those that recur."""
+        kept = [(chunk, number) for chunk, number in self.numbers.items() if len(chunk) <= 8]
+        if len(kept) > self.most // 2:
+            self.forget()
             return
-        content, start = ids.tobytes(), 0
-        for chunk, end in zip(chunks, (4 * ends).tolist(), strict=True):
-            self.known[chunk] = content[start:end]
-            start = end + 4
-
-    def ids_of(self, chunks: list[str]) -> np.ndarray:
+        old = np.array([number for _, number in kept], np.int64)
+        self.numbers = Numbers((chunk, number) for number, (chunk, _) in enumerate(kept))
+        self.ids = self.ids[spread(self.starts[old], self.sizes[old])]
+        self.sizes, self.closing = self.sizes[old], self.closing[old]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def learn(self) -> None:
+        """Encode the chunks numbered since the last call. A word with punctuation
+        behind it has the ids of both in turn; plain words need none of the
+        tokenizer's rules for splitting text."""
+        known = len(self.sizes)
+        joined = [
+            (number, self.numbers[found[1]], self.numbers[found[2]])
+            for number, chunk in enumerate(list(islice(self.numbers, known, None)), known)
+            if (found := MARKED_WORD.fullmatch(chunk))
+        ]
+        whole, words, marks = np.array(joined, np.int64).reshape(-1, 3).T
+        chunks = list(islice(self.numbers, known, None))
+        plain = np.array([PLAIN_WORD.fullmatch(chunk) is not None for chunk in chunks], bool)
+        single = np.ones(len(chunks), bool)
+        single[whole - known] = False
+        ids, held = [self.ids], len(self.ids)
+        starts, sizes = np.append(self.starts, np.zeros(len(chunks), np.int64)), np.append(self.sizes, np.zeros(len(chunks), np.int64))
+        for encode, places in ((self.encode_words, plain), (self.encode_chunks, single & ~plain)):
+            numbers = np.flatnonzero(places)
+            for at in range(0, len(numbers), 2000):
+                part = numbers[at : at + 2000]
+                found, ends = encode([chunks[place] for place in part.tolist()])
+                starts[known + part] = held + np.append(0, ends[:-1] + 1)
+                sizes[known + part] = np.diff(ends, prepend=-1) - 1
+                ids.append(found)
+                held += len(found)
+        self.ids = np.concatenate(ids)
+        pairs = np.stack([words, marks], 1).ravel()
+        sizes[whole] = sizes[words] + sizes[marks]
+        starts[whole] = held + np.cumsum(sizes[whole]) - sizes[whole]
+        self.ids = np.append(self.ids, self.ids[spread(starts[pairs], sizes[pairs])])
+        self.starts, self.sizes = starts, sizes
+        self.closing = np.append(self.closing, np.array([chunk[-1:] in SENTENCE_MARKS for chunk in chunks], bool))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words with a mark after each, and where the marks are."""
+        text = f" {MARK_LETTER} ".join([*words, ""])
+        for letter, written in BYTE_LETTERS.items():
+            text = text.replace(letter, written)
+        ids = self.ids_of(text, self.words)
+        return ids, np.flatnonzero(ids == self.mark)
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any chunks."""
         text = f" {MARK} ".join([*chunks, ""])
-        tokenizer = self.plain if is_latin(text) and text == text.lower() else self.tokenizer
+        ids = self.ids_of(text, self.plain if is_latin(text) and text == text.lower() else self.tokenizer)
+        ends = np.flatnonzero(ids == self.mark)
+        if len(ends) == len(chunks):
+            return ids, ends
+        if len(chunks) == 1:  # a chunk that holds the mark itself
+            return ids, ends[-1:]
+        each = [self.encode_chunks([chunk])[0] for chunk in chunks]
+        return np.concatenate(each), np.cumsum([len(found) for found in each]) - 1
+
+    def ids_of(self, text: str, tokenizer) -> np.ndarray:
         (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(path: str) -> ChunkEncoder:
+    """The encoder of this Python process, which the tasks it runs one after another share."""
+    return ChunkEncoder(path)
+
+
 def choose_cuts(ends: list[int], penalties: list[int], window: int) -> list[int]:
     """The positions at which to cut a stream into windows.
 
@@ -119,18 +222,17 @@ def choose_cuts(ends: list[int], penalties: list[int], window: int) -> list[int]
         if end > allowed[-1]:
             allowed.append(end)
             costs.append(penalty)
-    best, previous = [0] * len(allowed), [0] * len(allowed)
-    queue: deque[int] = deque([0])
+    previous = [0] * len(allowed)
+    queue = deque([(0, 0, 0)])  # cost up to a cut plus its position, position, index
     for i in range(1, len(allowed)):
-        while allowed[i] - allowed[queue[0]] > window:
+        end = allowed[i]
+        while end - queue[0][1] > window:
             queue.popleft()
-        j = queue[0]
-        best[i] = best[j] + window - (allowed[i] - allowed[j]) + costs[i]
-        previous[i] = j
-        value = best[i] + allowed[i]
-        while queue and best[queue[-1]] + allowed[queue[-1]] >= value:
+        least, _, previous[i] = queue[0]
+        value = least + window + costs[i]
+        while queue and queue[-1][0] >= value:
             queue.pop()
-        queue.append(i)
+        queue.append((value, end, i))
     cuts, i = [], len(allowed) - 1
     while i:
         cuts.append(allowed[i])
@@ -156,12 +258,12 @@ class Packer:
         self.penalties: list[int] = []
         self.held = 0
 
-    def add(self, doc_id: int, chunks: list[bytes], sentence_ends: list[int]) -> Iterator[tuple]:
-        ids = b"".join(chunks) + self.end
-        if sentence_ends:
-            sizes = np.cumsum([len(chunk) for chunk in chunks])[sentence_ends] // 4 + self.held
-            self.ends += sizes.tolist()
-            self.penalties += [self.cut_penalty] * len(sizes)
+    def add(self, doc_id: int, sentences: list[bytes]) -> Iterator[tuple]:
+        """Add a document, given by the ids of its sentences and of the rest after them."""
+        ids = b"".join(sentences) + self.end
+        ends = [self.held + size // 4 for size in accumulate(map(len, sentences[:-1]))]
+        self.ends += ends
+        self.penalties += [self.cut_penalty] * len(ends)
         count = len(ids) // 4
         self.docs.append((doc_id, 0, count, ids))
         self.held += count
@@ -232,7 +334,7 @@ def packed(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         packer = Packer(window, cut_penalty, end_id, TaskContext.get().partitionId() << 40, stretch)
         schema = pa.schema(
             [(name, pa.int64()) for name in (
@@ -251,9 +353,8 @@ def packed(
                 part = batch.slice(at, 500)
                 ids, texts = part.column(0).to_pylist(), [item or "" for item in part.column(1).to_pylist()]
                 rows: list[tuple] = []
-                for doc_id, content, chunks in zip(ids, texts, encoder.encode(texts), strict=True):
-                    ends = [i for i, chunk in enumerate(split_chunks(content)) if chunk[-1:] in SENTENCE_MARKS]
-                    rows += packer.add(doc_id, chunks, ends)
+                for doc_id, sentences in zip(ids, encoder.encode(texts), strict=True):
+                    rows += packer.add(doc_id, sentences)
                 if rows:
                     yield table(rows)
         if rows := list(packer.flush(last=True)):

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.llm.common import read_table
+from embudo.llm.common import byte_characters, read_table
 from embudo.llm.packing import tokenizer_file
 
 WORDS = regex.compile(
@@ -32,14 +32,6 @@ FEW = 12
 """Up to this many occurrences are merged one by one, more as arrays."""
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies:
-    printable bytes for themselves, the others from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
-
-
 class Vocabulary:
     """The vocabulary and ranked merges of a byte-level tokenizer file."""
 

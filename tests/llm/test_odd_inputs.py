@@ -29,6 +29,19 @@ def test_special_tokens_in_capitals_are_text():
     assert found == expected
 
 
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["River stone. RIVER, don't", "(river) river's river!? été. àÿ$$$ \x01. ÷a", "river", ""]
+    encoder, given = ChunkEncoder(path), []
+    ids_of = encoder.ids_of
+    monkeypatch.setattr(encoder, "ids_of", lambda text, *rest: given.append(text) or ids_of(text, *rest))
+    found = [np.frombuffer(b"".join(parts), "<u4").tolist() for text in texts for parts in encoder.encode([text])]
+    assert found == [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]
+    assert " ".join(map(str, given)).split().count("river") == 1
+
+
 def test_fractions_and_numerals_are_no_letters():
     encoders = Encoders({"en": b"the river and the stone " * 40})
     assert [encoders.identify(text, 0, 1)[0] for text in ("½ ²", "Ⅷ 12", "the river")] == ["und", "und", "en"]
