@@ -20,8 +20,9 @@ def parse_close_date(col: Column | str) -> Column:
 
     A regex checks the shape and the time. The day, month and year are then cast
     as one ISO date, which rejects impossible days and costs far less than a
-    date-time pattern."""
+    date-time pattern. They are cut out between the two slashes, without an array
+    of parts for each of them."""
     c = F.col(col) if isinstance(col, str) else col
-    slash = F.lit("/")
-    day, month, year = (F.split_part(c, slash, F.lit(i)) for i in (1, 2, 3))
+    day, year = F.substring_index(c, "/", 1), F.substring_index(c, "/", -1)
+    month = F.substring_index(F.substring_index(c, "/", 2), "/", -1)
     return F.when(c.rlike(CLOSE_DATE_PATTERN), F.concat_ws("-", F.substring(year, 1, 4), month, day).try_cast("date"))
