@@ -9,7 +9,7 @@ from embudo.plans.detail import detail_rows
 from embudo.plans.files import ingest, load_records
 from embudo.sources.tables import read_opportunities, read_rates
 from embudo.streaming.current import merge_batch, read_current
-from embudo.streaming.incremental import add_batch, read_detail
+from embudo.streaming.incremental import add_batch, batch_ids, new_ids, read_detail
 from embudo.streaming.ingest import clean_stream, read_published
 
 
@@ -118,6 +118,33 @@ def test_a_batch_is_cleaned_once(spark, small, tmp_path):
     assert read.value == second.count()
 
 
+@pytest.mark.parametrize("column", ["TipoDivisaAjuste", "IdEmpresa"])
+def test_a_batch_is_read_once(spark, small, tmp_path, column):
+    raw, rates, root = read_opportunities(spark, small), read_rates(spark, small), str(tmp_path / "detail")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    add_batch(raw.withColumn(column, counted(column)), 0, rates, root)
+    assert read.value == raw.count()
+
+
+def test_ids_keep_the_numbers_of_earlier_batches(spark):
+    schema = "_seq long, IdOportunidad string, IdEmpresa string, IdPropietario string"
+    known = spark.createDataFrame([("Empresa", None, 2), ("Empresa", "E1", 1), ("Oportunidad", "E2", 1)], "kind string, id string, number long")
+    batch = spark.createDataFrame([(9, "O1", "E3", "P1"), (7, "O1", None, "NULL"), (8, "O2", "E2", None), (6, "O2", "E1", "P1")], schema)
+    ids = batch_ids(batch, known)
+    companies = {(row.id, row["first"], row.number) for row in ids.where("kind = 'Empresa'").collect()}
+    assert companies == {(None, 7, 2), ("E1", 6, 1), ("E2", 8, None), ("E3", 9, None)}
+    assert {tuple(row) for row in new_ids(ids, known, [float("-inf"), 7.5, float("inf")]).collect()} == {
+        ("Empresa", "E2", 3), ("Empresa", "E3", 4), ("Oportunidad", "O2", 2), ("Oportunidad", "O1", 3),
+        ("Propietario", "P1", 1), ("Propietario", None, 2),
+    }
+
+
 def test_a_batch_leaves_stored_versions_where_they_are(spark, small, tmp_path):
     raw, root = read_opportunities(spark, small), str(tmp_path / "current")
     late, early = raw.where("_seq % 5 = 0"), raw.where("_seq % 5 > 0")
