reentered_opportunities: deduplicate once and repeat each join side less

Symptom: finding deals entered twice shuffled many times the size of the export.
Evidence: over 1.76 million export rows (0.06 GB) shuffles wrote 832 MB: 404 MB were nine copies of each row, one for each neighbouring cell of date and amount, and the export was read, cleaned and deduplicated twice (116 MB each). The job took 1,535 CPU seconds a GB and 19 s.
Fix: one side of the join is repeated for neighbouring dates, the other for neighbouring amounts, so three copies of each meet in the same pairs as before. The cells can't be null any more, which left the two sides with different filters; now Spark deduplicates once and reuses the result.
Effect: at 1 GB of input CPU 1738 -> 1256 s, shuffle 10.17 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.62 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 440 -> 537 MB; at 6 GB of input CPU 14000 -> 10768 s, shuffle 62.51 -> 39.03 GB, spill 105.95 -> 94.24 GB, read 7.44 -> 3.73 GB, longest task 74 -> 58 s, peak JVM execution memory of a task 2231 -> 2047 MB; with hot keys, at 1 GB of input CPU 1836 -> 1783 s, shuffle 10.97 -> 6.60 GB, spill 0.00 -> 9.26 GB, read 1.23 -> 0.62 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 910 -> 1208 MB.

@@ -60,14 +60,18 @@ def reentered(detail: DataFrame, days: int = 7) -> DataFrame:
     same company, close dates at most `days` apart, amounts within 1%.
 
     A join on ranges: dates and the logarithms of amounts are cut into cells as
-    wide as a match can reach, so a match lies in the same or the next cell. Of
+    wide as a match can reach, so a match lies in the same or the next cell. One
+    side of the join is repeated for the cells of neighbouring dates, the other for
+    those of neighbouring amounts: three copies of each instead of nine of one. Of
     rows with the same company, date and amount only the first two with different
     ids can be the earliest match of another row; the others are not joined."""
     rows = detail.where(
         F.col(ID).isNotNull() & F.col("IdEmpresa").isNotNull() & F.col("FechaCierre").isNotNull() & (F.col("Importe_MXN") > 0)
     ).select(SEQ, ID, "IdEmpresa", "FechaCierre", "Importe_MXN")
-    day = F.floor(F.unix_date("FechaCierre") / (days + 1)).alias("day")
-    amount = F.floor(F.log("Importe_MXN") / 0.0102).alias("amount")  # -log(0.99) and a little more
+    # Without a null to filter out, both sides read the same rows, and Spark deduplicates the export once for both.
+    cell = lambda place, width: F.coalesce(F.floor(place / width), F.lit(0))
+    day = cell(F.unix_date("FechaCierre"), days + 1).alias("day")
+    amount = cell(F.log("Importe_MXN"), 0.0102).alias("amount")  # -log(0.99) and a little more
     rows = rows.select("*", day, amount)
 
     same = ["IdEmpresa", "FechaCierre", "Importe_MXN", "day", "amount"]
@@ -77,7 +81,7 @@ def reentered(detail: DataFrame, days: int = 7) -> DataFrame:
     earlier = earlier.select("IdEmpresa", "day", "amount", *[F.col(c).alias(f"_embudo_{c}") for c in (SEQ, ID, "FechaCierre", "Importe_MXN")])
 
     near = lambda name: F.explode(F.array(*[F.col(name) + step for step in (-1, 0, 1)]))
-    asking = rows.withColumn("day", near("day")).withColumn("amount", near("amount"))
+    asking, earlier = rows.withColumn("day", near("day")), earlier.withColumn("amount", near("amount"))
     match = (
         (F.col(f"_embudo_{SEQ}") < F.col(SEQ)) & (F.col(f"_embudo_{ID}") != F.col(ID))
         & (F.abs(F.datediff("_embudo_FechaCierre", "FechaCierre")) <= days)

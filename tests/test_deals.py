@@ -7,7 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 from embudo.plans.cubes import DRIVERS, change_drivers
-from embudo.plans.deals import handovers, reentered
+from embudo.plans.deals import handovers, reentered, reentered_opportunities
 
 SCHEMA = ("_seq long, IdOportunidad string, IdEmpresa string, IdPropietario string, Zona string, RangoImporte string, "
           "TipoDivisaAjuste string, FechaCierre date, AnoCierre int, Importe_MXN double")
@@ -38,6 +38,13 @@ def test_reentered_deals_match_all_pairs(spark):
     assert {row._seq: (row.previa_seq, row.previa_id, row.previa_MXN) for row in found} == first and first
 
 
+def test_reentered_deals_deduplicate_the_export_once(spark, small):
+    found = reentered_opportunities(spark, small)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [_seq") == 1
+
+
 def test_handovers_match_a_plain_loop(spark):
     rows = [r for r in some_rows(2) if r[9] < 1e10]
     expected, stretches = {}, {}
