multiline_csv_load: read the files for their headers once

Symptom: loading CSV files read all of their lines again for every use of the headers.
Evidence: over 1.76 million export rows the job read 18.2 million rows and took 1,408 CPU seconds a GB and 20 s. All records were also shuffled by file to meet their header, as Spark took the headers for a table as large as the files: 339 MB written.
Fix: the first line of each file is written to a small table, and headers are read from there. Spark knows its size and chooses the join by it; with very many files it still shuffles.
Effect: at 1 GB of input CPU 1447 -> 759 s, shuffle 3.44 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 6.25 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6699 -> 3108 s, shuffle 20.71 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 112.79 -> 37.51 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 1470 -> 828 s, shuffle 3.43 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 6.24 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embudo.config import REQUIRED_COLUMNS
+from embudo.session import scratch_dir
 from embudo.sources.export_files import BOM, CSV_NAMES, check_headers, csv_fields, refuse_hidden_files
 
 EXTRA = "_embudo_extra_"
@@ -19,13 +20,19 @@ EXTRA = "_embudo_extra_"
 
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """`_embudo_path, file_name, _embudo_names` for each file that is not empty:
-    the names in its first line. Names hold no line breaks."""
+    the names in its first line. Names hold no line breaks.
+
+    The first lines are written to a table of their own, so that the files are read
+    for them once, however often the headers are used."""
     lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", CSV_NAMES).text(folder)
     starts = lines.where("_metadata.file_block_start = 0").select(
         F.col("_metadata.file_path").alias("_embudo_path"), F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", f"^{BOM}|\r$", "").alias("value"),
+        F.monotonically_increasing_id().alias("at"), "value",
     )
     first = starts.groupBy("_embudo_path", "file_name").agg(F.min_by("value", "at").alias("value"))
+    path = scratch_dir(spark, "file-headers")
+    first.write.parquet(path)
+    first = spark.read.schema(first.schema).parquet(path).withColumn("value", F.regexp_replace("value", f"^{BOM}|\r$", ""))
     width = first.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     names = F.transform(csv_fields(F.col("value"), width), lambda name: F.coalesce(name, F.lit("")))
     return first.select("_embudo_path", "file_name", names.alias("_embudo_names"))

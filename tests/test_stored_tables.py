@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from embudo.plans.cleaning import clean_opportunities
 from embudo.plans.detail import detail_rows
 from embudo.plans.files import ingest, load_records
+from embudo.sources.record_files import file_headers
 from embudo.sources.tables import read_opportunities, read_rates
 from embudo.streaming.current import merge_batch, read_current
 from embudo.streaming.incremental import add_batch, batch_ids, new_ids, read_detail
@@ -94,6 +95,14 @@ def test_records_over_lines_with_unforeseen_columns(spark, tmp_path):
         load_records(spark, str(tmp_path))
 
 
+def test_headers_are_not_read_from_the_files_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER},Nota\n{ROW},x\n")
+    (tmp_path / "empty.csv").write_text("")
+    headers = file_headers(spark, str(tmp_path))
+    assert [(row.file_name, row._embudo_names) for row in headers.collect()] == [("a.csv", [*HEADER.split(","), "Nota"])]
+    assert not [name for name in headers.inputFiles() if name.endswith(".csv")]
+
+
 def test_files_of_one_name_in_two_folders(spark, tmp_path):
     for folder, header in (("x", HEADER), ("y", ",".join(reversed(HEADER.split(","))))):
         (tmp_path / folder).mkdir()
